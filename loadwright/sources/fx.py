@@ -59,8 +59,12 @@ def fx_flatten(payloads: DataFrame, contract: Contract = EZB_FX, with_position:
     """
     base = contract.source.parameters.get("base_currency", "EUR")
     obs = parsed_observations(F.col("body"))
-    ok = payloads.where((F.col("http_status") == 200) & obs.isNotNull())
-    exploded = ok.select("payload_id", "requested_at", F.posexplode(obs).alias("obs_pos", "o"))
+    # Failed payloads expand a NULL array (no rows); the body is parsed once.
+    exploded = payloads.select(
+        "payload_id",
+        "requested_at",
+        F.posexplode(F.when(F.col("http_status") == 200, obs)).alias("obs_pos", "o"),
+    )
     cols = [
         "payload_id",
         "requested_at",

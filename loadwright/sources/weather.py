@@ -89,8 +89,10 @@ def weather_flatten(
             t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in variables]
         ),
     )
-    good = with_parsed_daily(payloads).where(F.col("_reason").isNull())
-    return good.select(*carry, F.inline(days))
+    # No row filter here: a filter would be pushed below the parse and repeat it.
+    # A failed payload expands a NULL array, which yields no rows.
+    parsed = with_parsed_daily(payloads)
+    return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), days)))
 
 
 def landed_payload_dedup(payloads: DataFrame) -> DataFrame:
