@@ -132,7 +132,8 @@ def site_quarantine(sites: DataFrame) -> DataFrame:
 def clamp_window(sites: DataFrame, as_of: dt.date, lag_days: int = LAG_DAYS) -> DataFrame:
     """Cap each window's end at ``as_of - lag_days``; drop unparsable or empty windows."""
     start, end = strict_iso_date(F.col("date_start")), strict_iso_date(F.col("date_end"))
-    capped = F.least(end, F.date_sub(F.lit(as_of), lag_days))
+    # least() skips NULLs, so the raw end date is checked before capping.
+    capped = F.when(end.isNotNull(), F.least(end, F.date_sub(F.lit(as_of), lag_days)))
     return (
         sites.select("site_id", start.alias("start_date"), capped.alias("end_date"))
         .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
