@@ -397,20 +397,25 @@ def fx_to_table(spark: SparkSession, base_dir: str, now: dt.datetime | None = No
     return _fx_table(spark, base_dir, now, "fx_to_table")
 
 
+def _fx_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows the FX load keeps: one winning rate per (date, currency), no write needed."""
+    return fx_jobs.fx_winners(_t(spark, base_dir, "fx_payloads"))
+
+
 def fx_day_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.fx_day_gaps(_fx_table(spark, base_dir, None, "fx_day_gaps"))
+    return reports.fx_day_gaps(_fx_rates(spark, base_dir))
 
 
 def fx_monthly_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.fx_monthly_average(_fx_table(spark, base_dir, None, "fx_monthly_average"))
+    return reports.fx_monthly_average(_fx_rates(spark, base_dir))
 
 
 def fx_latest_rates(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.fx_latest_rates(_fx_table(spark, base_dir, None, "fx_latest_rates"), run_date(as_of))
+    return reports.fx_latest_rates(_fx_rates(spark, base_dir), run_date(as_of))
 
 
 def fx_export_layout(spark: SparkSession, base_dir: str, dts: dt.datetime | None = None) -> DataFrame:
-    return align.export_layout(_fx_table(spark, base_dir, None, "fx_export_layout"), EZB_FX, run_time(dts))
+    return align.export_layout(_fx_rates(spark, base_dir), EZB_FX, run_time(dts))
 
 
 def export_manifest(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
 from loadwright.sources.weather import payload_quarantine, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
+TIED_KEYS_BROADCAST_LIMIT = 100_000
 SOURCE_TABLE = ("dim", "source")
 AUDIT_TABLE = ("audit", "load_log")
 
@@ -209,19 +210,22 @@ def load_staging_to_fact(
     keys = contract.model.key_names
     values = contract.model.names
     tied = resolved.where("tie").select(*keys, F.lit(True).alias("_tied"))
+    # Tied keys are normally few: ship them to every task when their count is small,
+    # otherwise join by shuffle.
+    if tied.count() <= TIED_KEYS_BROADCAST_LIMIT:
+        tied = F.broadcast(tied)
+    bad_key = F.greatest(*[F.col(k).isNull() for k in keys]) | (F.length("city") > MAX_STRING_LENGTH)
     rejected = (
         typed.select(*values, "received_at")
-        .distinct()
         .join(tied, keys, "left")
+        .where(bad_key | F.col("_tied").isNotNull())
+        .distinct()
         .withColumn(
             "reason",
-            F.when(
-                F.greatest(*[F.col(k).isNull() for k in keys]), F.lit("null_key")
-            )
+            F.when(F.greatest(*[F.col(k).isNull() for k in keys]), F.lit("null_key"))
             .when(F.length("city") > MAX_STRING_LENGTH, F.lit("long_string"))
-            .when(F.coalesce(F.col("_tied"), F.lit(False)), F.lit("tie")),
+            .otherwise(F.lit("tie")),
         )
-        .where(F.col("reason").isNotNull())
         .drop("_tied")
     )
     q_obs = Observation("quarantine")

@@ -72,9 +72,9 @@ class Warehouse:
         """Write final rows; with overwrite, only the years present in ``df`` are replaced."""
         cols = [f.name for f in final_schema(contract).fields]
         with_year = df.select(*cols).withColumn(PARTITION_COLUMN, F.year(contract.date_key))
+        # No shuffle before the write: each task writes one file per year it holds.
         (
-            with_year.repartition(PARTITION_COLUMN, *contract.model.key_names)
-            .write.mode(mode)
+            with_year.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.final_path(contract))
