@@ -5,17 +5,22 @@ from __future__ import annotations
 import pytest
 
 from loadwright.plans import landed
+from loadwright.streaming import loads
 from loadwright.sql import oracle_statements
 from tests.frames import compare
 
 STATEMENTS = oracle_statements()
 
 
+def query(name):
+    return getattr(landed, name, None) or getattr(loads, name)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_sql(spark, sf001, name):
-    compare(getattr(landed, name)(spark, sf001), sf001, STATEMENTS[name])
+    compare(query(name)(spark, sf001), sf001, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
-    compare(getattr(landed, name)(spark, odd_dir), odd_dir, STATEMENTS[name])
+    compare(query(name)(spark, odd_dir), odd_dir, STATEMENTS[name])
