@@ -1,8 +1,8 @@
 """Upsert of resolved rows into a contract's final table.
 
-Only the years holding loaded keys are read and rewritten. The merged years are first
-written to a scratch folder (cutting lineage from the table being replaced), then
-published with dynamic partition overwrite; every other year stays untouched.
+Only the months holding loaded keys are read and rewritten. The merged months are
+first written to a scratch folder (cutting lineage from the table being replaced), then
+published with dynamic partition overwrite; every other month stays untouched.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
-from loadwright.operators.merge import assign_surrogate_keys, max_id
+from loadwright.operators.merge import assign_surrogate_keys
 from loadwright.plans.common import key_buckets
-from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema
+from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
 
 
 @dataclass
@@ -25,7 +25,7 @@ class MergeCounts:
     updated: int
     inserted: int
     unchanged: int
-    years: list[int]
+    periods: list[int]
 
 
 def plan_merge(
@@ -37,7 +37,7 @@ def plan_merge(
     start_after: int,
     buckets: int,
 ) -> DataFrame:
-    """Merged rows of the touched years, with a ``change`` column.
+    """Merged rows of the touched months, with a ``change`` column.
 
     Stored rows whose key was loaded take the loaded values, ``load_dts`` and
     ``source_id`` ('updated'); other stored rows stay ('unchanged'); loaded keys not
@@ -80,14 +80,15 @@ def merge_into_final(
 ) -> MergeCounts:
     """Upsert ``winners`` (one row per business key) into the warehouse's final table."""
     wh.ensure_final(contract)
-    date_key = contract.date_key
-    years = sorted(
-        r[0] for r in winners.select(F.year(date_key).alias("y")).distinct().collect() if r[0] is not None
+    periods = sorted(
+        r[0]
+        for r in winners.select(partition_value(contract.date_key).alias("p")).distinct().collect()
+        if r[0] is not None
     )
-    if not years:
+    if not periods:
         return MergeCounts(0, 0, 0, [])
-    start_after = max_id(wh.read_final(contract).select("id"))
-    touched = wh.read_final(contract, years)
+    start_after = wh.largest_id(contract)
+    touched = wh.read_final(contract, periods)
     merged = plan_merge(
         touched, winners, contract, now, source_id, start_after, key_buckets(wh.spark)
     )
@@ -104,11 +105,13 @@ def merge_into_final(
     counts = obs.get
     staged = wh.spark.read.schema(final_schema(contract)).parquet(scratch)
     wh.write_final(staged, contract, mode="overwrite")
+    inserted = int(counts.get("inserted", 0))
+    wh.set_largest_id(contract, start_after + inserted)
     return MergeCounts(
         int(counts.get("updated", 0)),
-        int(counts.get("inserted", 0)),
+        inserted,
         int(counts.get("unchanged", 0)),
-        years,
+        periods,
     )
 
 

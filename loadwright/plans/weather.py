@@ -24,7 +24,7 @@ from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final
 from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
-from loadwright.sources.weather import payload_quarantine, weather_flatten
+from loadwright.sources.weather import flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
 TIED_KEYS_BROADCAST_LIMIT = 100_000
@@ -258,10 +258,14 @@ def load_payloads_to_fact(
     audit = _audit_for(contract, now)
     ensure_calendar(wh, as_of, audit)
 
+    # One parse of every body: day rows and failed-payload rows land together.
+    outcome_path = wh.scratch("payload_outcome")
+    flatten_with_outcome(payloads, contract).write.mode("overwrite").parquet(outcome_path)
+    outcome = wh.spark.read.parquet(outcome_path)
     q_obs = Observation("payload_quarantine")
     (
-        payload_quarantine(payloads)
-        .where(F.col("reason").isNotNull())
+        outcome.where(F.col("reason").isNotNull())
+        .select("payload_id", "site_id", "city", "requested_at", "http_status", "reason")
         .observe(q_obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
         .parquet(wh.path("quarantine", "weather_payloads"))
@@ -269,7 +273,15 @@ def load_payloads_to_fact(
     audit.step("payload_quarantine", q_obs.get.get("rows", 0), "INFO")
 
     stage_obs = Observation("staging")
-    staged = lineage_stamp(payload_winners(payloads, contract), contract, "stg")
+    flat = outcome.where(F.col("reason").isNull())
+    typed = contract_align(flat, contract, keep=("requested_at", "payload_id"))
+    winners = latest_per_key(
+        typed.where(loadable_key_filter(contract)),
+        contract.model.key_names,
+        ["requested_at", "payload_id"],
+        contract.model.names,
+    ).select(*contract.model.names)
+    staged = lineage_stamp(winners, contract, "stg")
     wh.write_staging(staged.observe(stage_obs, F.count(F.lit(1)).alias("rows")), contract, truncate=True)
     audit.step("staging_load", stage_obs.get.get("rows", 0))
 

@@ -1,7 +1,7 @@
 """A path-based warehouse: staging, final, dimension, quarantine and audit tables.
 
-Tables are Parquet folders under one root. The final layer is partitioned by the year
-of the contract's date key, so a merge rewrites only the years it touches (dynamic
+Tables are Parquet folders under one root. The final layer is partitioned by the month
+of the contract's date key, so a merge rewrites only the months it touches (dynamic
 partition overwrite) and readers prune the rest.
 """
 
@@ -16,7 +16,15 @@ from pyspark.sql import types as T
 from loadwright.contracts import MAX_STRING_LENGTH, Contract
 from loadwright.io import fresh_dir, path_exists
 
-PARTITION_COLUMN = "date_year"
+# Final tables are partitioned by month of the date key (yyyyMM): a nightly merge that
+# touches late rows of the past year rewrites those months only.
+PARTITION_COLUMN = "date_month"
+
+
+def partition_value(date_col) -> "F.Column":
+    """Partition of a date: its year and month as one integer, yyyyMM."""
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
+    return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
 def final_schema(contract: Contract) -> T.StructType:
@@ -69,24 +77,46 @@ class Warehouse:
         return True
 
     def write_final(self, df: DataFrame, contract: Contract, mode: str = "overwrite") -> None:
-        """Write final rows; with overwrite, only the years present in ``df`` are replaced."""
+        """Write final rows; with overwrite, only the months present in ``df`` are replaced."""
         cols = [f.name for f in final_schema(contract).fields]
-        with_year = df.select(*cols).withColumn(PARTITION_COLUMN, F.year(contract.date_key))
-        # No shuffle before the write: each task writes one file per year it holds.
+        with_period = df.select(*cols).withColumn(PARTITION_COLUMN, partition_value(contract.date_key))
+        # Range-partition on (month, keys): each task holds a contiguous slice of one or
+        # two months, so files stay few and large however many months are written.
         (
-            with_year.write.mode(mode)
+            with_period.repartitionByRange(PARTITION_COLUMN, *contract.model.key_names)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.final_path(contract))
         )
 
-    def read_final(self, contract: Contract, years: list[int] | None = None) -> DataFrame:
+    def read_final(self, contract: Contract, periods: list[int] | None = None) -> DataFrame:
+        """The final table, optionally only some months (pruned at the partition level)."""
         schema = final_schema(contract).add(PARTITION_COLUMN, T.IntegerType())
         df = self.spark.read.schema(schema).parquet(self.final_path(contract))
-        if years is not None:
-            df = df.where(F.col(PARTITION_COLUMN).isin(years))
+        if periods is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(periods))
         return df.drop(PARTITION_COLUMN)
 
+    # ---- id high-water mark -------------------------------------------------------
+    def id_mark_path(self, contract: Contract) -> str:
+        return self.path("meta", f"{contract.final.table}_max_id")
+
+    def largest_id(self, contract: Contract) -> int:
+        """Largest id in the final table: from the stored mark, else one column scan."""
+        mark = self.id_mark_path(contract)
+        if path_exists(self.spark, mark):
+            value = self.spark.read.parquet(mark).first()
+            if value is not None:
+                return int(value[0])
+        value = self.read_final(contract).agg(F.max("id")).first()[0]
+        return int(value) if value is not None else 0
+
+    def set_largest_id(self, contract: Contract, value: int) -> None:
+        self.spark.createDataFrame([(int(value),)], "max_id bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(self.id_mark_path(contract))
+
     def seed_final(self, stored: DataFrame, contract: Contract) -> None:
         """Load an existing final table (for example a landed copy) into this warehouse."""
         cols = [f.name for f in final_schema(contract).fields]

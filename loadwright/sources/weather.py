@@ -95,6 +95,35 @@ def weather_flatten(
     return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), days)))
 
 
+def flatten_with_outcome(
+    payloads: DataFrame,
+    contract: Contract = WEATHER_DAILY,
+    carry: tuple[str, ...] = ("payload_id", "site_id", "city", "requested_at", "http_status"),
+) -> DataFrame:
+    """Day rows of loadable payloads plus one row per failed payload, from a single parse.
+
+    ``reason`` is NULL on day rows and names the failure on the (value-less) rows of
+    failed payloads, so one write lands both the rows to load and the quarantine.
+    """
+    variables = weather_request_variables(contract)
+    daily = F.col("_daily")
+    days = F.transform(
+        daily.getItem("time"),
+        lambda t, i: F.struct(
+            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in variables]
+        ),
+    )
+    failed = F.array(
+        F.struct(*[F.lit(None).cast("string").alias(c) for c in ["date", *variables]])
+    )
+    parsed = with_parsed_daily(payloads)
+    return parsed.select(
+        *carry,
+        F.col("_reason").alias("reason"),
+        F.inline(F.when(F.col("_reason").isNull(), days).otherwise(failed)),
+    )
+
+
 def landed_payload_dedup(payloads: DataFrame) -> DataFrame:
     """Keep each landed payload once; copies share payload_id and are identical."""
     return payloads.dropDuplicates(["payload_id"]).select(

@@ -3,13 +3,13 @@
 Every micro-batch is folded into a *state* table holding, per business key, the best
 version seen so far (greatest ordering columns) -- and, when ties must block a load, the
 least one too. Both folds are max/min, so the state does not depend on how rows were cut
-into batches or in which order batches arrived. The final table's touched years are
+into batches or in which order batches arrived. The final table's touched periods are
 then recomputed from the immutable *base* (the final table before streaming began) and
 the state, which makes every batch idempotent: a batch replayed after a failure writes
 the same rows again.
 
 New keys get a surrogate id the first time they win and keep it; state and final are
-partitioned by year, so each batch rewrites only the years it touches.
+partitioned by month, so each batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from loadwright.contracts import Contract
 from loadwright.io import path_exists
 from loadwright.operators.merge import _descending, assign_surrogate_keys
 from loadwright.plans.common import key_buckets
-from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema
+from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
 
 
 @dataclass
 class StreamUpsert:
-    """Fold candidate rows into state and republish the touched years of the final table."""
+    """Fold candidate rows into state and republish the touched periods of the final table."""
 
     wh: Warehouse
     contract: Contract
@@ -39,6 +39,7 @@ class StreamUpsert:
     drop_ties: bool
     now: dt.datetime
     source_id: int
+    _top: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -67,7 +68,7 @@ class StreamUpsert:
         rows = base if base is not None else self.spark.createDataFrame([], schema)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         (
-            typed.withColumn(PARTITION_COLUMN, F.year(self.contract.date_key))
+            typed.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key))
             .write.mode("overwrite")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.base_path)
@@ -75,11 +76,11 @@ class StreamUpsert:
         self.wh.write_final(self._read_partitioned(self.base_path, schema), self.contract, "overwrite")
 
     # ---- helpers ----------------------------------------------------------------------
-    def _read_partitioned(self, path: str, schema: T.StructType, years: list[int] | None = None) -> DataFrame:
-        with_year = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
-        df = self.spark.read.schema(with_year).parquet(path)
-        if years is not None:
-            df = df.where(F.col(PARTITION_COLUMN).isin(years))
+    def _read_partitioned(self, path: str, schema: T.StructType, periods: list[int] | None = None) -> DataFrame:
+        with_period = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
+        df = self.spark.read.schema(with_period).parquet(path)
+        if periods is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(periods))
         return df.drop(PARTITION_COLUMN)
 
     def _partials(self, candidates: DataFrame) -> DataFrame:
@@ -98,40 +99,43 @@ class StreamUpsert:
         scratch = self.wh.scratch(f"stream_partial_{self.contract.name}")
         partial.write.mode("overwrite").parquet(scratch)
         partial = self.spark.read.parquet(scratch)
-        years = sorted(
-            r[0] for r in partial.select(F.year(self.contract.date_key)).distinct().collect() if r[0] is not None
+        periods = sorted(
+            r[0] for r in partial.select(partition_value(self.contract.date_key)).distinct().collect() if r[0] is not None
         )
-        if not years:
+        if not periods:
             return
         state_schema = partial.schema
         have_state = path_exists(self.spark, self.state_path)
         merged = partial
         if have_state:
-            merged = partial.unionByName(self._read_partitioned(self.state_path, state_schema, years))
+            merged = partial.unionByName(self._read_partitioned(self.state_path, state_schema, periods))
         aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
         if self.drop_ties:
             aggs.insert(1, F.min("lo").alias("lo"))
         folded = merged.groupBy(*self.keys).agg(*aggs)
 
         schema = final_schema(self.contract)
-        base_years = self._read_partitioned(self.base_path, schema, years)
+        base_periods = self._read_partitioned(self.base_path, schema, periods)
         tie = (~F.col("hi.v").eqNullSafe(F.col("lo.v"))) if self.drop_ties else F.lit(False)
         need_id = (
             folded.where(F.col("id").isNull() & ~tie)
             .select(*self.keys)
-            .join(base_years.select(*self.keys), self.keys, "left_anti")
+            .join(base_periods.select(*self.keys), self.keys, "left_anti")
         )
-        top = [self._read_partitioned(self.base_path, schema).agg(F.max("id")).first()[0] or 0]
-        if have_state:
-            top.append(self.spark.read.parquet(self.state_path).agg(F.max("id")).first()[0] or 0)
-        fresh = assign_surrogate_keys(need_id, self.keys, max(top), key_buckets(self.spark)).withColumnRenamed(
+        if self._top is None:
+            # Once per process: the base is immutable, the state only grows.
+            top = [self._read_partitioned(self.base_path, schema).agg(F.max("id")).first()[0] or 0]
+            if have_state:
+                top.append(self.spark.read.parquet(self.state_path).agg(F.max("id")).first()[0] or 0)
+            self._top = max(top)
+        fresh = assign_surrogate_keys(need_id, self.keys, self._top, key_buckets(self.spark)).withColumnRenamed(
             "id", "_fresh_id"
         )
         state = folded.join(fresh, self.keys, "left").withColumn(
             "id", F.coalesce("id", "_fresh_id")
         ).drop("_fresh_id")
         state_scratch = self.wh.scratch(f"stream_state_{self.contract.name}")
-        state.withColumn(PARTITION_COLUMN, F.year(self.contract.date_key)).write.mode("overwrite").partitionBy(
+        state.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key)).write.mode("overwrite").partitionBy(
             PARTITION_COLUMN
         ).parquet(state_scratch)
         (
@@ -141,11 +145,12 @@ class StreamUpsert:
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.state_path)
         )
-        self._republish(years, base_years, schema)
+        self._top = max(self._top, self.spark.read.parquet(state_scratch).agg(F.max("id")).first()[0] or 0)
+        self._republish(periods, base_periods, schema)
 
-    def _republish(self, years: list[int], base_years: DataFrame, schema: T.StructType) -> None:
-        """Recompute the touched years of the final table from base and state."""
-        state = self.spark.read.parquet(self.state_path).where(F.col(PARTITION_COLUMN).isin(years))
+    def _republish(self, periods: list[int], base_periods: DataFrame, schema: T.StructType) -> None:
+        """Recompute the touched periods of the final table from base and state."""
+        state = self.spark.read.parquet(self.state_path).where(F.col(PARTITION_COLUMN).isin(periods))
         if self.drop_ties:
             state = state.where(F.col("hi.v").eqNullSafe(F.col("lo.v")))
         winners = state.select(
@@ -155,7 +160,7 @@ class StreamUpsert:
         ).withColumn("_hit", F.lit(True))
         rest = [v for v in self.values if v not in self.keys]
         now = F.lit(self.now).cast(T.TimestampNTZType())
-        joined = base_years.join(winners, self.keys, "full_outer")
+        joined = base_periods.join(winners, self.keys, "full_outer")
         stored = F.col("id").isNotNull()
         hit = F.coalesce(F.col("_hit"), F.lit(False))
         rows = joined.select(

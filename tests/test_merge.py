@@ -36,7 +36,7 @@ def test_golden_merge_and_idempotence(spark):
         final_schema(WEATHER_DAILY),
     )
     wh.seed_final(stored, WEATHER_DAILY)
-    old_year_files = sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_year=2023"))
+    old_month_files = sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_month=202302"))
     batch = spark.createDataFrame(
         [staged_row("Vienna", 1, None), staged_row("Vienna", 2, 3.0)], WEATHER_DAILY.model.schema()
     )
@@ -47,8 +47,8 @@ def test_golden_merge_and_idempotence(spark):
     assert rows[("Vienna", 1)]["id"] == 2 and rows[("Vienna", 1)]["temperature_2m_max"] is None
     assert rows[("Vienna", 1)]["load_dts"] == NOW
     assert rows[("Vienna", 2)]["id"] == 8 and rows[("Vienna", 2)]["temperature_2m_max"] == 3.0
-    # the untouched year was not rewritten
-    assert sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_year=2023")) == old_year_files
+    # the untouched month was not rewritten
+    assert sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_month=202302")) == old_month_files
 
     before = final_rows(wh, WEATHER_DAILY).collect()
     merge_into_final(wh, batch, WEATHER_DAILY, NOW, 1)
