@@ -23,6 +23,14 @@ DATETIME_PATTERN = (
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
+def wall_time(value) -> Column:
+    """A zone-free timestamp literal (``timestamp_ntz``) for a naive datetime.
+
+    Built from its ISO text, so no session or machine time zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
 def text_to_double(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
 

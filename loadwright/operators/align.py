@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
-from loadwright.functions.casts import lenient_cast
+from loadwright.functions.casts import lenient_cast, wall_time
 
 
 def contract_project(df: DataFrame, contract: Contract) -> DataFrame:
@@ -54,7 +54,7 @@ def lineage_stamp(
         return df.withColumn("source", F.lit(label or contract.staging_source_label))
     if load_dts is None:
         raise ValueError("the final layer needs a load timestamp")
-    return df.withColumn("load_dts", F.lit(load_dts).cast(T.TimestampNTZType()))
+    return df.withColumn("load_dts", wall_time(load_dts))
 
 
 def export_layout(aligned: DataFrame, contract: Contract, dts: dt.datetime) -> DataFrame:
@@ -62,7 +62,7 @@ def export_layout(aligned: DataFrame, contract: Contract, dts: dt.datetime) -> D
     keys = [contract.date_key] + [k for k in contract.model.key_names if k != contract.date_key]
     rest = [c for c in contract.model.names if c not in keys]
     return aligned.select(
-        *keys, F.lit(dts).cast(T.TimestampNTZType()).alias("dts"), *rest
+        *keys, wall_time(dts).alias("dts"), *rest
     )
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from loadwright.functions.casts import wall_time
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -25,7 +26,7 @@ EPOCH = dt.datetime(1970, 1, 1)
 def _descending(c: Column, dtype: T.DataType) -> Column:
     """A value that sorts in the opposite order of ``c`` (NULL stays NULL)."""
     if isinstance(dtype, T.TimestampNTZType):
-        return -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast(T.TimestampNTZType()), c)
+        return -F.timestamp_diff("MICROSECOND", wall_time(EPOCH), c)
     if isinstance(dtype, (T.TimestampType,)):
         return -F.unix_micros(c)
     if isinstance(dtype, T.DateType):
@@ -150,7 +151,7 @@ def source_resolve(
         (F.lit(int(top)) + F.row_number().over(Window.orderBy("source_system"))).cast("int").alias("source_id"),
         "source_system",
         F.lit(None).cast("string").alias("description"),
-        F.lit(now).cast(T.TimestampNTZType()).alias("created_date"),
+        wall_time(now).alias("created_date"),
     )
     return known.unionByName(registered)
 

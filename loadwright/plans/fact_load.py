@@ -18,6 +18,7 @@ from loadwright.contracts import Contract
 from loadwright.operators.merge import assign_surrogate_keys
 from loadwright.plans.common import key_buckets
 from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
+from loadwright.functions.casts import wall_time
 
 
 @dataclass
@@ -45,7 +46,7 @@ def plan_merge(
     """
     keys = contract.model.key_names
     values = [c for c in contract.model.names if c not in keys]
-    now_lit = F.lit(now).cast(T.TimestampNTZType())
+    now_lit = wall_time(now)
     incoming = winners.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn(
         "_hit", F.lit(True)
     )

@@ -19,6 +19,7 @@ from loadwright.sinks.audit import AuditTrail
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse
 from loadwright.sources.fx import fx_flatten, fx_series_grid, span_bounds
+from loadwright.functions.casts import wall_time
 
 SNAPSHOT_COLUMNS = ["date", "currency", "base_currency", "exchange_rate", "source", "source_id", "load_dts"]
 SNAPSHOT_SCHEMA = T.StructType(
@@ -58,7 +59,7 @@ def snapshot_rows(rows: DataFrame, load_dts: dt.datetime) -> DataFrame:
     """FX rows with the lineage columns of the CSV snapshot: source, source_id, load_dts."""
     return row_source_id(rows).select(
         "date", "currency", "base_currency", "exchange_rate", "source", "source_id",
-        F.lit(load_dts).cast(T.TimestampNTZType()).alias("load_dts"),
+        wall_time(load_dts).alias("load_dts"),
     )
 
 

@@ -28,6 +28,7 @@ from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
 from loadwright.sources import fx as fx_src
 from loadwright.sources import weather as wx_src
+from loadwright.functions.casts import wall_time
 
 F_DEFAULT = cal.DEFAULT_FIRST_DAY
 
@@ -324,7 +325,9 @@ def weather_to_csv(spark: SparkSession, base_dir: str, dts: dt.datetime | None =
 
 # ---- sites and requests ---------------------------------------------------------------
 def weather_requests(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Requests for the active sites; skipped sites are reported with their reason."""
     requests, skipped = wx_src.weather_requests(_t(spark, base_dir, "sites"), run_date(as_of))
+    Warehouse.fresh(spark, "weather_requests").write_table(skipped, "audit", "skipped_sites")
     return requests
 
 
@@ -429,7 +432,7 @@ def export_manifest(spark: SparkSession, base_dir: str, now: dt.datetime | None
     wx_back = read_csv(spark, wx_path, wx.export_schema(WEATHER_DAILY))
     entries = [
         back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(path).alias("file"), "rows", F.lit(now).cast("timestamp_ntz").alias("dump_dts")
+            F.lit(path).alias("file"), "rows", wall_time(now).alias("dump_dts")
         )
         for path, back in ((fx_path, fx_back), (wx_path, wx_back))
     ]

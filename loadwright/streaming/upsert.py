@@ -27,6 +27,7 @@ from loadwright.io import path_exists
 from loadwright.operators.merge import _descending, assign_surrogate_keys
 from loadwright.plans.common import key_buckets
 from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
+from loadwright.functions.casts import wall_time
 
 
 @dataclass
@@ -159,7 +160,7 @@ class StreamUpsert:
             *[F.col(f"hi.v.{v}").alias(f"_new_{v}") for v in self.values if v not in self.keys],
         ).withColumn("_hit", F.lit(True))
         rest = [v for v in self.values if v not in self.keys]
-        now = F.lit(self.now).cast(T.TimestampNTZType())
+        now = wall_time(self.now)
         joined = base_periods.join(winners, self.keys, "full_outer")
         stored = F.col("id").isNotNull()
         hit = F.coalesce(F.col("_hit"), F.lit(False))
