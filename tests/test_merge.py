@@ -81,3 +81,21 @@ def test_latest_wins_and_ties_block(spark):
     )
     got = {r["k"]: r["v"] for r in latest_per_key(df, ["k", "d"], ["t"], ["k", "d", "v"], drop_ties=True).collect()}
     assert got == {"A": 11.0, "C": 5.0}
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from loadwright.plans import landed
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for parts in ("3", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append(
+            (
+                sorted(map(tuple, landed.staging_latest(spark, sf0001).collect())),
+                sorted(map(tuple, landed.surrogate_keys(spark, sf0001).select("city", "date").collect())),
+                landed.surrogate_keys(spark, sf0001).agg({"id": "max"}).first()[0],
+            )
+        )
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
