@@ -78,14 +78,20 @@ def merge_into_final(
     contract: Contract,
     now: dt.datetime,
     source_id: int,
+    periods: list[int] | None = None,
 ) -> MergeCounts:
-    """Upsert ``winners`` (one row per business key) into the warehouse's final table."""
+    """Upsert ``winners`` (one row per business key) into the warehouse's final table.
+
+    ``periods`` (yyyyMM months holding the winners' dates) may come from metrics the
+    caller observed while writing the winners; otherwise they are computed here.
+    """
     wh.ensure_final(contract)
-    periods = sorted(
-        r[0]
-        for r in winners.select(partition_value(contract.date_key).alias("p")).distinct().collect()
-        if r[0] is not None
-    )
+    if periods is None:
+        periods = [
+            r[0]
+            for r in winners.select(partition_value(contract.date_key).alias("p")).distinct().collect()
+        ]
+    periods = sorted(p for p in periods if p is not None)
     if not periods:
         return MergeCounts(0, 0, 0, [])
     start_after = wh.largest_id(contract)
@@ -116,6 +122,11 @@ def merge_into_final(
     )
 
 
+def observed_periods(contract: Contract) -> F.Column:
+    """Metric listing the months a batch touches (at most twelve a year of dates)."""
+    return F.collect_set(partition_value(contract.date_key)).alias("periods")
+
+
 def final_rows(wh: Warehouse, contract: Contract) -> DataFrame:
     """The final table in contract layout (partition column dropped)."""
     cols = [f.name for f in final_schema(contract).fields]

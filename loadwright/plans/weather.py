@@ -20,10 +20,10 @@ from loadwright.operators.calendar import calendar_coverage, calendar_dimension,
 from loadwright.operators.merge import latest_per_key, lookup_source_id, source_resolve
 from loadwright.operators.quality import constraint_check
 from loadwright.plans.common import run_time
-from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final
+from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods
 from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
-from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
+from loadwright.sinks.warehouse import Warehouse, loadable_key_filter, partition_value
 from loadwright.sources.weather import flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
@@ -203,7 +203,17 @@ def load_staging_to_fact(
     typed = typed.observe(batch_obs, F.count(F.lit(1)).alias("rows"))
 
     resolved_path = wh.scratch("resolved_staging")
-    staged_resolution(typed, contract).write.mode("overwrite").parquet(resolved_path)
+    res_obs = Observation("resolution")
+    (
+        staged_resolution(typed, contract)
+        .observe(
+            res_obs,
+            F.count_if(F.col("tie")).alias("tied"),
+            F.collect_set(F.when(~F.col("tie"), partition_value(contract.date_key))).alias("periods"),
+        )
+        .write.mode("overwrite")
+        .parquet(resolved_path)
+    )
     resolved = wh.spark.read.parquet(resolved_path)
     audit.step("staging_load", batch_obs.get.get("rows", 0))
 
@@ -212,7 +222,7 @@ def load_staging_to_fact(
     tied = resolved.where("tie").select(*keys, F.lit(True).alias("_tied"))
     # Tied keys are normally few: ship them to every task when their count is small,
     # otherwise join by shuffle.
-    if tied.count() <= TIED_KEYS_BROADCAST_LIMIT:
+    if res_obs.get.get("tied", 0) <= TIED_KEYS_BROADCAST_LIMIT:
         tied = F.broadcast(tied)
     bad_key = F.greatest(*[F.col(k).isNull() for k in keys]) | (F.length("city") > MAX_STRING_LENGTH)
     rejected = (
@@ -235,7 +245,7 @@ def load_staging_to_fact(
 
     winners = resolved.where(~F.col("tie")).select(*values)
     source_id = resolve_source_id(wh, source_systems, contract.source.system, now)
-    counts = merge_into_final(wh, winners, contract, now, source_id)
+    counts = merge_into_final(wh, winners, contract, now, source_id, list(res_obs.get.get("periods", [])))
     audit.step("merge_updated", counts.updated)
     audit.step("merge_inserted", counts.inserted)
     audit.step("quarantined", q_obs.get.get("rows", 0))
@@ -282,14 +292,20 @@ def load_payloads_to_fact(
         contract.model.names,
     ).select(*contract.model.names)
     staged = lineage_stamp(winners, contract, "stg")
-    wh.write_staging(staged.observe(stage_obs, F.count(F.lit(1)).alias("rows")), contract, truncate=True)
+    wh.write_staging(
+        staged.observe(stage_obs, F.count(F.lit(1)).alias("rows"), observed_periods(contract)),
+        contract,
+        truncate=True,
+    )
     audit.step("staging_load", stage_obs.get.get("rows", 0))
 
     staging = wh.read_staging(contract)
     validate_before_merge(staging, contract)
     source_id = resolve_source_id(wh, source_systems, contract.source.system, now)
     audit.step("source_resolve", 1)
-    counts = merge_into_final(wh, staging.select(*contract.model.names), contract, now, source_id)
+    counts = merge_into_final(
+        wh, staging.select(*contract.model.names), contract, now, source_id, list(stage_obs.get.get("periods", []))
+    )
     audit.step("merge", counts.updated + counts.inserted)
     frame = audit.frame(wh.spark)
     audit.flush(wh.spark, wh.path(*AUDIT_TABLE))
