@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,11 +98,12 @@ class StreamUpsert:
         """Fold one batch of typed, loadable candidate rows (values plus order columns)."""
         partial = self._partials(candidates)
         scratch = self.wh.scratch(f"stream_partial_{self.contract.name}")
-        partial.write.mode("overwrite").parquet(scratch)
+        obs = Observation("stream_partial")
+        partial.observe(obs, F.collect_set(partition_value(self.contract.date_key)).alias("periods")).write.mode(
+            "overwrite"
+        ).parquet(scratch)
         partial = self.spark.read.parquet(scratch)
-        periods = sorted(
-            r[0] for r in partial.select(partition_value(self.contract.date_key)).distinct().collect() if r[0] is not None
-        )
+        periods = sorted(p for p in obs.get.get("periods", []) if p is not None)
         if not periods:
             return
         state_schema = partial.schema
