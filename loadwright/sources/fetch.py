@@ -16,12 +16,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,6 +102,9 @@ def fetch_payloads(
     ``abort_on_error`` is set.
     """
     out_schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
+    # Ship this module's transports by value, so Python workers need not have the
+    # library installed to run the fetch.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
