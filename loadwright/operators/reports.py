@@ -122,3 +122,36 @@ def provisional_rows(typed: DataFrame, lag_days: int = 5) -> DataFrame:
         F.col("date").isNotNull()
         & (F.col("date") > F.date_sub(F.to_date("received_at"), lag_days))
     ).select("city", "date", "received_at")
+
+
+def fact_source_orphans(fact: DataFrame, source_systems: DataFrame) -> DataFrame:
+    """Final rows whose source_id is not registered in the source dimension, per source_id.
+
+    The dimension is small (one row per source system) but is shuffled, not broadcast,
+    unless its row count is under ``BROADCAST_ROW_LIMIT``.
+    """
+    dim = source_systems.select("source_id").distinct()
+    if dim.count() <= BROADCAST_ROW_LIMIT:
+        dim = F.broadcast(dim)
+    return (
+        fact.join(dim, "source_id", "left_anti")
+        .groupBy("source_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+
+
+def late_arrivals(typed: DataFrame) -> DataFrame:
+    """How late staged rows arrive: rows per city and month by days between date and receipt."""
+    lag = F.datediff(F.to_date("received_at"), F.col("date"))
+    bucket = (
+        F.when(lag < 0, F.lit("before_date"))
+        .when(lag <= 5, F.lit("0-5"))
+        .when(lag <= 30, F.lit("6-30"))
+        .when(lag <= 365, F.lit("31-365"))
+        .otherwise(F.lit("over_365"))
+    )
+    return (
+        typed.where(F.col("city").isNotNull() & F.col("date").isNotNull())
+        .groupBy("city", F.date_format("date", "yyyy-MM").alias("atr_month"), bucket.alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(lag).alias("max_lag"))
+    )

@@ -476,3 +476,11 @@ def schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contract_table_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.contract_table_layouts(_t(spark, base_dir, "contract_columns"))
+
+
+def fact_source_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fact_source_orphans(_t(spark, base_dir, "weather_fact"), _t(spark, base_dir, "source_systems"))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_arrivals(wx.typed_staging(_t(spark, base_dir, "weather_staging")))
