@@ -64,6 +64,9 @@ def staging_quarantine(raw: DataFrame, contract: Contract = WEATHER_DAILY) -> Da
         .where(F.col("_variants") > 1)
         .select(*keys, "received_at", F.lit(True).alias("_tie"))
     )
+    # Tie groups are normally few: ship them to every task when their count is small.
+    if tie_groups.count() <= TIED_KEYS_BROADCAST_LIMIT:
+        tie_groups = F.broadcast(tie_groups)
     with_tie = frame.join(tie_groups, [*keys, "received_at"], "left")
     key_null = F.greatest(*[F.col(k).isNull() for k in keys])
     reason = (
