@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
 from loadwright.functions.casts import lenient_cast, wall_time

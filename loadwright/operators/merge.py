@@ -64,22 +64,6 @@ def latest_per_key(
     )
 
 
-def tied_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Keys whose greatest-order rows carry differing values (the complement of a clean win)."""
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    payload = F.struct(*[F.col(v) for v in values]).alias("v")
-    flipped = [_descending(F.col(o), types[o]).alias(o) for o in order]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.max(F.struct(*[F.col(o) for o in order], payload)).alias("hi"),
-            F.min(F.struct(*flipped, payload)).alias("lo"),
-        )
-        .where(~F.col("hi.v").eqNullSafe(F.col("lo.v")))
-        .select(*keys)
-    )
-
-
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 

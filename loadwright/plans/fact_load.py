@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
 from loadwright.operators.merge import assign_surrogate_keys
