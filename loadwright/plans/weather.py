@@ -23,7 +23,7 @@ from loadwright.plans.common import run_time
 from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods
 from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
-from loadwright.sinks.warehouse import Warehouse, loadable_key_filter, partition_value
+from loadwright.sinks.warehouse import Warehouse, constraint_metrics, loadable_key_filter, partition_value
 from loadwright.sources.weather import flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
@@ -166,6 +166,14 @@ def ensure_calendar(wh: Warehouse, as_of: dt.date, audit: AuditTrail) -> None:
         wh.write_table(calendar_dimension(spark, ws, we), *CALENDAR_TABLE)
 
 
+def refuse_violations(counts: dict[str, int]) -> None:
+    """Refuse the merge when observed violation counts (``rule:column``) are not zero."""
+    found = {k: v for k, v in counts.items() if v}
+    if found:
+        detail = ", ".join(f"{k}={v}" for k, v in sorted(found.items()))
+        raise ValueError(f"staged batch violates load constraints: {detail}")
+
+
 def validate_before_merge(staged: DataFrame, contract: Contract) -> None:
     """Refuse the merge when staged rows break NOT NULL, length or key-uniqueness rules."""
     found = constraint_check(staged, contract).collect()
@@ -296,18 +304,26 @@ def load_payloads_to_fact(
     ).select(*contract.model.names)
     staged = lineage_stamp(winners, contract, "stg")
     wh.write_staging(
-        staged.observe(stage_obs, F.count(F.lit(1)).alias("rows"), observed_periods(contract)),
+        staged.observe(
+            stage_obs,
+            F.count(F.lit(1)).alias("rows"),
+            observed_periods(contract),
+            *constraint_metrics(contract),
+        ),
         contract,
         truncate=True,
     )
-    audit.step("staging_load", stage_obs.get.get("rows", 0))
+    metrics = stage_obs.get
+    audit.step("staging_load", metrics.get("rows", 0))
 
     staging = wh.read_staging(contract)
-    validate_before_merge(staging, contract)
+    # Keys are unique by construction (one aggregate per key); NULL and length rules
+    # were counted while the staging rows were written.
+    refuse_violations({k: v for k, v in metrics.items() if ":" in k})
     source_id = resolve_source_id(wh, source_systems, contract.source.system, now)
     audit.step("source_resolve", 1)
     counts = merge_into_final(
-        wh, staging.select(*contract.model.names), contract, now, source_id, list(stage_obs.get.get("periods", []))
+        wh, staging.select(*contract.model.names), contract, now, source_id, list(metrics.get("periods", []))
     )
     audit.step("merge", counts.updated + counts.inserted)
     frame = audit.frame(wh.spark)

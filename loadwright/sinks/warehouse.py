@@ -130,16 +130,15 @@ class Warehouse:
         return self.path(contract.staging.schema, contract.staging.table)
 
     def write_staging(self, rows: DataFrame, contract: Contract, truncate: bool | None = None) -> None:
-        """Insert a batch by column name: replace the table (truncate) or append to it."""
+        """Insert a batch by column name: replace the table (truncate) or append to it.
+
+        The batch is cast to the contract's staging layout, so a missing table is created
+        from the contract by the write itself.
+        """
         truncate = contract.staging.truncate_before_load if truncate is None else truncate
-        cols = [f.name for f in staging_schema(contract).fields]
-        if not self.exists(contract.staging.schema, contract.staging.table):
-            self.spark.createDataFrame([], staging_schema(contract)).write.mode("overwrite").parquet(
-                self.staging_path(contract)
-            )
-        rows.select(*cols).write.mode("overwrite" if truncate else "append").parquet(
-            self.staging_path(contract)
-        )
+        layout = staging_schema(contract)
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.fields])
+        typed.write.mode("overwrite" if truncate else "append").parquet(self.staging_path(contract))
 
     def read_staging(self, contract: Contract) -> DataFrame:
         return self.spark.read.schema(staging_schema(contract)).parquet(self.staging_path(contract))
@@ -154,6 +153,21 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
 
+def constraint_metrics(contract: Contract) -> list:
+    """Counts of load-stopping violations, to observe while a batch is written.
+
+    NULL in a non-nullable column and text over the length limit; repeated keys are
+    ruled out where the batch is built by one aggregation per key.
+    """
+    metrics = []
+    for c in contract.model.columns:
+        if not c.nullable:
+            metrics.append(F.count_if(F.col(c.name).isNull()).alias(f"null:{c.name}"))
+        if isinstance(c.spark_type, T.StringType):
+            metrics.append(F.count_if(F.length(c.name) > MAX_STRING_LENGTH).alias(f"length:{c.name}"))
+    return metrics
+
+
 def loadable_key_filter(contract: Contract):
     """Rows whose keys are present and whose key strings fit the 255-character limit."""
     cond = F.lit(True)
