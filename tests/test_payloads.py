@@ -87,3 +87,16 @@ def test_series_grid(spark):
     rates = grid.where(F.col("currency") == "USD").orderBy("date").collect()
     assert rates[0]["exchange_rate"] == 0.8 and rates[-1]["exchange_rate"] == 0.83
     assert fx_series_grid(spark, dt.date(2025, 2, 1), dt.date(2025, 1, 1)).count() == 0
+
+
+def test_row_source_id_is_repeatable_and_distinguishing(spark, sf001):
+    from loadwright.plans import landed
+
+    first = landed.row_source_id(spark, sf001)
+    again = landed.row_source_id(spark, sf001)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    per_value = first.groupBy("date", "currency", "exchange_rate").agg(F.countDistinct("source_id").alias("n"))
+    assert per_value.where("n > 1").count() == 0
+    values = first.select("date", "currency", "exchange_rate").distinct().count()
+    assert first.select("source_id").distinct().count() == values
+    assert first.where("source_id IS NULL").count() == 0
