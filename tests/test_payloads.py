@@ -94,7 +94,7 @@ def test_row_source_id_is_repeatable_and_distinguishing(spark, sf001):
 
     first = landed.row_source_id(spark, sf001)
     again = landed.row_source_id(spark, sf001)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     per_value = first.groupBy("date", "currency", "exchange_rate").agg(F.countDistinct("source_id").alias("n"))
     assert per_value.where("n > 1").count() == 0
     values = first.select("date", "currency", "exchange_rate").distinct().count()
