@@ -23,7 +23,7 @@ from loadwright.functions.casts import wall_time
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _descending(c: Column, dtype: T.DataType) -> Column:
+def reversed_order(c: Column, dtype: T.DataType) -> Column:
     """A value that sorts in the opposite order of ``c`` (NULL stays NULL)."""
     if isinstance(dtype, T.TimestampNTZType):
         return -F.timestamp_diff("MICROSECOND", wall_time(EPOCH), c)
@@ -52,7 +52,7 @@ def latest_per_key(
     payload = F.struct(*[F.col(v) for v in values]).alias("v")
     aggs = [F.max(F.struct(*[F.col(o) for o in order], payload)).alias("hi")]
     if drop_ties:
-        flipped = [_descending(F.col(o), types[o]).alias(o) for o in order]
+        flipped = [reversed_order(F.col(o), types[o]).alias(o) for o in order]
         aggs.append(F.min(F.struct(*flipped, payload)).alias("lo"))
     grouped = rows.groupBy(*keys).agg(*aggs)
     if drop_ties:

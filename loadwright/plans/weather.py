@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loadwright.contracts import MAX_STRING_LENGTH, WEATHER_DAILY, Contract
 from loadwright.operators.align import aligned_columns, contract_align, export_layout, lineage_stamp
 from loadwright.operators.calendar import calendar_coverage, calendar_dimension, calendar_upkeep, wanted_years
-from loadwright.operators.merge import latest_per_key, lookup_source_id, source_resolve
+from loadwright.operators.merge import latest_per_key, lookup_source_id, reversed_order, source_resolve
 from loadwright.operators.quality import constraint_check
 from loadwright.plans.common import run_time
 from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods
@@ -90,13 +90,11 @@ def staging_latest(typed: DataFrame, contract: Contract = WEATHER_DAILY) -> Data
 
 def staged_resolution(typed: DataFrame, contract: Contract = WEATHER_DAILY) -> DataFrame:
     """One row per loadable key with its winning values and a ``tie`` flag (one aggregate)."""
-    from loadwright.operators.merge import _descending
-
     keys = contract.model.key_names
     values = contract.model.names
     loadable = typed.where(loadable_key_filter(contract))
     payload = F.struct(*[F.col(v) for v in values]).alias("v")
-    flipped = _descending(F.col("received_at"), T.TimestampNTZType()).alias("received_at")
+    flipped = reversed_order(F.col("received_at"), T.TimestampNTZType()).alias("received_at")
     g = loadable.groupBy(*keys).agg(
         F.max(F.struct("received_at", payload)).alias("hi"),
         F.min(F.struct(flipped, payload)).alias("lo"),

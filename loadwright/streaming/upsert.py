@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
 from loadwright.io import path_exists
-from loadwright.operators.merge import _descending, assign_surrogate_keys
+from loadwright.operators.merge import reversed_order, assign_surrogate_keys
 from loadwright.plans.common import key_buckets
 from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
 from loadwright.functions.casts import wall_time
@@ -89,7 +89,7 @@ class StreamUpsert:
         payload = F.struct(*[F.col(v) for v in self.values]).alias("v")
         aggs = [F.max(F.struct(*[F.col(o) for o in self.order], payload)).alias("hi")]
         if self.drop_ties:
-            flipped = [_descending(F.col(o), types[o]).alias(o) for o in self.order]
+            flipped = [reversed_order(F.col(o), types[o]).alias(o) for o in self.order]
             aggs.append(F.min(F.struct(*flipped, payload)).alias("lo"))
         return candidates.groupBy(*self.keys).agg(*aggs).withColumn("id", F.lit(None).cast("bigint"))
 

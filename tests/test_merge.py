@@ -99,3 +99,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         )
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_incremental_rerun_repeats_no_work(spark, sf0001):
+    from loadwright.io import read_table
+    from loadwright.plans.weather import load_new_payloads
+
+    wh = Warehouse.fresh(spark, "test_incremental")
+    wh.seed_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
+    args = (
+        read_table(spark, sf0001, "weather_payloads"),
+        read_table(spark, sf0001, "source_systems"),
+        read_table(spark, sf0001, "load_log"),
+    )
+    # A run clock after every landing, as in a real nightly run.
+    run = dt.datetime(2026, 2, 1, 2, 0)
+    first = load_new_payloads(wh, *args, now=run)
+    after_first = sorted(map(tuple, final_rows(wh, WEATHER_DAILY).collect()))
+    second = load_new_payloads(wh, *args, now=run)
+    assert sorted(map(tuple, final_rows(wh, WEATHER_DAILY).collect())) == after_first
+    assert first.counts.inserted + first.counts.updated > 0
+    assert second.counts.inserted + second.counts.updated == 0
