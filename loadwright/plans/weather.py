@@ -208,8 +208,9 @@ def load_staging_to_fact(
     now = run_time(now)
     audit = _audit_for(contract, now)
     typed = typed_staging(raw_staging, contract)
-    batch_obs = Observation("batch")
-    typed = typed.observe(batch_obs, F.count(F.lit(1)).alias("rows"))
+    # Metrics observed before a shuffle could count a retried map stage twice, so the
+    # batch size is a plain count (answered from Parquet footers for a landed table).
+    batch_rows = raw_staging.count()
 
     resolved_path = wh.scratch("resolved_staging")
     res_obs = Observation("resolution")
@@ -224,7 +225,7 @@ def load_staging_to_fact(
         .parquet(resolved_path)
     )
     resolved = wh.spark.read.parquet(resolved_path)
-    audit.step("staging_load", batch_obs.get.get("rows", 0))
+    audit.step("staging_load", batch_rows)
 
     keys = contract.model.key_names
     values = contract.model.names
