@@ -107,12 +107,17 @@ def fx_day_gaps(rates: DataFrame) -> DataFrame:
 
 
 def fact_key_repeats(fact: DataFrame) -> DataFrame:
-    """Business keys held by more than one final-table row, with their ids ascending."""
+    """Business keys held by more than one final-table row, with their ids ascending.
+
+    Rows per key are counted first (combined map-side); ids are gathered only for the
+    keys that repeat, so no list is built for the vast majority of unique keys.
+    """
+    rows = fact.where(F.col("city").isNotNull() & F.col("date").isNotNull()).select("city", "date", "id")
+    repeated = rows.groupBy("city", "date").count().where(F.col("count") > 1)
     return (
-        fact.where(F.col("city").isNotNull() & F.col("date").isNotNull())
+        rows.join(repeated, ["city", "date"], "left_semi")
         .groupBy("city", "date")
         .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.col("rows") > 1)
     )
 
 
