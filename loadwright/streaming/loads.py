@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.contracts import EZB_FX, WEATHER_DAILY
+from loadwright.contracts import EZB_FX, MAX_STRING_LENGTH, WEATHER_DAILY
 from loadwright.io import read_table
 from loadwright.plans import fx as fx_jobs
 from loadwright.plans import weather as wx
@@ -76,9 +76,13 @@ def stream_staging_to_fact(
 
     def quarantine(batch: DataFrame) -> None:
         typed = wx.typed_staging(batch, contract)
-        typed.where(~loadable_key_filter(contract) | loadable_key_filter(contract).isNull()).withColumn(
-            "reason", F.lit("rejected_key")
-        ).write.mode("append").parquet(wh.path("quarantine", contract.staging.table))
+        key_null = F.greatest(*[F.col(k).isNull() for k in contract.model.key_names])
+        reason = F.when(key_null, F.lit("null_key")).when(
+            F.length("city") > MAX_STRING_LENGTH, F.lit("long_string")
+        )
+        typed.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("append").parquet(
+            wh.path("quarantine", contract.staging.table)
+        )
 
     run_stream(source, candidates, upsert, wh.path("checkpoints", "weather_staging"), quarantine)
     return final_rows(wh, contract)
