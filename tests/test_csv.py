@@ -44,3 +44,19 @@ def test_round_trip_overwrite_and_append(spark):
     assert row["dts"] == DTS and row["sunrise"].microsecond == 654321
     assert str(row["temperature_2m_max"]) == "-0.0"
     assert [r for r in back.collect() if r["city"] == ""][0]["city"] == ""
+
+
+def test_export_manifest_counts_what_was_written(spark, sf0001):
+    from loadwright.io import read_table
+    from loadwright.operators.align import contract_align
+    from loadwright.plans import landed
+    from loadwright.sources.fx import fx_flatten
+
+    manifest = {r["file"]: r["rows"] for r in landed.export_manifest(spark, sf0001).collect()}
+    assert len(manifest) == 2
+    fx_rows = fx_flatten(read_table(spark, sf0001, "fx_payloads")).count()
+    weather_rows = contract_align(read_table(spark, sf0001, "weather_staging"), WEATHER_DAILY).count()
+    by_kind = {("fx" if "ezb_fx" in path else "weather"): n for path, n in manifest.items()}
+    assert by_kind == {"fx": fx_rows, "weather": weather_rows}
+    for path, n in manifest.items():
+        assert spark.read.option("header", "true").csv(path).count() == n
