@@ -58,3 +58,41 @@ def test_align_is_idempotent(spark, sf0001):
     twice = contract_align(once, WEATHER_DAILY)
     assert once.schema == twice.schema
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def python_number(text):
+    """Plain-Python statement of the number rule: decimal text, optional exponent, blanks around."""
+    import re
+
+    if text is None or not re.fullmatch(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text):
+        return None
+    value = float(text)
+    return value if value == value and abs(value) != float("inf") else None
+
+
+def python_int(text):
+    value = python_number(text)
+    if value is None or value % 1 != 0 or not (-(2**31) <= value <= 2**31 - 1):
+        return None
+    return int(value)
+
+
+def test_number_casts_match_a_plain_python_statement(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["", " ", "-", "+", "1", "0", "3", ".", "5", "e", "E", "2", "9", ",", "a", "x", "NaN", "00", "7e-3"])
+    texts = st.lists(pieces, min_size=0, max_size=8).map("".join)
+
+    @settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(texts, min_size=200, max_size=200))
+    def check(values):
+        got_d = cast_values(spark, values, T.DoubleType())
+        got_i = cast_values(spark, values, T.IntegerType())
+        for v, d, i in zip(values, got_d, got_i):
+            want_d = python_number(v)
+            assert (d is None and want_d is None) or (d is not None and want_d is not None and abs(d - want_d) <= 1e-12 * max(1.0, abs(want_d))), v
+            assert i == python_int(v), v
+
+    for _ in range(5):
+        check()
