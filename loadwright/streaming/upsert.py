@@ -108,13 +108,15 @@ class StreamUpsert:
             return
         state_schema = partial.schema
         have_state = path_exists(self.spark, self.state_path)
-        merged = partial
         if have_state:
             merged = partial.unionByName(self._read_partitioned(self.state_path, state_schema, periods))
-        aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
-        if self.drop_ties:
-            aggs.insert(1, F.min("lo").alias("lo"))
-        folded = merged.groupBy(*self.keys).agg(*aggs)
+            aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
+            if self.drop_ties:
+                aggs.insert(1, F.min("lo").alias("lo"))
+            folded = merged.groupBy(*self.keys).agg(*aggs)
+        else:
+            # First batch: the partial aggregate already holds one row per key.
+            folded = partial.select(*self.keys, "hi", *(["lo"] if self.drop_ties else []), "id")
 
         schema = final_schema(self.contract)
         base_periods = self._read_partitioned(self.base_path, schema, periods)
@@ -136,18 +138,26 @@ class StreamUpsert:
         state = folded.join(fresh, self.keys, "left").withColumn(
             "id", F.coalesce("id", "_fresh_id")
         ).drop("_fresh_id")
-        state_scratch = self.wh.scratch(f"stream_state_{self.contract.name}")
-        state.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key)).write.mode("overwrite").partitionBy(
-            PARTITION_COLUMN
-        ).parquet(state_scratch)
-        (
-            self.spark.read.parquet(state_scratch)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.state_path)
-        )
-        self._top = max(self._top, self.spark.read.parquet(state_scratch).agg(F.max("id")).first()[0] or 0)
+        with_period = state.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key))
+        id_obs = Observation("stream_ids")
+        if have_state:
+            # The new state reads the old one: stage it, then replace the touched months.
+            state_scratch = self.wh.scratch(f"stream_state_{self.contract.name}")
+            with_period.observe(id_obs, F.max("id").alias("top")).write.mode("overwrite").partitionBy(
+                PARTITION_COLUMN
+            ).parquet(state_scratch)
+            (
+                self.spark.read.parquet(state_scratch)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION_COLUMN)
+                .parquet(self.state_path)
+            )
+        else:
+            with_period.observe(id_obs, F.max("id").alias("top")).write.mode("overwrite").partitionBy(
+                PARTITION_COLUMN
+            ).parquet(self.state_path)
+        self._top = max(self._top, id_obs.get.get("top") or 0)
         self._republish(periods, base_periods, schema)
 
     def _republish(self, periods: list[int], base_periods: DataFrame, schema: T.StructType) -> None:
