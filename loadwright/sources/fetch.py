@@ -63,6 +63,11 @@ class FolderTransport:
     folder: str
     key: str
 
+    def __post_init__(self) -> None:
+        # Read with plain file access: accept a local folder given as a file: URI too.
+        if self.folder.startswith("file:"):
+            object.__setattr__(self, "folder", "/" + self.folder[len("file:"):].lstrip("/"))
+
     def __call__(self, url: str) -> tuple[int, str]:
         query = url.split("?", 1)[1] if "?" in url else ""
         params = dict(p.split("=", 1) for p in query.split("&") if "=" in p)
