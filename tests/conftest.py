@@ -1,7 +1,8 @@
 """Shared fixtures: one local Spark session and the landed test tables.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment
-variable. Run outputs go to a fresh temporary folder set as the checkpoint directory.
+variable. Run outputs go under the session's checkpoint directory, or a fresh temporary folder
+when none is configured.
 """
 
 from __future__ import annotations
@@ -22,17 +23,18 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="loadwright-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("loadwright-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", work)
         .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured: run outputs go to a fresh local one.
+        session.conf.set("loadwright.work.dir", tempfile.mkdtemp(prefix="loadwright-tests-"))
     yield session
     session.stop()
 
