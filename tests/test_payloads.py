@@ -100,3 +100,28 @@ def test_row_source_id_is_repeatable_and_distinguishing(spark, sf001):
     values = first.select("date", "currency", "exchange_rate").distinct().count()
     assert first.select("source_id").distinct().count() == values
     assert first.where("source_id IS NULL").count() == 0
+
+
+def test_fx_winner_order_requested_at_then_payload_then_position(spark):
+    from loadwright.plans.fx import fx_winners
+
+    def body(*obs):
+        items = ",".join(
+            '{"seriesKey": {"CURRENCY": "%s"}, "obsDimension": "%s", "obsValue": %s}' % o for o in obs
+        )
+        return '{"data": {"observations": [%s]}}' % items
+
+    # Made-up refetches of one month with revised rates.
+    rows = [
+        (1, dt.datetime(2025, 2, 1), body(("USD", "2025-01-02", "1.00"), ("GBP", "2025-01-02", "0.80"))),
+        (2, dt.datetime(2025, 2, 3), body(("USD", "2025-01-02", "1.01"), ("USD", "2025-01-02", "1.02"))),
+        (3, dt.datetime(2025, 2, 3), body(("GBP", "2025-01-02", "0.81"))),
+        (4, dt.datetime(2025, 2, 2), body(("GBP", "2025-01-02", "0.79"), ("USD", "2025-01-03", "null"))),
+    ]
+    df = spark.createDataFrame(
+        [(pid, at, dt.date(2025, 1, 1), dt.date(2025, 1, 31), "D..EUR.SP00.A", 200, b) for pid, at, b in rows],
+        "payload_id bigint, requested_at timestamp_ntz, start_period date, end_period date, "
+        "series_key string, http_status int, body string",
+    )
+    got = {(r["currency"], r["date"].day): r["exchange_rate"] for r in fx_winners(df).collect()}
+    assert got == {("USD", 2): 1.02, ("GBP", 2): 0.81, ("USD", 3): None}
