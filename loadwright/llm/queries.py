@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.io import read_table
-from loadwright.llm import suffix_buckets, suffix_trees
+from loadwright.llm import decontamination, mixing, near_duplicates, quality_rules, suffix_buckets, suffix_trees
 
 
 def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +19,29 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 50 bytes that an earlier document holds, as a digest."""
     out = suffix_buckets.without_repeated_bytes(read_table(spark, folder, "documents"))
     return out.select(F.col("id").alias("doc_id"), F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the learned quality rules for every document."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    return quality_rules.judged(docs.select("doc_id", "text"), quality_rules.fitted(docs, labels)).select("doc_id", "quality_check.*")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    docs, benchmark = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return decontamination.benchmark_hits(docs, benchmark).select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to: three-word shingles, 85 percent alike."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), k=3, threshold=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mixing.mixed(read_table(spark, folder, "documents")).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "shards")
