@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.io import read_table
-from loadwright.llm import decontamination, mixing, near_duplicates, quality_rules, suffix_buckets, suffix_trees
+from loadwright.io import fresh_dir, read_table
+from loadwright.llm import decontamination, licenses, mixing, near_duplicates, quality_rules, suffix_buckets, suffix_trees, toxicity, warc
+from loadwright.llm.storage import checkpointed
 
 
 def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mixing.mixed(read_table(spark, folder, "documents")).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "shards")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and return the merged capture history read back from them."""
+    path = fresh_dir(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    history = warc.merged_history(checkpointed(warc.capture_index(spark, path)))
+    return warc.with_revisits(history).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License statements found in every document."""
+    return licenses.license_findings(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a classifier learned on labels that aren't held out."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    out = toxicity.scored(docs, toxicity.fitted(docs, labels)).withColumnRenamed("id", "doc_id")
+    return out.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
