@@ -8,8 +8,10 @@ then verified on the full sets.
 
 Documents with equal sets are one class from the start. In each band bucket all classes are
 first tested against the smallest one, which joins a group of copies with as many tests as
-it has members. Only buckets that still hold several components have their other pairs
-estimated, in cells of at most ``CELL`` rows a side.
+it has members. Buckets that still hold several components compare their members' full sets
+where the registers allow a link, each pair in the first bucket that it shares, and return
+only links that join components. Large buckets are cut into cells of about ``CELL`` rows a
+side at most.
 """
 
 from __future__ import annotations
@@ -116,12 +118,18 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, n long, s1 long, s2 long, r binary")
 
 
+def alike_in_size(a: np.ndarray, b: np.ndarray, threshold: int) -> np.ndarray:
+    return 100 * np.minimum(a, b) >= threshold * np.maximum(a, b)
+
+
 def likely(pairs: DataFrame, reps: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose registers allow a similarity at the threshold."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in batches:
             if t.num_rows:
+                # Sets of too different size can't reach the threshold.
+                t = t.filter(pa.array(alike_in_size(t["na"].to_numpy(), t["nb"].to_numpy(), threshold)))
                 e = estimated(matrix(t["ra"]), matrix(t["rb"]), *(t[c].to_numpy() for c in ("na", "nb")))
                 yield t.select(["a", "b"]).filter(pa.array(e >= threshold / 100 - MARGIN))
 
@@ -129,15 +137,20 @@ def likely(pairs: DataFrame, reps: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(keep, "a long, b long")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, k: int, threshold: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def shingles_of(ids: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """``id`` and ``s``, the full shingle set, of the documents named by ``ids``."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             codes, offsets = shingle_sets(batch["text"], k)
             yield pa.record_batch({"id": batch["id"], "s": pa.array([codes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
 
+    return docs.join(ids.select("id").distinct(), "id", "left_semi").mapInArrow(full, "id long, s binary")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, k: int, threshold: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in batches:
             held = []
@@ -149,7 +162,7 @@ def verified(pairs: DataFrame, docs: DataFrame, k: int, threshold: int) -> DataF
                 held.append(100 * common >= threshold * (len(both) - common))
             yield t.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
-    sets = docs.join(ids, "id", "left_semi").mapInArrow(full, "id long, s binary")
+    sets = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, k)
     side = lambda x: sets.select(F.col("id").alias(x), F.col("s").alias(f"s{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a long, b long")
 
@@ -175,6 +188,46 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def links_across(crowded: DataFrame, found: DataFrame, reps: DataFrame, docs: DataFrame, k: int, threshold: int) -> DataFrame:
+    """Links ``a``, ``b`` that join components which still share a bucket."""
+    crowded = crowded.join(found, "id", "left").select("band", "at", "size", "id", F.coalesce("root", "id").alias("root"))
+    open_ = crowded.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    rest = checkpointed(crowded.join(open_, "band"))
+    sets = reps.select("id", "r").join(shingles_of(rest, docs, k), "id")
+    cells = F.ceil(F.col("size") / CELL).cast("int")
+    rest = rest.join(sets, "id").withColumn("mine", F.pmod(F.xxhash64("id"), cells).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1)))
+    rest = rest.select("band", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "at", "mine", "id", "root", "r", "s")
+    rows = band_rows(threshold)
+
+    def join(key: tuple, t: pa.Table) -> pa.Table:
+        regs, ids, root, mine = matrix(t["r"]), *(t[c].to_numpy().copy() for c in ("id", "root", "mine"))
+        codes, offsets = A.binary_column(t["s"])
+        offsets, size = offsets // 8, np.diff(offsets) // 8
+        _, codes = np.unique(np.frombuffer(codes.tobytes(), np.uint64), return_inverse=True)
+        held, band, across = np.zeros(int(codes.max()) + 1, bool), t["at"][0].as_py(), key[1] != key[2]
+        bands = regs[:, : REGISTERS // rows * rows].reshape(len(ids), -1, rows)
+        labels, counts = np.unique(root, return_counts=True)
+        main, links = labels[counts.argmax()], []
+        for i in np.flatnonzero(root != main):
+            j = np.flatnonzero((root != root[i]) & ((root == main) | (ids > ids[i])) & alike_in_size(size, size[i], threshold) & ((mine != mine[i]) | (not across)))
+            j = j[(regs[j] == regs[i]).mean(axis=1) >= threshold / 100 - MARGIN]
+            j = j[(bands[j] == bands[i]).all(axis=2).argmax(axis=1) == band]
+            if not len(j):
+                continue
+            own = codes[offsets[i] : offsets[i + 1]]
+            held[own] = True
+            common = np.add.reduceat(held[codes[A.ranges(offsets[j], size[j])]], np.append(0, np.cumsum(size[j])[:-1]), dtype=np.int64)
+            held[own] = False
+            for m in j[100 * common >= threshold * (size[i] + size[j] - common)]:
+                if root[m] != root[i]:
+                    links.append((ids[i], ids[m]))
+                    old, new = (root[i], root[m]) if root[m] == main else (root[m], root[i])
+                    root[root == old] = new
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return rest.groupBy("band", "x", "y").applyInArrow(join, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, threshold: int = 80) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -190,40 +243,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     reps = classes.dropDuplicates(["id"])
     rows = band_rows(threshold)
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("r", 2 * rows * i + 1, 2 * rows)) for i in range(REGISTERS // rows)])
-    banded = classes.select("id", F.explode(bands).alias("band"))
+    banded = classes.select("id", F.posexplode(bands).alias("at", "band"))
     buckets = checkpointed(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
     stars = banded.join(buckets, "band").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = checkpointed(verified(checkpointed(likely(stars, reps, threshold)), texts, k, threshold))
-    found = components(links)
-
-    crowded = banded.join(buckets.where("size > 2"), "band").join(found, "id", "left").select("band", "size", "id", F.coalesce("root", "id").alias("root"))
-    open_ = crowded.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    cells = F.ceil(F.col("size") / CELL).cast("int")
-    mine = F.pmod(F.xxhash64("id"), cells).cast("int")
-    rest = crowded.join(open_, "band").join(reps.select("id", "n", "r"), "id").withColumn("mine", mine)
-    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1)))
-    rest = rest.select("band", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "mine", "id", "root", "n", "r")
-
-    def across(key: tuple, t: pa.Table) -> pa.Table:
-        """Likely pairs between components of one cell."""
-        regs, ids, root, n, mine = matrix(t["r"]), *(t[c].to_numpy() for c in ("id", "root", "n", "mine"))
-        low, high = key[1].as_py(), key[2].as_py()
-        a, b = [], []
-        for i in range(len(ids)):
-            if mine[i] == low:
-                j = np.flatnonzero((root != root[i]) & (mine == high) & ((ids > ids[i]) | (low != high)))
-                j = j[(regs[j] == regs[i]).mean(axis=1) >= threshold / 100 - MARGIN]
-                a.append(np.full(len(j), ids[i]))
-                b.append(ids[j])
-        return pa.table({"a": np.concatenate([*a, ids[:0]]), "b": np.concatenate([*b, ids[:0]])})
-
-    more = rest.groupBy("band", "x", "y").applyInArrow(across, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = checkpointed(likely(more, reps, threshold))
     class_of = known.join(classes.select("s1", "s2", "n", F.col("id").alias("class")), ["s1", "s2", "n"]).groupBy("id").agg(F.collect_set("class").alias("classes"))
     class_of = checkpointed(class_of.select("id", "classes", F.array_min("classes").alias("class")))
     # An id that stands for several texts joins their classes.
     same = class_of.where(F.size("classes") > 1).select(F.explode("classes").alias("a"), F.col("class").alias("b"))
-    more = checkpointed(verified(more, texts, k, threshold).unionByName(same))
+    links = checkpointed(verified(checkpointed(likely(stars, reps, threshold)), texts, k, threshold).unionByName(same))
+    found = components(links)
+    more = checkpointed(links_across(banded.join(buckets.where("size > 2"), "band"), found, reps, texts, k, threshold))
     if not more.isEmpty():
         found = components(links.unionByName(more))
     root = class_of.join(found.withColumnRenamed("id", "class"), "class", "left").select("id", F.coalesce("root", "class").alias("root"))
