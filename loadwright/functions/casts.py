@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 # A plain decimal number, optionally signed, with an optional exponent; blanks around it allowed.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # An ISO calendar date, optionally followed by a time part that is ignored.
-DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+DATE_PATTERN = (
+    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$"
+)
 # An ISO local date-time: date, then optionally T or space and hh:mm[:ss[.fraction]].
 DATETIME_PATTERN = (
     r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\s*$"
@@ -41,7 +44,7 @@ def text_to_int(c: Column) -> Column:
 
 
 def text_to_date(c: Column) -> Column:
-    return F.when(c.rlike(DATE_PATTERN), F.substring(F.trim(c), 1, 10).try_cast("date"))
+    return F.when(c.rlike(DATE_PATTERN), F.regexp_extract(c, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date"))
 
 
 def text_to_timestamp(c: Column) -> Column:

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.calendar import DEFAULT_FIRST_DAY, period_labels
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def weekly_city_weather(fact: DataFrame, f: int = DEFAULT_FIRST_DAY) -> DataFrame:
     """Weekly high, low, rainfall and row count per city, weeks labelled like the calendar."""
@@ -70,12 +67,9 @@ def fx_latest_rates(rates: DataFrame, as_of: dt.date) -> DataFrame:
 def weather_with_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each fact row with the stored calendar's Year, atr_week and IsWeekend (NULL if absent).
 
-    The calendar has one row per day, so it is broadcast when its row count is under
-    ``BROADCAST_ROW_LIMIT``; beyond that the join falls back to a shuffle join.
+    The calendar has one row per day; adaptive execution broadcasts it by its measured size.
     """
     dim = calendar.select("DateID", "Year", "atr_week", "IsWeekend")
-    if dim.count() <= BROADCAST_ROW_LIMIT:
-        dim = F.broadcast(dim)
     joined = fact.select("id", "city", "date", "temperature_2m_max").join(
         dim, F.col("date") == F.col("DateID"), "left"
     )
@@ -132,12 +126,9 @@ def provisional_rows(typed: DataFrame, lag_days: int = 5) -> DataFrame:
 def fact_source_orphans(fact: DataFrame, source_systems: DataFrame) -> DataFrame:
     """Final rows whose source_id is not registered in the source dimension, per source_id.
 
-    The dimension is small (one row per source system) but is shuffled, not broadcast,
-    unless its row count is under ``BROADCAST_ROW_LIMIT``.
+    Adaptive execution broadcasts the dimension by its measured size.
     """
     dim = source_systems.select("source_id").distinct()
-    if dim.count() <= BROADCAST_ROW_LIMIT:
-        dim = F.broadcast(dim)
     return (
         fact.join(dim, "source_id", "left_anti")
         .groupBy("source_id")

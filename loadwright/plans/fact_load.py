@@ -110,9 +110,10 @@ def merge_into_final(
     observed.select(*cols).write.mode("overwrite").parquet(scratch)
     counts = obs.get
     staged = wh.spark.read.schema(final_schema(contract)).parquet(scratch)
-    wh.write_final(staged, contract, mode="overwrite")
     inserted = int(counts.get("inserted", 0))
+    # Stored before the rows appear: a stop in between leaves a gap, never a reused id.
     wh.set_largest_id(contract, start_after + inserted)
+    wh.write_final(staged, contract, mode="overwrite")
     return MergeCounts(
         int(counts.get("updated", 0)),
         inserted,

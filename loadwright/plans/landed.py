@@ -270,7 +270,9 @@ def max_source_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- landed weather payloads ----------------------------------------------------------
 def weather_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wx_src.weather_flatten(_t(spark, base_dir, "weather_payloads"))
+    """Day rows as text, numbers exactly as the response wrote them."""
+    payloads = _t(spark, base_dir, "weather_payloads")
+    return wx_src.weather_flatten(payloads.withColumn("body", wx_src.numbers_quoted(F.col("body"))))
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

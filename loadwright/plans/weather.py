@@ -27,7 +27,6 @@ from loadwright.sinks.warehouse import Warehouse, constraint_metrics, loadable_k
 from loadwright.sources.weather import flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
-TIED_KEYS_BROADCAST_LIMIT = 100_000
 SOURCE_TABLE = ("dim", "source")
 AUDIT_TABLE = ("audit", "load_log")
 
@@ -64,9 +63,6 @@ def staging_quarantine(raw: DataFrame, contract: Contract = WEATHER_DAILY) -> Da
         .where(F.col("_variants") > 1)
         .select(*keys, "received_at", F.lit(True).alias("_tie"))
     )
-    # Tie groups are normally few: ship them to every task when their count is small.
-    if tie_groups.count() <= TIED_KEYS_BROADCAST_LIMIT:
-        tie_groups = F.broadcast(tie_groups)
     with_tie = frame.join(tie_groups, [*keys, "received_at"], "left")
     key_null = F.greatest(*[F.col(k).isNull() for k in keys])
     reason = (
@@ -230,10 +226,6 @@ def load_staging_to_fact(
     keys = contract.model.key_names
     values = contract.model.names
     tied = resolved.where("tie").select(*keys, F.lit(True).alias("_tied"))
-    # Tied keys are normally few: ship them to every task when their count is small,
-    # otherwise join by shuffle.
-    if res_obs.get.get("tied", 0) <= TIED_KEYS_BROADCAST_LIMIT:
-        tied = F.broadcast(tied)
     bad_key = F.greatest(*[F.col(k).isNull() for k in keys]) | (F.length("city") > MAX_STRING_LENGTH)
     rejected = (
         typed.select(*values, "received_at")

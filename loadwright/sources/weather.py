@@ -71,6 +71,14 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     )
 
 
+def numbers_quoted(body: Column) -> Column:
+    """JSON text with every number as a string, so that parsing keeps ``1.10`` and ``1e2`` as written.
+
+    The pattern skips what is no number and whole strings, then takes one number.
+    """
+    return F.regexp_replace(body, r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
 def weather_flatten(
     payloads: DataFrame,
     contract: Contract = WEATHER_DAILY,

@@ -6,7 +6,7 @@ WITH typed AS (
     FROM weather_staging
   )
   SELECT received_at, source AS raw_source, weather_code AS raw_weather_code, temperature_2m_max AS raw_temperature_2m_max, temperature_2m_min AS raw_temperature_2m_min, temperature_2m_mean AS raw_temperature_2m_mean, precipitation_sum AS raw_precipitation_sum, rain_sum AS raw_rain_sum, snowfall_sum AS raw_snowfall_sum, sunrise AS raw_sunrise, sunset AS raw_sunset, daylight_duration AS raw_daylight_duration, wind_speed_10m_max AS raw_wind_speed_10m_max, wind_gusts_10m_max AS raw_wind_gusts_10m_max, date AS raw_date, city,
-    CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$') THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS date,
+    CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$') THEN try_cast(regexp_extract(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) END AS date,
     CASE WHEN wc % 1 = 0 AND wc BETWEEN -2147483648 AND 2147483647 THEN CAST(wc AS INTEGER) END AS weather_code,
     CASE WHEN regexp_matches(temperature_2m_max, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') THEN try_cast(trim(temperature_2m_max) AS DOUBLE) END AS temperature_2m_max,
     CASE WHEN regexp_matches(temperature_2m_min, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') THEN try_cast(trim(temperature_2m_min) AS DOUBLE) END AS temperature_2m_min,

@@ -5,7 +5,7 @@ WITH obs AS (
 ),
 fx AS (
   SELECT payload_id, requested_at, i AS obs_pos,
-         CASE WHEN regexp_matches(json_extract_string(o, '$[' || i || '].obsDimension'), '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$')
+         CASE WHEN regexp_matches(json_extract_string(o, '$[' || i || '].obsDimension'), '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$')
               THEN try_cast(substr(trim(json_extract_string(o, '$[' || i || '].obsDimension')), 1, 10) AS DATE) END AS date,
          json_extract_string(o, '$[' || i || '].seriesKey.CURRENCY') AS currency,
          'EUR' AS base_currency,

@@ -34,8 +34,8 @@ flat AS (
        json_extract_string(daily, '$.wind_gusts_10m_max[' || i || ']') AS wind_gusts_10m_max
   FROM (SELECT *, unnest(range(CAST(json_array_length(daily, '$.time') AS BIGINT))) AS i FROM classified WHERE reason IS NULL)
 ),
-d AS (SELECT site_id, CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$')
-                           THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS d FROM flat)
+d AS (SELECT site_id, CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$')
+                           THEN try_cast(regexp_extract(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) END AS d FROM flat)
 SELECT site_id, count(*) AS rows, min(d) AS first_date, max(d) AS last_date FROM d GROUP BY site_id
 UNION ALL
 SELECT NULL, count(*), min(d), max(d) FROM d

@@ -1,6 +1,6 @@
 WITH t AS (
   SELECT city, received_at,
-    CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$') THEN try_cast(substr(trim(date), 1, 10) AS DATE) END AS date
+    CASE WHEN regexp_matches(date, '^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$') THEN try_cast(regexp_extract(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) END AS date
   FROM weather_staging
 )
 SELECT city, date, received_at FROM t

@@ -26,11 +26,12 @@ from loadwright.streaming.upsert import StreamUpsert, run_stream
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of one landed table, ``max_files`` per micro-batch."""
     schema = read_table(spark, folder, name).schema
+    # A file stream needs a folder or a pattern: this pattern matches a table that is one
+    # file as well as one that is a folder of part files.
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
     )
 
 
@@ -85,6 +86,10 @@ def stream_staging_to_fact(
         )
 
     run_stream(source, candidates, upsert, wh.path("checkpoints", "weather_staging"), quarantine)
+    # Ties are known only once all batches are in: written whole each time, so never twice.
+    tied = upsert.tied_keys()
+    if tied is not None:
+        tied.write.mode("overwrite").parquet(wh.path("quarantine", f"{contract.staging.table}_ties"))
     return final_rows(wh, contract)
 
 
@@ -106,8 +111,11 @@ def stream_fx_to_table(
 
 
 # ---- over a folder of landed tables ------------------------------------------------
-def weather_stream_load(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = Warehouse.fresh(spark, "weather_stream_load")
+def weather_stream_load(
+    spark: SparkSession, base_dir: str, now: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Run the stream; with the ``warehouse`` of an earlier run, go on where that one stopped."""
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "weather_stream_load")
     return stream_payloads_to_fact(
         wh,
         table_stream(spark, base_dir, "weather_payloads"),
@@ -117,8 +125,11 @@ def weather_stream_load(spark: SparkSession, base_dir: str, now: dt.datetime | N
     )
 
 
-def staging_stream_merge(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = Warehouse.fresh(spark, "staging_stream_merge")
+def staging_stream_merge(
+    spark: SparkSession, base_dir: str, now: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Run the stream; with the ``warehouse`` of an earlier run, go on where that one stopped."""
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "staging_stream_merge")
     return stream_staging_to_fact(
         wh,
         table_stream(spark, base_dir, "weather_staging"),
@@ -128,8 +139,11 @@ def staging_stream_merge(spark: SparkSession, base_dir: str, now: dt.datetime |
     )
 
 
-def fx_stream_load(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = Warehouse.fresh(spark, "fx_stream_load")
+def fx_stream_load(
+    spark: SparkSession, base_dir: str, now: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Run the stream; with the ``warehouse`` of an earlier run, go on where that one stopped."""
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "fx_stream_load")
     return stream_fx_to_table(
         wh, table_stream(spark, base_dir, "fx_payloads"), read_table(spark, base_dir, "source_systems"), now
     )

@@ -64,7 +64,12 @@ class StreamUpsert:
 
     # ---- setup ------------------------------------------------------------------------
     def start(self, base: DataFrame | None) -> None:
-        """Fix the base (the final table before streaming) and publish it as the final table."""
+        """Fix the base (the final table before streaming) and publish it as the final table.
+
+        A restart finds both in place and leaves them alone.
+        """
+        if path_exists(self.spark, self.base_path) and path_exists(self.spark, self.wh.final_path(self.contract)):
+            return
         schema = final_schema(self.contract)
         rows = base if base is not None else self.spark.createDataFrame([], schema)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -131,7 +136,7 @@ class StreamUpsert:
             top = [self._read_partitioned(self.base_path, schema).agg(F.max("id")).first()[0] or 0]
             if have_state:
                 top.append(self.spark.read.parquet(self.state_path).agg(F.max("id")).first()[0] or 0)
-            self._top = max(top)
+            self._top = max(*top, self.wh.largest_id(self.contract))
         fresh = assign_surrogate_keys(need_id, self.keys, self._top, key_buckets(self.spark)).withColumnRenamed(
             "id", "_fresh_id"
         )
@@ -158,8 +163,17 @@ class StreamUpsert:
                 PARTITION_COLUMN
             ).parquet(self.state_path)
         self._top = max(self._top, id_obs.get.get("top") or 0)
+        # Stored before the rows appear: a stop in between leaves a gap, never a reused id.
+        self.wh.set_largest_id(self.contract, self._top)
         self._republish(periods, base_periods, schema)
 
+    def tied_keys(self) -> DataFrame | None:
+        """Keys that aren't loaded because their latest rows differ; None before the first batch."""
+        if not path_exists(self.spark, self.state_path):
+            return None
+        state = self.spark.read.parquet(self.state_path)
+        return state.where(~F.col("hi.v").eqNullSafe(F.col("lo.v"))).select(*self.keys, F.lit("tie").alias("reason"))
+
     def _republish(self, periods: list[int], base_periods: DataFrame, schema: T.StructType) -> None:
         """Recompute the touched periods of the final table from base and state."""
         state = self.spark.read.parquet(self.state_path).where(F.col(PARTITION_COLUMN).isin(periods))

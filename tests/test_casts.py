@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.contracts import WEATHER_DAILY
-from loadwright.functions.casts import lenient_cast
+from loadwright.functions.casts import lenient_cast, text_to_date
 from loadwright.operators.align import contract_align
 
 
@@ -96,3 +96,13 @@ def test_number_casts_match_a_plain_python_statement(spark):
 
     for _ in range(5):
         check()
+
+
+def test_dates_with_blanks_time_parts_and_trailing_text(spark):
+    cases = {
+        "\t2025-01-15": "2025-01-15", "\n2025-01-15 ": "2025-01-15", "2025-01-15T07:21": "2025-01-15",
+        "2025-01-15 07:21:03.5Z": "2025-01-15", "2025-01-15 garbage": None, "2025-01-15T": None, "2025-02-30": None,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "text string")
+    got = {r[0]: r[1] and str(r[1]) for r in rows.select("text", text_to_date(F.col("text"))).collect()}
+    assert got == cases

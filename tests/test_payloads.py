@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.plans.fx import fx_rows
 from loadwright.sources.fx import fx_flatten, fx_payload_quarantine, fx_series_grid
-from loadwright.sources.weather import payload_quarantine, weather_flatten
+from loadwright.sources.weather import numbers_quoted, payload_quarantine, weather_flatten
 
 # Made-up payload bodies in the archive API's daily layout.
 GOOD = (
@@ -125,3 +125,10 @@ def test_fx_winner_order_requested_at_then_payload_then_position(spark):
     )
     got = {(r["currency"], r["date"].day): r["exchange_rate"] for r in fx_winners(df).collect()}
     assert got == {("USD", 2): 1.02, ("GBP", 2): 0.81, ("USD", 3): None}
+
+
+def test_flattened_numbers_stay_as_written(spark):
+    body = '{"latitude": 1.50, "daily": {"time": ["2025-01-01", "2025-01-02"], "rain_sum": [1.10, 1e2], "snowfall_sum": [null, -0.0]}}'
+    rows = spark.createDataFrame([(1, 1, "A", None, 200, body)], "payload_id long, site_id long, city string, requested_at timestamp_ntz, http_status int, body string")
+    flat = weather_flatten(rows.withColumn("body", numbers_quoted(F.col("body"))))
+    assert [tuple(r) for r in flat.select("date", "rain_sum", "snowfall_sum").collect()] == [("2025-01-01", "1.10", None), ("2025-01-02", "1e2", "-0.0")]

@@ -9,6 +9,7 @@ from loadwright.contracts import WEATHER_DAILY
 from loadwright.io import fresh_dir, read_table
 from loadwright.plans import landed
 from loadwright.sinks.warehouse import Warehouse
+from loadwright.streaming import loads
 from loadwright.streaming.loads import stream_payloads_to_fact, stream_staging_to_fact
 from loadwright.streaming.upsert import run_stream
 
@@ -67,3 +68,18 @@ def test_payload_stream_equals_batch_and_restart_repeats_nothing(spark, sf0001):
     assert calls == []
     stored = spark.read.parquet(wh.final_path(WEATHER_DAILY)).select(streamed.columns)
     assert sorted(map(tuple, stored.collect())) == before
+
+
+def test_folder_of_part_files_restart_and_new_file(spark, sf0001):
+    source, folder = read_table(spark, sf0001, "weather_payloads"), fresh_dir(spark, "test_stream")
+    for table in ("weather_fact", "source_systems"):
+        read_table(spark, sf0001, table).write.parquet(f"{folder}/{table}.parquet")
+    later = F.col("payload_id") % 3 == 0
+    source.where(~later).repartition(2).write.parquet(f"{folder}/weather_payloads.parquet")
+    root = fresh_dir(spark, "test_stream_restart")
+    first = sorted(map(tuple, loads.weather_stream_load(spark, folder, warehouse=root).collect()))
+    assert sorted(map(tuple, loads.weather_stream_load(spark, folder, warehouse=root).collect())) == first
+    source.where(later).coalesce(1).write.mode("append").parquet(f"{folder}/weather_payloads.parquet")
+    last = loads.weather_stream_load(spark, folder, warehouse=root)
+    assert same_rows(last, landed.weather_to_table(spark, sf0001))
+    assert last.select("id").distinct().count() == last.count()
