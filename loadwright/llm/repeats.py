@@ -106,6 +106,16 @@ def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(A.binary_column(column)[0].tobytes(), kind)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``pieces`` for text bytes, each piece compressed."""
+    return pa.array([pa.compress(values[a:b], "zstd", asbytes=True) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray, sizes: pa.ChunkedArray) -> np.ndarray:
+    totals = (int(np.frombuffer(s.as_py(), np.int32).sum(dtype=np.int64)) for s in sizes)
+    return np.concatenate([np.frombuffer(pa.decompress(t.as_py(), n, "zstd", asbytes=True), np.uint8) for t, n in zip(column, totals)])
+
+
 def slices(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of a sorted array, and the bounds of their rows."""
     first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(groups) else np.zeros(0, np.int64)
@@ -206,7 +216,7 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
             out.append(message(
                 1, part, block, docs=pieces(doc[one], rows), keys=pieces(keys, rows), grams=pieces(codes[one].astype(np.uint32), rows),
                 windows=pieces((last - first + 1)[one].astype(np.uint8), rows), sizes=pieces((end - start).astype(np.int32), rows),
-                text=pieces(u.data[A.ranges(start, end - start)], ends[rows]),
+                text=packed(u.data[A.ranges(start, end - start)], ends[rows]),
             ))
         many = np.flatnonzero(verdict == 2)
         if len(many):
@@ -228,7 +238,7 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
             docs, keys = joined(rows["docs"], np.int64), joined(rows["keys"], np.uint64)
             bounds = A.binary_column(rows["keys"])[1] // 8
             if kind == 1:
-                sizes, data = joined(rows["sizes"], np.int32), A.binary_column(rows["text"])[0]
+                sizes, data = joined(rows["sizes"], np.int32), unpacked(rows["text"], rows["sizes"])
                 windows = joined(rows["windows"], np.uint8).astype(np.int64)
                 hit = compare(docs, keys, Contexts(docs, joined(rows["grams"], np.uint32), windows, data, np.append(0, np.cumsum(sizes, dtype=np.int64))))
             else:
