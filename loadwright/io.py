@@ -24,10 +24,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for run outputs, taken from the session configuration.
 
-    Order: ``loadwright.work.dir``, then ``spark.checkpoint.dir``, then the SQL
-    warehouse folder (``spark.sql.warehouse.dir``), which every session defines.
+    Order: ``loadwright.work.dir``, then ``spark.checkpoint.dir``. A local session may do
+    without: all its tasks see the SQL warehouse folder. On a cluster that folder may be
+    local to one machine, so the run is refused.
     """
-    for key in (WORK_DIR_CONF, "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    keys = [WORK_DIR_CONF, "spark.checkpoint.dir"]
+    if spark.conf.get("spark.master", "").startswith("local"):
+        keys.append("spark.sql.warehouse.dir")
+    for key in keys:
         root = spark.conf.get(key, None)
         if root:
             return root.rstrip("/")

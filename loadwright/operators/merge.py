@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
 from loadwright.functions.casts import wall_time
+from loadwright.io import fresh_dir
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -77,25 +79,20 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Number rows (unique on ``keys``) start_after+1 .. start_after+n, deterministically.
 
-    Bucket counts (at most ``buckets`` small rows) are the only data reaching the driver;
-    the per-bucket offsets go back into the plan as a literal map.
+    Bucket counts (at most ``buckets`` small rows) are the only data reaching the driver.
     """
-    bucketed = new_rows.withColumn("_bucket", key_bucket(keys, buckets))
-    counts = sorted(
-        (r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect()
-    )
-    offsets, running = {}, 0
-    for b, n in counts:
-        offsets[b] = running
-        running += n
-    if not offsets:
-        return new_rows.withColumn(id_column, F.lit(None).cast("bigint")).limit(0)
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(k) for k in keys])
-    return bucketed.withColumn(
-        id_column,
-        F.lit(start_after).cast("bigint") + offset_map[F.col("_bucket")] + F.row_number().over(w),
-    ).drop("_bucket")
+    return numbered(new_rows.withColumn("_bucket", key_bucket(keys, buckets)), keys, start_after, id_column)
+
+
+def numbered(bucketed: DataFrame, order: Sequence[str], start_after: int, id_column: str) -> DataFrame:
+    """Number rows by ``_bucket``, then ``order``; each bucket starts where the one before it ended."""
+    counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
+    before = [start_after]
+    for b in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(b, 0))
+    offset = F.lit(before).cast("array<bigint>")[F.col("_bucket")]
+    w = Window.partitionBy("_bucket").orderBy(*[F.col(k) for k in order])
+    return bucketed.withColumn(id_column, offset + F.row_number().over(w)).drop("_bucket")
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
@@ -121,8 +118,8 @@ def source_resolve(
 ) -> DataFrame:
     """Source dimension after registering unknown system names with the next free ids.
 
-    ``names`` has one column ``source_system``. Matching is exact. The set of unknown
-    names is a handful of systems, so it is numbered with one ordered window.
+    ``names`` has one column ``source_system``. Matching is exact. Unknown names are
+    numbered in their order, by ranges that separate tasks sort.
     """
     known = source_systems.select("source_id", "source_system", "description", "created_date")
     unknown = (
@@ -131,8 +128,12 @@ def source_resolve(
         .join(known.select("source_system"), "source_system", "left_anti")
     )
     top = source_systems.agg(F.coalesce(F.max("source_id"), F.lit(0))).first()[0]
-    registered = unknown.select(
-        (F.lit(int(top)) + F.row_number().over(Window.orderBy("source_system"))).cast("int").alias("source_id"),
+    # Written, so that counting and numbering see the same ranges.
+    path = fresh_dir(names.sparkSession, "scratch/source_names")
+    unknown.repartitionByRange("source_system").withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    ranges = names.sparkSession.read.parquet(path)
+    registered = numbered(ranges, ["source_system"], int(top), "source_id").select(
+        F.col("source_id").cast("int"),
         "source_system",
         F.lit(None).cast("string").alias("description"),
         wall_time(now).alias("created_date"),

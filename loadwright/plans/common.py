@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
-# Reference clock of a nightly run, used when a caller does not pass one, so that
-# reruns of the same job produce identical tables.
-DEFAULT_RUN_TIME = dt.datetime(2026, 2, 1, 2, 0, 0)
+# Names the time a run stands for (ISO format), for reruns and backfills.
+RUN_TIME_VARIABLE = "LOADWRIGHT_RUN_TIME"
 
 
 def run_time(now: dt.datetime | None) -> dt.datetime:
-    return DEFAULT_RUN_TIME if now is None else now
+    """``now`` if given, else the time named by ``LOADWRIGHT_RUN_TIME``, else the current time."""
+    if now is not None:
+        return now
+    named = os.environ.get(RUN_TIME_VARIABLE)
+    return dt.datetime.fromisoformat(named) if named else dt.datetime.now()
 
 
 def run_date(as_of: dt.date | None) -> dt.date:
-    return DEFAULT_RUN_TIME.date() if as_of is None else as_of
+    return run_time(None).date() if as_of is None else as_of
 
 
 def key_buckets(spark: SparkSession) -> int:

@@ -1,8 +1,8 @@
 """Upsert of resolved rows into a contract's final table.
 
-Only the months holding loaded keys are read and rewritten. The merged months are
-first written to a scratch folder (cutting lineage from the table being replaced), then
-published with dynamic partition overwrite; every other month stays untouched.
+Only the months holding loaded keys are read and written. Merged months are written once, to
+a new folder, and become visible together with the largest id by one entry in the table's
+manifest; a load stopped before that leaves the table, and the ids it will give, as they were.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.contracts import Contract
 from loadwright.operators.merge import assign_surrogate_keys
 from loadwright.plans.common import key_buckets
-from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
+from loadwright.sinks.months import month_of
+from loadwright.sinks.warehouse import Warehouse
 from loadwright.functions.casts import wall_time
 
 
@@ -84,53 +85,31 @@ def merge_into_final(
     ``periods`` (yyyyMM months holding the winners' dates) may come from metrics the
     caller observed while writing the winners; otherwise they are computed here.
     """
-    wh.ensure_final(contract)
     if periods is None:
-        periods = [
-            r[0]
-            for r in winners.select(partition_value(contract.date_key).alias("p")).distinct().collect()
-        ]
+        periods = [r[0] for r in winners.select(month_of(contract.date_key).alias("p")).distinct().collect()]
     periods = sorted(p for p in periods if p is not None)
     if not periods:
         return MergeCounts(0, 0, 0, [])
-    start_after = wh.largest_id(contract)
-    touched = wh.read_final(contract, periods)
+    final = wh.final(contract)
+    start_after = final.largest_id()
     merged = plan_merge(
-        touched, winners, contract, now, source_id, start_after, key_buckets(wh.spark)
-    )
-    obs = Observation("merge")
-    observed = merged.observe(
-        obs,
-        F.count_if(F.col("change") == "updated").alias("updated"),
-        F.count_if(F.col("change") == "inserted").alias("inserted"),
-        F.count_if(F.col("change") == "unchanged").alias("unchanged"),
-    )
-    cols = [f.name for f in final_schema(contract).fields]
-    scratch = wh.scratch(f"merge_{contract.name}")
-    observed.select(*cols).write.mode("overwrite").parquet(scratch)
-    counts = obs.get
-    staged = wh.spark.read.schema(final_schema(contract)).parquet(scratch)
-    inserted = int(counts.get("inserted", 0))
-    # Stored before the rows appear: a stop in between leaves a gap, never a reused id.
-    wh.set_largest_id(contract, start_after + inserted)
-    wh.write_final(staged, contract, mode="overwrite")
-    return MergeCounts(
-        int(counts.get("updated", 0)),
-        inserted,
-        int(counts.get("unchanged", 0)),
-        periods,
+        final.read(periods), winners, contract, now, source_id, start_after, key_buckets(wh.spark)
     )
+    changes = ("updated", "inserted", "unchanged")
+    written = final.write(merged, periods, *[F.count_if(F.col("change") == c).alias(c) for c in changes])
+    counts = MergeCounts(*[int(written.metrics[c]) for c in changes], periods)
+    final.commit(written, start_after + counts.inserted)
+    return counts
 
 
 def observed_periods(contract: Contract) -> F.Column:
     """Metric listing the months a batch touches (at most twelve a year of dates)."""
-    return F.collect_set(partition_value(contract.date_key)).alias("periods")
+    return F.collect_set(month_of(contract.date_key)).alias("periods")
 
 
 def final_rows(wh: Warehouse, contract: Contract) -> DataFrame:
-    """The final table in contract layout (partition column dropped)."""
-    cols = [f.name for f in final_schema(contract).fields]
-    return wh.read_final(contract).select(*cols)
+    """The final table in contract layout."""
+    return wh.final(contract).read()
 
 
-__all__ = ["MergeCounts", "merge_into_final", "plan_merge", "final_rows", "PARTITION_COLUMN"]
+__all__ = ["MergeCounts", "merge_into_final", "plan_merge", "final_rows"]

@@ -37,10 +37,10 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _seeded_warehouse(spark: SparkSession, base_dir: str, purpose: str) -> Warehouse:
-    """A fresh warehouse whose final weather table starts as the landed ``weather_fact``."""
+def _continued_warehouse(spark: SparkSession, base_dir: str, purpose: str) -> Warehouse:
+    """A fresh warehouse whose final weather table continues the landed ``weather_fact``."""
     wh = Warehouse.fresh(spark, purpose)
-    wh.seed_final(_t(spark, base_dir, "weather_fact"), WEATHER_DAILY)
+    wh.continue_final(_t(spark, base_dir, "weather_fact"), WEATHER_DAILY)
     return wh
 
 
@@ -207,7 +207,7 @@ def csv_export(spark: SparkSession, base_dir: str, mode: str = "overwrite", dts:
 
 # ---- merges ---------------------------------------------------------------------------
 def staging_to_fact(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = _seeded_warehouse(spark, base_dir, "staging_to_fact")
+    wh = _continued_warehouse(spark, base_dir, "staging_to_fact")
     wx.load_staging_to_fact(wh, _t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "source_systems"), now)
     return final_rows(wh, WEATHER_DAILY)
 
@@ -218,7 +218,7 @@ def fact_merge(spark: SparkSession, base_dir: str, now: dt.datetime | None = Non
 
 
 def run_audit_rows(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = _seeded_warehouse(spark, base_dir, "run_audit_rows")
+    wh = _continued_warehouse(spark, base_dir, "run_audit_rows")
     result = wx.load_staging_to_fact(
         wh, _t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "source_systems"), now
     )
@@ -298,13 +298,13 @@ def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_to_table(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = _seeded_warehouse(spark, base_dir, "weather_to_table")
+    wh = _continued_warehouse(spark, base_dir, "weather_to_table")
     wx.load_payloads_to_fact(wh, _t(spark, base_dir, "weather_payloads"), _t(spark, base_dir, "source_systems"), now)
     return final_rows(wh, WEATHER_DAILY)
 
 
 def weather_incremental_load(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    wh = _seeded_warehouse(spark, base_dir, "weather_incremental_load")
+    wh = _continued_warehouse(spark, base_dir, "weather_incremental_load")
     wx.load_new_payloads(
         wh,
         _t(spark, base_dir, "weather_payloads"),

@@ -23,7 +23,8 @@ from loadwright.plans.common import run_time
 from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods
 from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
-from loadwright.sinks.warehouse import Warehouse, constraint_metrics, loadable_key_filter, partition_value
+from loadwright.sinks.months import month_of
+from loadwright.sinks.warehouse import Warehouse, constraint_metrics, loadable_key_filter
 from loadwright.sources.weather import flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
@@ -215,7 +216,7 @@ def load_staging_to_fact(
         .observe(
             res_obs,
             F.count_if(F.col("tie")).alias("tied"),
-            F.collect_set(F.when(~F.col("tie"), partition_value(contract.date_key))).alias("periods"),
+            F.collect_set(F.when(~F.col("tie"), month_of(contract.date_key))).alias("periods"),
         )
         .write.mode("overwrite")
         .parquet(resolved_path)

@@ -1,13 +1,12 @@
 """A path-based warehouse: staging, final, dimension, quarantine and audit tables.
 
-Tables are Parquet folders under one root. The final layer is partitioned by the month
-of the contract's date key, so a merge rewrites only the months it touches (dynamic
-partition overwrite) and readers prune the rest.
+Tables are Parquet folders under one root. Final tables are kept by month of the contract's
+date key (``months.py``), so a merge reads and writes only the months it touches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +14,7 @@ from pyspark.sql import types as T
 
 from loadwright.contracts import MAX_STRING_LENGTH, Contract
 from loadwright.io import fresh_dir, path_exists
-
-# Final tables are partitioned by month of the date key (yyyyMM): a nightly merge that
-# touches late rows of the past year rewrites those months only.
-PARTITION_COLUMN = "date_month"
-
-
-def partition_value(date_col) -> "F.Column":
-    """Partition of a date: its year and month as one integer, yyyyMM."""
-    d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return (F.year(d) * 100 + F.month(d)).cast("int")
-
+from loadwright.sinks.months import MonthTable
 
 def final_schema(contract: Contract) -> T.StructType:
     """Final-layer layout: id, contract columns, load_dts, source_id."""
@@ -49,6 +38,7 @@ def staging_schema(contract: Contract) -> T.StructType:
 class Warehouse:
     spark: SparkSession
     root: str
+    stored: dict[str, DataFrame] = field(default_factory=dict)  # continued final tables, by contract
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -65,65 +55,17 @@ class Warehouse:
         return fresh_dir(self.spark, f"scratch/{name}")
 
     # ---- final layer -------------------------------------------------------------
-    def final_path(self, contract: Contract) -> str:
-        return self.path(contract.final.schema, contract.final.table)
-
-    def ensure_final(self, contract: Contract) -> bool:
-        """Create the final table from the contract if missing; True when it was created."""
-        if self.exists(contract.final.schema, contract.final.table):
-            return False
-        empty = self.spark.createDataFrame([], final_schema(contract))
-        self.write_final(empty, contract, mode="overwrite")
-        return True
-
-    def write_final(self, df: DataFrame, contract: Contract, mode: str = "overwrite") -> None:
-        """Write final rows; with overwrite, only the months present in ``df`` are replaced."""
-        cols = [f.name for f in final_schema(contract).fields]
-        with_period = df.select(*cols).withColumn(PARTITION_COLUMN, partition_value(contract.date_key))
-        # Range-partition on (month, keys): each task holds a contiguous slice of one or
-        # two months, so files stay few and large however many months are written.
-        (
-            with_period.repartitionByRange(PARTITION_COLUMN, *contract.model.key_names)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.final_path(contract))
-        )
-
-    def read_final(self, contract: Contract, periods: list[int] | None = None) -> DataFrame:
-        """The final table, optionally only some months (pruned at the partition level)."""
-        schema = final_schema(contract).add(PARTITION_COLUMN, T.IntegerType())
-        df = self.spark.read.schema(schema).parquet(self.final_path(contract))
-        if periods is not None:
-            df = df.where(F.col(PARTITION_COLUMN).isin(periods))
-        return df.drop(PARTITION_COLUMN)
-
-    # ---- id high-water mark -------------------------------------------------------
-    def id_mark_path(self, contract: Contract) -> str:
-        return self.path("meta", f"{contract.final.table}_max_id")
-
-    def largest_id(self, contract: Contract) -> int:
-        """Largest id in the final table: from the stored mark, else one column scan."""
-        mark = self.id_mark_path(contract)
-        if path_exists(self.spark, mark):
-            value = self.spark.read.parquet(mark).first()
-            if value is not None:
-                return int(value[0])
-        value = self.read_final(contract).agg(F.max("id")).first()[0]
-        return int(value) if value is not None else 0
-
-    def set_largest_id(self, contract: Contract, value: int) -> None:
-        self.spark.createDataFrame([(int(value),)], "max_id bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.id_mark_path(contract))
-
-    def seed_final(self, stored: DataFrame, contract: Contract) -> None:
-        """Load an existing final table (for example a landed copy) into this warehouse."""
-        cols = [f.name for f in final_schema(contract).fields]
-        typed = stored.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in final_schema(contract).fields]
-        )
-        self.write_final(typed.select(*cols), contract, mode="overwrite")
+    def final(self, contract: Contract) -> MonthTable:
+        """The final table, kept by month of the contract's date key."""
+        root = self.path(contract.final.schema, contract.final.table)
+        return MonthTable(self.spark, root, final_schema(contract), contract.date_key, self.stored.get(contract.name))
+
+    def continue_final(self, stored: DataFrame, contract: Contract) -> None:
+        """Let this warehouse's final table continue ``stored``, which is read where it lies.
+
+        A later run on the same warehouse has to name the same table again.
+        """
+        self.stored[contract.name] = stored
 
     # ---- staging layer -----------------------------------------------------------
     def staging_path(self, contract: Contract) -> str:

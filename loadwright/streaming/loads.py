@@ -43,7 +43,7 @@ def stream_payloads_to_fact(
     contract = WEATHER_DAILY
     source_id = wx.resolve_source_id(wh, source_systems, contract.source.system, now)
     upsert = StreamUpsert(wh, contract, ["requested_at", "payload_id"], False, now, source_id)
-    upsert.start(base)
+    wh.continue_final(base, contract)
 
     def candidates(batch: DataFrame) -> DataFrame:
         typed = wx.typed_payload_rows(batch, contract)
@@ -70,7 +70,7 @@ def stream_staging_to_fact(
     contract = WEATHER_DAILY
     source_id = wx.resolve_source_id(wh, source_systems, contract.source.system, now)
     upsert = StreamUpsert(wh, contract, ["received_at"], True, now, source_id)
-    upsert.start(base)
+    wh.continue_final(base, contract)
 
     def candidates(batch: DataFrame) -> DataFrame:
         return wx.typed_staging(batch, contract).where(loadable_key_filter(contract))
@@ -101,7 +101,6 @@ def stream_fx_to_table(
     contract = EZB_FX
     source_id = wx.resolve_source_id(wh, source_systems, contract.source.system, now)
     upsert = StreamUpsert(wh, contract, ["requested_at", "payload_id", "obs_pos"], False, now, source_id)
-    upsert.start(None)
 
     def candidates(batch: DataFrame) -> DataFrame:
         return fx_jobs.fx_rows(batch).where(F.col("date").isNotNull())

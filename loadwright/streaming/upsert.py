@@ -4,12 +4,12 @@ Every micro-batch is folded into a *state* table holding, per business key, the
 version seen so far (greatest ordering columns) -- and, when ties must block a load, the
 least one too. Both folds are max/min, so the state does not depend on how rows were cut
 into batches or in which order batches arrived. The final table's touched periods are
-then recomputed from the immutable *base* (the final table before streaming began) and
-the state, which makes every batch idempotent: a batch replayed after a failure writes
+then recomputed from the immutable *base* (the stored table that the final one continues,
+read where it lies) and the state, which makes every batch idempotent: a batch replayed after a failure writes
 the same rows again.
 
-New keys get a surrogate id the first time they win and keep it; state and final are
-partitioned by month, so each batch rewrites only the months it touches.
+New keys get a surrogate id the first time they win and keep it; state and final are kept
+by month, so each batch writes only the months it touches.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
-from loadwright.io import path_exists
 from loadwright.operators.merge import reversed_order, assign_surrogate_keys
 from loadwright.plans.common import key_buckets
-from loadwright.sinks.warehouse import PARTITION_COLUMN, Warehouse, final_schema, partition_value
+from loadwright.sinks.months import MonthTable, month_of
+from loadwright.sinks.warehouse import Warehouse
 from loadwright.functions.casts import wall_time
 
 
@@ -40,7 +40,6 @@ class StreamUpsert:
     drop_ties: bool
     now: dt.datetime
     source_id: int
-    _top: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -54,40 +53,10 @@ class StreamUpsert:
     def values(self) -> list[str]:
         return self.contract.model.names
 
-    @property
-    def base_path(self) -> str:
-        return self.wh.path("base", self.contract.final.table)
-
-    @property
-    def state_path(self) -> str:
-        return self.wh.path("state", self.contract.final.table)
-
-    # ---- setup ------------------------------------------------------------------------
-    def start(self, base: DataFrame | None) -> None:
-        """Fix the base (the final table before streaming) and publish it as the final table.
-
-        A restart finds both in place and leaves them alone.
-        """
-        if path_exists(self.spark, self.base_path) and path_exists(self.spark, self.wh.final_path(self.contract)):
-            return
-        schema = final_schema(self.contract)
-        rows = base if base is not None else self.spark.createDataFrame([], schema)
-        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        (
-            typed.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key))
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.base_path)
-        )
-        self.wh.write_final(self._read_partitioned(self.base_path, schema), self.contract, "overwrite")
-
-    # ---- helpers ----------------------------------------------------------------------
-    def _read_partitioned(self, path: str, schema: T.StructType, periods: list[int] | None = None) -> DataFrame:
-        with_period = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
-        df = self.spark.read.schema(with_period).parquet(path)
-        if periods is not None:
-            df = df.where(F.col(PARTITION_COLUMN).isin(periods))
-        return df.drop(PARTITION_COLUMN)
+    def state(self, schema: T.StructType | None = None) -> MonthTable:
+        """Best versions per key; the schema is that of the folded rows."""
+        root = self.wh.path("state", self.contract.final.table)
+        return MonthTable(self.spark, root, schema or T.StructType(), self.contract.date_key)
 
     def _partials(self, candidates: DataFrame) -> DataFrame:
         types = {f.name: f.dataType for f in candidates.schema.fields}
@@ -104,101 +73,59 @@ class StreamUpsert:
         partial = self._partials(candidates)
         scratch = self.wh.scratch(f"stream_partial_{self.contract.name}")
         obs = Observation("stream_partial")
-        partial.observe(obs, F.collect_set(partition_value(self.contract.date_key)).alias("periods")).write.mode(
+        partial.observe(obs, F.collect_set(month_of(self.contract.date_key)).alias("periods")).write.mode(
             "overwrite"
         ).parquet(scratch)
         partial = self.spark.read.parquet(scratch)
         periods = sorted(p for p in obs.get.get("periods", []) if p is not None)
         if not periods:
             return
-        state_schema = partial.schema
-        have_state = path_exists(self.spark, self.state_path)
-        if have_state:
-            merged = partial.unionByName(self._read_partitioned(self.state_path, state_schema, periods))
-            aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
-            if self.drop_ties:
-                aggs.insert(1, F.min("lo").alias("lo"))
-            folded = merged.groupBy(*self.keys).agg(*aggs)
-        else:
-            # First batch: the partial aggregate already holds one row per key.
-            folded = partial.select(*self.keys, "hi", *(["lo"] if self.drop_ties else []), "id")
-
-        schema = final_schema(self.contract)
-        base_periods = self._read_partitioned(self.base_path, schema, periods)
+        state, final = self.state(partial.schema), self.wh.final(self.contract)
+        aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
+        if self.drop_ties:
+            aggs.append(F.min("lo").alias("lo"))
+        folded = partial.unionByName(state.read(periods)).groupBy(*self.keys).agg(*aggs)
+
+        base = final.stored_rows(periods)
         tie = (~F.col("hi.v").eqNullSafe(F.col("lo.v"))) if self.drop_ties else F.lit(False)
-        need_id = (
-            folded.where(F.col("id").isNull() & ~tie)
-            .select(*self.keys)
-            .join(base_periods.select(*self.keys), self.keys, "left_anti")
-        )
-        if self._top is None:
-            # Once per process: the base is immutable, the state only grows.
-            top = [self._read_partitioned(self.base_path, schema).agg(F.max("id")).first()[0] or 0]
-            if have_state:
-                top.append(self.spark.read.parquet(self.state_path).agg(F.max("id")).first()[0] or 0)
-            self._top = max(*top, self.wh.largest_id(self.contract))
-        fresh = assign_surrogate_keys(need_id, self.keys, self._top, key_buckets(self.spark)).withColumnRenamed(
-            "id", "_fresh_id"
-        )
-        state = folded.join(fresh, self.keys, "left").withColumn(
-            "id", F.coalesce("id", "_fresh_id")
-        ).drop("_fresh_id")
-        with_period = state.withColumn(PARTITION_COLUMN, partition_value(self.contract.date_key))
-        id_obs = Observation("stream_ids")
-        if have_state:
-            # The new state reads the old one: stage it, then replace the touched months.
-            state_scratch = self.wh.scratch(f"stream_state_{self.contract.name}")
-            with_period.observe(id_obs, F.max("id").alias("top")).write.mode("overwrite").partitionBy(
-                PARTITION_COLUMN
-            ).parquet(state_scratch)
-            (
-                self.spark.read.parquet(state_scratch)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(self.state_path)
-            )
-        else:
-            with_period.observe(id_obs, F.max("id").alias("top")).write.mode("overwrite").partitionBy(
-                PARTITION_COLUMN
-            ).parquet(self.state_path)
-        self._top = max(self._top, id_obs.get.get("top") or 0)
-        # Stored before the rows appear: a stop in between leaves a gap, never a reused id.
-        self.wh.set_largest_id(self.contract, self._top)
-        self._republish(periods, base_periods, schema)
+        need_id = folded.where(F.col("id").isNull() & ~tie).select(*self.keys).join(base.select(*self.keys), self.keys, "left_anti")
+        top = final.largest_id()
+        fresh = assign_surrogate_keys(need_id, self.keys, top, key_buckets(self.spark), "_fresh_id")
+        rows = folded.join(fresh, self.keys, "left").withColumn("id", F.coalesce("id", "_fresh_id"))
+        written = state.write(rows, periods, F.max("id").alias("top"))
+        # Reserved before the state keeps them: a stop in between leaves a gap, never a reused id.
+        final.reserve_ids(max(top, written.metrics["top"] or 0))
+        state.commit(written)
+        final.commit(final.write(self._final_rows(state.read(periods), base), periods))
 
     def tied_keys(self) -> DataFrame | None:
         """Keys that aren't loaded because their latest rows differ; None before the first batch."""
-        if not path_exists(self.spark, self.state_path):
+        folders = [f for f in self.state().folders().values() if f]
+        if not folders:
             return None
-        state = self.spark.read.parquet(self.state_path)
+        state = self.spark.read.parquet(*folders)
         return state.where(~F.col("hi.v").eqNullSafe(F.col("lo.v"))).select(*self.keys, F.lit("tie").alias("reason"))
 
-    def _republish(self, periods: list[int], base_periods: DataFrame, schema: T.StructType) -> None:
-        """Recompute the touched periods of the final table from base and state."""
-        state = self.spark.read.parquet(self.state_path).where(F.col(PARTITION_COLUMN).isin(periods))
+    def _final_rows(self, state: DataFrame, base: DataFrame) -> DataFrame:
+        """Rows of the final table as base and state give them."""
         if self.drop_ties:
             state = state.where(F.col("hi.v").eqNullSafe(F.col("lo.v")))
+        rest = [v for v in self.values if v not in self.keys]
         winners = state.select(
             *self.keys,
             F.col("id").alias("_state_id"),
-            *[F.col(f"hi.v.{v}").alias(f"_new_{v}") for v in self.values if v not in self.keys],
+            *[F.col(f"hi.v.{v}").alias(f"_new_{v}") for v in rest],
         ).withColumn("_hit", F.lit(True))
-        rest = [v for v in self.values if v not in self.keys]
         now = wall_time(self.now)
-        joined = base_periods.join(winners, self.keys, "full_outer")
         stored = F.col("id").isNotNull()
         hit = F.coalesce(F.col("_hit"), F.lit(False))
-        rows = joined.select(
+        return base.join(winners, self.keys, "full_outer").select(
             F.when(stored, F.col("id")).otherwise(F.col("_state_id")).alias("id"),
             *self.keys,
             *[F.when(hit, F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in rest],
             F.when(hit, now).otherwise(F.col("load_dts")).alias("load_dts"),
             F.when(hit, F.lit(self.source_id)).otherwise(F.col("source_id")).cast("int").alias("source_id"),
         )
-        scratch = self.wh.scratch(f"stream_final_{self.contract.name}")
-        rows.write.mode("overwrite").parquet(scratch)
-        self.wh.write_final(self.spark.read.schema(schema).parquet(scratch), self.contract, "overwrite")
 
 
 def run_stream(

@@ -14,6 +14,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# The time that the expected results in loadwright/sql stand for.
+os.environ["LOADWRIGHT_RUN_TIME"] = "2026-02-01T02:00:00"
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadwright.contracts import WEATHER_DAILY
-from loadwright.operators.merge import assign_surrogate_keys, latest_per_key
+from loadwright.operators.merge import assign_surrogate_keys, latest_per_key, source_resolve
+from loadwright.plans.common import RUN_TIME_VARIABLE, run_time
 from loadwright.plans.fact_load import final_rows, merge_into_final
+from loadwright.sinks.months import MonthTable
 from loadwright.sinks.warehouse import Warehouse, final_schema
 
 OLD = dt.datetime(2025, 1, 1)
@@ -35,8 +37,7 @@ def test_golden_merge_and_idempotence(spark):
         [fact_row(1, "Berlin", 1, 1.0), fact_row(2, "Vienna", 1, 2.0), fact_row(7, "Oslo", 1, 5.0, year=2023)],
         final_schema(WEATHER_DAILY),
     )
-    wh.seed_final(stored, WEATHER_DAILY)
-    old_month_files = sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_month=202302"))
+    wh.continue_final(stored, WEATHER_DAILY)
     batch = spark.createDataFrame(
         [staged_row("Vienna", 1, None), staged_row("Vienna", 2, 3.0)], WEATHER_DAILY.model.schema()
     )
@@ -47,8 +48,8 @@ def test_golden_merge_and_idempotence(spark):
     assert rows[("Vienna", 1)]["id"] == 2 and rows[("Vienna", 1)]["temperature_2m_max"] is None
     assert rows[("Vienna", 1)]["load_dts"] == NOW
     assert rows[("Vienna", 2)]["id"] == 8 and rows[("Vienna", 2)]["temperature_2m_max"] == 3.0
-    # the untouched month was not rewritten
-    assert sorted(os.listdir(wh.final_path(WEATHER_DAILY) + "/date_month=202302")) == old_month_files
+    # the untouched month was not written
+    assert list(wh.final(WEATHER_DAILY).folders()) == [202502]
 
     before = final_rows(wh, WEATHER_DAILY).collect()
     merge_into_final(wh, batch, WEATHER_DAILY, NOW, 1)
@@ -56,6 +57,43 @@ def test_golden_merge_and_idempotence(spark):
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
 
 
+def test_load_stopped_on_either_side_of_the_publish(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "test_stop")
+    wh.continue_final(spark.createDataFrame([fact_row(4, "Berlin", 1, 1.0)], final_schema(WEATHER_DAILY)), WEATHER_DAILY)
+    load = lambda *rows: merge_into_final(wh, spark.createDataFrame(rows, WEATHER_DAILY.model.schema()), WEATHER_DAILY, NOW, 1)
+    ids = lambda: {r["city"]: r["id"] for r in final_rows(wh, WEATHER_DAILY).collect()}
+    commit = MonthTable.commit
+
+    def stop(before, *args):
+        if not before:
+            commit(*args)
+        raise InterruptedError
+
+    for before, expected in ((True, {"Berlin": 4}), (False, {"Berlin": 4, "Oslo": 5})):
+        monkeypatch.setattr(MonthTable, "commit", lambda *args: stop(before, *args))
+        with pytest.raises(InterruptedError):
+            load(staged_row("Oslo", 1, 1.0))
+        assert ids() == expected
+    monkeypatch.setattr(MonthTable, "commit", commit)
+    load(staged_row("Vienna", 1, 1.0))
+    assert ids() == {"Berlin": 4, "Oslo": 5, "Vienna": 6}
+
+
+def test_new_sources_are_numbered_in_order(spark):
+    known = spark.createDataFrame([(3, "b", None, OLD)], "source_id int, source_system string, description string, created_date timestamp_ntz")
+    names = spark.createDataFrame([("d",), ("b",), (None,), ("a",), ("d",), ("c",)], "source_system string")
+    got = {r["source_system"]: r["source_id"] for r in source_resolve(known, names, NOW).collect()}
+    assert got == {"b": 3, "a": 4, "c": 5, "d": 6}
+
+
+def test_run_time_is_the_clock_unless_named(monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE, raising=False)
+    first = run_time(None)
+    assert first <= run_time(None) and abs(dt.datetime.now() - first) < dt.timedelta(minutes=1)
+    monkeypatch.setenv(RUN_TIME_VARIABLE, "2025-03-01T02:00:00")
+    assert run_time(None) == NOW and run_time(OLD) == OLD
+
+
 def test_surrogate_keys_are_dense_and_partitioning_free(spark):
     keys = spark.range(1000).select(F.concat(F.lit("c"), (F.col("id") % 37).cast("string")).alias("city"),
                                     F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") / 37).cast("int")).alias("date"))
@@ -106,7 +144,7 @@ def test_incremental_rerun_repeats_no_work(spark, sf0001):
     from loadwright.plans.weather import load_new_payloads
 
     wh = Warehouse.fresh(spark, "test_incremental")
-    wh.seed_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
+    wh.continue_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
     args = (
         read_table(spark, sf0001, "weather_payloads"),
         read_table(spark, sf0001, "source_systems"),

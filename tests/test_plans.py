@@ -41,13 +41,13 @@ def test_no_python_and_no_global_window(spark, sf0001, name):
         assert args and args[0].count("], [") >= 2, block
 
 
-def test_final_table_reads_prune_partitions(spark, sf0001):
+def test_final_table_reads_push_months_down(spark, sf0001):
     from loadwright.contracts import WEATHER_DAILY
     from loadwright.io import read_table
     from loadwright.sinks.warehouse import Warehouse
 
     wh = Warehouse.fresh(spark, "test_plans")
-    wh.seed_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
-    plan = physical_plan(wh.read_final(WEATHER_DAILY, [202401]).select("id"))
-    assert "PartitionFilters: [isnotnull(date_month" in plan or "date_month" in plan.split("PartitionFilters")[1]
-    assert "ReadSchema: struct<id:bigint>" in plan
+    wh.continue_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
+    plan = physical_plan(wh.final(WEATHER_DAILY).read([202401]).select("id"))
+    assert "GreaterThanOrEqual(date,2024-01-01), LessThanOrEqual(date,2024-01-31)" in plan
+    assert "ReadSchema: struct<id:bigint,date:date>" in plan

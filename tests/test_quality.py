@@ -61,7 +61,7 @@ def test_failed_validation_leaves_tables_as_they_were(spark, sf0001):
     from loadwright.sinks.warehouse import Warehouse
 
     wh = Warehouse.fresh(spark, "test_validation")
-    wh.seed_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
+    wh.continue_final(read_table(spark, sf0001, "weather_fact"), WEATHER_DAILY)
     before = sorted(map(tuple, final_rows(wh, WEATHER_DAILY).collect()))
     blank = {c: None for c in WEATHER_DAILY.model.names}
     bad = spark.createDataFrame(

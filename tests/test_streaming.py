@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.contracts import WEATHER_DAILY
 from loadwright.io import fresh_dir, read_table
 from loadwright.plans import landed
+from loadwright.plans.fact_load import final_rows
 from loadwright.sinks.warehouse import Warehouse
 from loadwright.streaming import loads
 from loadwright.streaming.loads import stream_payloads_to_fact, stream_staging_to_fact
@@ -66,7 +67,7 @@ def test_payload_stream_equals_batch_and_restart_repeats_nothing(spark, sf0001):
     run_stream(stream_of(spark, folder, payloads.schema), lambda b: calls.append(1) or b, None,
                wh.path("checkpoints", "weather_payloads"))
     assert calls == []
-    stored = spark.read.parquet(wh.final_path(WEATHER_DAILY)).select(streamed.columns)
+    stored = final_rows(wh, WEATHER_DAILY)
     assert sorted(map(tuple, stored.collect())) == before
 
 
