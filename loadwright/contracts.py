@@ -159,8 +159,8 @@ WEATHER_DAILY = Contract(
             ("wind_gusts_10m_max", "float"),
         ),
     ),
-    staging=TableTarget("WEATHER", "stg", "WEATHER_DAILY"),
-    final=TableTarget("WEATHER", "dbo", "FACT_WEATHER_DAILY"),
+    staging=TableTarget("DWH", "stg", "FACT_WEATHER_DAILY"),
+    final=TableTarget("DWH", "dbo", "FACT_WEATHER_DAILY"),
 )
 
 # Daily EUR reference-rate contract.
@@ -182,8 +182,8 @@ EZB_FX = Contract(
         attributes=_cols(("base_currency", "string", False)),
         measures=_cols(("exchange_rate", "float")),
     ),
-    staging=TableTarget("FX", "stg", "EZB_FX_DAILY"),
-    final=TableTarget("FX", "dbo", "FACT_EZB_FX_DAILY"),
+    staging=TableTarget("DWH", "stg", "FACT_EZB_FX"),
+    final=TableTarget("DWH", "dbo", "FACT_EZB_FX"),
 )
 
 # Variables the weather request asks for: attributes and measures, less location and date.

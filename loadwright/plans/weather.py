@@ -25,7 +25,8 @@ from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.months import month_of
 from loadwright.sinks.warehouse import Warehouse, constraint_metrics, loadable_key_filter
-from loadwright.sources.weather import flatten_with_outcome, weather_flatten
+from loadwright.functions.casts import wall_time
+from loadwright.sources.weather import fetch_counts, flatten_with_outcome, weather_flatten
 
 CALENDAR_TABLE = ("dim", "calendar")
 SOURCE_TABLE = ("dim", "source")
@@ -287,6 +288,8 @@ def load_payloads_to_fact(
 
     stage_obs = Observation("staging")
     flat = outcome.where(F.col("reason").isNull())
+    # Rows fetched for each site and in total, as part of the run's audit.
+    wh.write_table(fetch_counts(flat).withColumn("execution_date", wall_time(now)), "audit", "fetched_rows", "append")
     typed = contract_align(flat, contract, keep=("requested_at", "payload_id"))
     winners = latest_per_key(
         typed.where(loadable_key_filter(contract)),

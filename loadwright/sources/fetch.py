@@ -2,9 +2,10 @@
 
 ``fetch_payloads`` spreads request rows over ``partitions`` tasks (which bounds the
 number of concurrent connections) and calls a *transport* for each row inside
-``mapInPandas``. The responses are written to a landing folder in the same action, so
-retries or later reads never repeat a GET. An HTTP error status aborts the run after
-landing, before anything is parsed.
+``mapInPandas``. The responses are written to a landing folder in the same action, so later
+reads never repeat a GET. Connection failures land as rows with status 0. A rerun on the same
+landing folder calls only what has no answer yet: what was never landed, failed to connect,
+or met a busy or broken server.
 
 A transport is any picklable callable ``transport(url) -> (status, body)``.
 ``HttpTransport`` does live GETs with a timeout; ``FolderTransport`` answers from files
@@ -21,6 +22,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,7 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadwright.contracts import WEATHER_DAILY, Contract
+from loadwright.contracts import EZB_FX, WEATHER_DAILY, Contract
+from loadwright.io import path_exists
+
+NO_CONNECTION = 0
+TRY_LATER = 429
 
 RESPONSE_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
@@ -77,6 +83,19 @@ class FolderTransport:
         return (200, text) if text else (404, '{"error": true, "reason": "not found"}')
 
 
+def answered() -> Column:
+    """Whether a landed response settles its request."""
+    status = F.col("http_status")
+    return (status != NO_CONNECTION) & (status != TRY_LATER) & (status < 500)
+
+
+def landed_responses(landed: DataFrame) -> DataFrame:
+    """One response for each request: its answer, else one of its failures."""
+    answers = landed.where(answered())
+    failures = landed.where(~answered()).dropDuplicates(["url"])
+    return answers.unionByName(failures.join(answers.select("url"), "url", "left_anti"))
+
+
 def weather_request_url(contract: Contract = WEATHER_DAILY, extra: dict[str, Column] | None = None) -> Column:
     """Archive API URL of a request row (coordinates, window, variables, time zone)."""
     params = {
@@ -94,6 +113,12 @@ def weather_request_url(contract: Contract = WEATHER_DAILY, extra: dict[str, Col
     return F.concat(F.lit(contract.source.url), *parts)
 
 
+def fx_request_url(contract: Contract = EZB_FX) -> Column:
+    """URL of an exchange-rate request row (series, period, format)."""
+    period = [F.lit("?startPeriod="), F.col("start_period").cast("string"), F.lit("&endPeriod="), F.col("end_period").cast("string")]
+    return F.concat(F.lit(contract.source.url + "/"), F.col("series_key"), *period, F.lit("&format="), F.col("format"))
+
+
 def fetch_payloads(
     requests: DataFrame,
     transport: Callable[[str], tuple[int, str]],
@@ -101,10 +126,10 @@ def fetch_payloads(
     partitions: int = 8,
     abort_on_error: bool = True,
 ) -> DataFrame:
-    """GET every request's ``url`` once, land (request columns + status + body), return the landing.
+    """GET every unanswered request's ``url``, land (request columns + status + body), return the landing.
 
-    Raises ``FetchError`` after landing when any response has an error status and
-    ``abort_on_error`` is set.
+    Raises ``FetchError`` after landing when any request failed or got an error status
+    and ``abort_on_error`` is set.
     """
     out_schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
     # Ship this module's transports by value, so Python workers need not have the
@@ -115,17 +140,23 @@ def fetch_payloads(
         for batch in batches:
             statuses, bodies, times = [], [], []
             for url in batch["url"]:
-                status, body = transport(url)
+                try:
+                    status, body = transport(url)
+                except (OSError, HTTPException) as err:
+                    status, body = NO_CONNECTION, str(err)
                 statuses.append(int(status))
                 bodies.append(body)
                 times.append(pd.Timestamp(dt.datetime.now()))
             yield batch.assign(http_status=statuses, body=bodies, fetched_at=times)
 
-    fetched = requests.repartition(partitions).mapInPandas(call, out_schema)
-    fetched.write.mode("overwrite").parquet(landing_path)
-    landed = requests.sparkSession.read.schema(out_schema).parquet(landing_path)
+    spark = requests.sparkSession
+    landing = lambda: spark.read.schema(out_schema).parquet(landing_path)
+    if path_exists(spark, landing_path):
+        requests = requests.join(landing().where(answered()).select("url"), "url", "left_anti").select(requests.columns)
+    requests.repartition(partitions).mapInPandas(call, out_schema).write.mode("append").parquet(landing_path)
+    landed = landed_responses(landing())
     if abort_on_error:
-        errors = landed.where(F.col("http_status") >= 400).count()
+        errors = landed.where((F.col("http_status") >= 400) | (F.col("http_status") == NO_CONNECTION)).count()
         if errors:
-            raise FetchError(f"{errors} request(s) returned an HTTP error status; responses landed at {landing_path}")
+            raise FetchError(f"{errors} request(s) failed or returned an HTTP error status; responses landed at {landing_path}")
     return landed
