@@ -54,6 +54,17 @@ def fx_monthly_average(rates: DataFrame) -> DataFrame:
     )
 
 
+def fx_cross_rates(rates: DataFrame) -> DataFrame:
+    """Rates between two currencies other than EUR, from their EUR rates of the same day.
+
+    ``exchange_rate`` is the amount of ``currency`` for one ``base_currency``.
+    """
+    usable = rates.where((F.col("exchange_rate") > 0) & (F.col("currency") != "EUR"))
+    base = usable.select("date", F.col("currency").alias("base_currency"), F.col("exchange_rate").alias("_base"))
+    pairs = usable.select("date", "currency", "exchange_rate").join(base, "date").where("currency != base_currency")
+    return pairs.select("date", "base_currency", "currency", (F.col("exchange_rate") / F.col("_base")).alias("exchange_rate"))
+
+
 def fx_latest_rates(rates: DataFrame, as_of: dt.date) -> DataFrame:
     """Latest non-NULL rate per currency on or before ``as_of``."""
     latest = (

@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.contracts import Contract
-from loadwright.operators.merge import assign_surrogate_keys
+from loadwright.operators.merge import assign_surrogate_keys, latest_per_key
 from loadwright.plans.common import key_buckets
 from loadwright.sinks.months import month_of
 from loadwright.sinks.warehouse import Warehouse
@@ -102,6 +102,28 @@ def merge_into_final(
     return counts
 
 
+def repair_keys(wh: Warehouse, contract: Contract, now: dt.datetime) -> int:
+    """Leave one row for each business key of the final table; return how many rows went.
+
+    The row loaded last stays, then the one with the larger id, unchanged in every column.
+    Only months with repeated keys are written. Removed rows go to the quarantine.
+    """
+    final, keys = wh.final(contract), contract.model.key_names
+    repeated = final.read().groupBy(*keys).count().where("count > 1").select(month_of(contract.date_key).alias("m"))
+    months = sorted(r["m"] for r in repeated.distinct().collect() if r["m"] is not None)
+    if not months:
+        return 0
+    touched = final.read(months)
+    kept = latest_per_key(touched, keys, ["load_dts", "id"], [c for c in touched.columns if c not in (*keys, "load_dts", "id")])
+    written = final.write(kept, months)
+    # Equal rows cancel out before the shuffle, so a key with many copies costs no more.
+    removed = touched.exceptAll(kept.select(touched.columns)).withColumn("execution_date", wall_time(now))
+    seen = Observation("removed")
+    removed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(wh.path("quarantine", "repeated_keys"))
+    final.commit(written, final.largest_id())
+    return int(seen.get["rows"])
+
+
 def observed_periods(contract: Contract) -> F.Column:
     """Metric listing the months a batch touches (at most twelve a year of dates)."""
     return F.collect_set(month_of(contract.date_key)).alias("periods")
@@ -112,4 +134,4 @@ def final_rows(wh: Warehouse, contract: Contract) -> DataFrame:
     return wh.final(contract).read()
 
 
-__all__ = ["MergeCounts", "merge_into_final", "plan_merge", "final_rows"]
+__all__ = ["MergeCounts", "merge_into_final", "plan_merge", "repair_keys", "final_rows"]

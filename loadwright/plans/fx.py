@@ -18,7 +18,7 @@ from loadwright.plans.weather import AUDIT_TABLE, resolve_source_id
 from loadwright.sinks.audit import AuditTrail
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse
-from loadwright.sources.fx import fx_flatten, fx_series_grid, span_bounds
+from loadwright.sources.fx import fx_flatten, fx_payload_quarantine, fx_series_grid, span_bounds
 from loadwright.functions.casts import wall_time
 
 SNAPSHOT_COLUMNS = ["date", "currency", "base_currency", "exchange_rate", "source", "source_id", "load_dts"]
@@ -94,6 +94,9 @@ def export_fx_to_csv(
     rows = fx_rows(payloads, currencies, contract)
     out, n = write_snapshot(wh.spark, snapshot_rows(rows, load_dts), path)
     append_run_logs(wh, path, n, load_dts)
+    audit = AuditTrail(contract.name, contract.source.system, load_dts, contract.final.table)
+    audit.step("csv_export", n)
+    audit.flush(wh.spark, wh.path(*AUDIT_TABLE))
     return out
 
 
@@ -129,6 +132,8 @@ def load_fx_to_table(
     now = run_time(now)
     audit = AuditTrail(contract.name, contract.source.system, now, contract.final.table)
     obs = Observation("fx_staging")
+    failed = fx_payload_quarantine(payloads).where(F.col("reason").isNotNull())
+    wh.write_table(failed.withColumn("execution_date", wall_time(now)), "quarantine", "fx_payloads", "append")
     staged = lineage_stamp(fx_winners(payloads, currencies, contract), contract, "stg", label=contract.source.system)
     wh.write_staging(staged.observe(obs, F.count(F.lit(1)).alias("rows")), contract, truncate=True)
     audit.step("staging_load", obs.get.get("rows", 0))

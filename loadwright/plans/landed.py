@@ -2,13 +2,15 @@
 
 ``base_dir`` holds one Parquet folder per table (``sites``, ``weather_payloads``,
 ``weather_staging``, ``weather_fact``, ``fx_payloads``, ``source_systems``,
-``calendar_days``, ``load_log``, ``contract_columns``, ``catalog_columns``). Jobs that
+``calendar_days``, ``load_log``, ``contract_columns``, ``catalog_columns``, and the recorded
+API responses ``weather_archive`` and ``fx_archive``). Jobs that
 write (staging, final tables, CSV exports, logs) do so in a fresh warehouse folder under
 the session's work root and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,7 @@ from loadwright.functions import calendar as cal
 from loadwright.io import read_table
 from loadwright.operators import align, calendar, merge, quality, reports
 from loadwright.plans import fx as fx_jobs
+from loadwright.plans import live, nightly
 from loadwright.plans import weather as wx
 from loadwright.plans.common import key_buckets, run_date, run_time
 from loadwright.plans.fact_load import final_rows
@@ -27,6 +30,7 @@ from loadwright.sinks.audit import load_audit_summary
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
 from loadwright.sources import fx as fx_src
+from loadwright.sources.fetch import RecordedResponses
 from loadwright.sources import weather as wx_src
 from loadwright.functions.casts import wall_time
 
@@ -343,6 +347,67 @@ def duplicate_site_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return wx_src.duplicate_site_cities(_t(spark, base_dir, "sites"))
 
 
+def weather_backfill_requests(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Requests for those wanted days only that the final table doesn't hold yet."""
+    requests, _ = wx_src.weather_requests(_t(spark, base_dir, "sites"), run_date(as_of))
+    return wx_src.backfill_requests(requests, _t(spark, base_dir, "weather_fact"))
+
+
+def weather_latest_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wx_src.latest_windows(_t(spark, base_dir, "sites"), _t(spark, base_dir, "weather_payloads"))
+
+
+# ---- runs that start at the API, answered from recorded responses ---------------------
+def _recorded_weather(spark: SparkSession, base_dir: str) -> RecordedResponses:
+    return RecordedResponses(_t(spark, base_dir, "weather_archive"), "site_id", F.col("site_id"))
+
+
+def _recorded_rates(spark: SparkSession, base_dir: str) -> RecordedResponses:
+    request = F.substring_index("url", "/EXR/", -1)
+    return RecordedResponses(_t(spark, base_dir, "fx_archive"), "request", request)
+
+
+def weather_fetch(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Request the wanted days of every active site and land the responses."""
+    wh = Warehouse.fresh(spark, "weather_fetch")
+    return live.land_weather(wh, _t(spark, base_dir, "sites"), _recorded_weather(spark, base_dir), run_time(now))
+
+
+def fetch_payloads(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Send one rate request for each period and land status and body once for each."""
+    wh = Warehouse.fresh(spark, "fetch_payloads")
+    return live.land_fx(wh, fx_requests(spark, base_dir), _recorded_rates(spark, base_dir), run_time(now))
+
+
+def weather_fetch_to_table(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The whole weather job: request, land, stage and merge into the stored final table."""
+    wh = _continued_warehouse(spark, base_dir, "weather_fetch_to_table")
+    sites, systems = _t(spark, base_dir, "sites"), _t(spark, base_dir, "source_systems")
+    return live.load_weather(wh, sites, systems, _recorded_weather(spark, base_dir), now)
+
+
+def fx_fetch_to_table(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The whole exchange-rate job, from the requests to the final table."""
+    wh = Warehouse.fresh(spark, "fx_fetch_to_table")
+    contract, systems = dataclasses.replace(EZB_FX, medium="DB"), _t(spark, base_dir, "source_systems")
+    return live.load_fx(wh, fx_requests(spark, base_dir), systems, _recorded_rates(spark, base_dir), now, contract)
+
+
+def nightly_run(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Weather into its final table and exchange rates into a CSV export, with the rows each then holds."""
+    wh = _continued_warehouse(spark, base_dir, "nightly_run")
+    tables = [_t(spark, base_dir, t) for t in ("weather_payloads", "fx_payloads", "source_systems")]
+    return nightly.nightly_run(wh, *tables, now, fx_contract=dataclasses.replace(EZB_FX, medium="CSV"))
+
+
+def fact_key_repair(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The stored final table with one row for each city and date."""
+    now = run_time(now)
+    wh = _continued_warehouse(spark, base_dir, "fact_key_repair")
+    wx.repair_fact_keys(wh, now)
+    return final_rows(wh, WEATHER_DAILY)
+
+
 # ---- FX -------------------------------------------------------------------------------
 def fx_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx_src.fx_flatten(_t(spark, base_dir, "fx_payloads"))
@@ -413,6 +478,10 @@ def fx_monthly_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.fx_monthly_average(_fx_rates(spark, base_dir))
 
 
+def fx_cross_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fx_cross_rates(_fx_rates(spark, base_dir))
+
+
 def fx_latest_rates(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return reports.fx_latest_rates(_fx_rates(spark, base_dir), run_date(as_of))
 

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from loadwright.contracts import EZB_FX, WEATHER_DAILY, Contract
 from loadwright.functions.casts import wall_time
-from loadwright.plans import fx, weather
 from loadwright.plans.common import run_time
-from loadwright.plans.fact_load import final_rows
+from loadwright.plans.nightly import store_fx, store_weather
 from loadwright.sinks.warehouse import Warehouse
-from loadwright.sources.fetch import HttpTransport, fetch_payloads, fx_request_url, weather_request_url
+from loadwright.sources.fetch import HttpTransport, RecordedResponses, fetch_payloads, fx_request_url, weather_request_url
 from loadwright.sources.weather import weather_requests
 
-Transport = Callable[[str], tuple[int, str]]
+Transport = Callable[[str], tuple[int, str]] | RecordedResponses
 
 
 def landed_payloads(
@@ -29,9 +28,31 @@ def landed_payloads(
 ) -> DataFrame:
     """Fetch the requests of one run; the result has the columns of a landed payload table."""
     named = requests.withColumn("url", url).withColumn("requested_at", wall_time(now))
-    named = named.withColumn("payload_id", F.xxhash64("url", "requested_at"))
     folder = wh.path("landing", f"{contract.final.table}/{now:%Y%m%dT%H%M%S}")
-    return fetch_payloads(named, transport, folder, connections, abort_on_error=False)
+    return fetch_payloads(named, transport, folder, connections, abort_on_error=False, key=["payload_id", "url"])
+
+
+def land_weather(
+    wh: Warehouse, sites: DataFrame, transport: Transport, now: dt.datetime, contract: Contract = WEATHER_DAILY, connections: int = 8
+) -> DataFrame:
+    """Request the wanted days of all active sites and land the responses.
+
+    Payload ids rise with the site id, so of two sites with one city the larger id wins. Sites
+    that can't be requested are listed in the audit layer.
+    """
+    requests, skipped = weather_requests(sites, now.date(), contract)
+    wh.write_table(skipped.withColumn("execution_date", wall_time(now)), "audit", "skipped_sites", "append")
+    requests = requests.withColumn("payload_id", F.col("site_id"))
+    return landed_payloads(wh, requests, weather_request_url(contract), transport, contract, now, connections)
+
+
+def land_fx(
+    wh: Warehouse, requests: DataFrame, transport: Transport, now: dt.datetime, contract: Contract = EZB_FX, connections: int = 8
+) -> DataFrame:
+    """Send the rate requests and land the responses; payload ids rise with the period."""
+    start, end = F.unix_date("start_period").cast("bigint"), F.unix_date("end_period")
+    requests = requests.withColumn("payload_id", start * 10_000_000 + end)
+    return landed_payloads(wh, requests, fx_request_url(contract), transport, contract, now, connections)
 
 
 def load_weather(
@@ -46,16 +67,10 @@ def load_weather(
     """Daily weather of all active sites, from the archive API to the contract's medium.
 
     Returns the final table, or the CSV export if the medium is ``CSV``. Failed responses are
-    quarantined, sites that can't be requested are listed in the audit layer.
+    quarantined.
     """
     now = run_time(now)
-    requests, skipped = weather_requests(sites, now.date(), contract)
-    wh.write_table(skipped.withColumn("execution_date", wall_time(now)), "audit", "skipped_sites", "append")
-    payloads = landed_payloads(wh, requests, weather_request_url(contract), transport, contract, now, connections)
-    if contract.medium == "CSV":
-        return weather.export_payloads_to_csv(wh, payloads, wh.path("export", contract.final.table), now, contract)[0]
-    weather.load_payloads_to_fact(wh, payloads, source_systems, now, contract)
-    return final_rows(wh, contract)
+    return store_weather(wh, land_weather(wh, sites, transport, now, contract, connections), source_systems, now, contract)
 
 
 def load_fx(
@@ -69,8 +84,4 @@ def load_fx(
 ) -> DataFrame:
     """Exchange rates of the requested periods, from the API to the contract's medium."""
     now = run_time(now)
-    payloads = landed_payloads(wh, requests, fx_request_url(contract), transport, contract, now, connections)
-    if contract.medium == "CSV":
-        return fx.export_fx_to_csv(wh, payloads, wh.path("export", contract.final.table), now, contract=contract)
-    fx.load_fx_to_table(wh, payloads, source_systems, now, contract=contract)
-    return final_rows(wh, contract)
+    return store_fx(wh, land_fx(wh, requests, transport, now, contract, connections), source_systems, now, contract)

@@ -20,7 +20,7 @@ from loadwright.operators.calendar import calendar_coverage, calendar_dimension,
 from loadwright.operators.merge import latest_per_key, lookup_source_id, reversed_order, source_resolve
 from loadwright.operators.quality import constraint_check
 from loadwright.plans.common import run_time
-from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods
+from loadwright.plans.fact_load import MergeCounts, final_rows, merge_into_final, observed_periods, repair_keys
 from loadwright.sinks.audit import AuditTrail, merge_watermark
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.months import month_of
@@ -326,6 +326,15 @@ def load_payloads_to_fact(
     return RunResult(wh, counts, frame)
 
 
+def repair_fact_keys(wh: Warehouse, now: dt.datetime, contract: Contract = WEATHER_DAILY) -> int:
+    """Remove repeated keys from the final table and record how many rows went."""
+    removed = repair_keys(wh, contract, now)
+    audit = _audit_for(contract, now)
+    audit.step("key_repair", removed)
+    audit.flush(wh.spark, wh.path(*AUDIT_TABLE))
+    return removed
+
+
 def load_new_payloads(
     wh: Warehouse,
     payloads: DataFrame,
@@ -385,6 +394,7 @@ __all__ = [
     "load_staging_to_fact",
     "load_payloads_to_fact",
     "load_new_payloads",
+    "repair_fact_keys",
     "export_payloads_to_csv",
     "final_rows",
 ]

@@ -10,6 +10,7 @@ or met a busy or broken server.
 A transport is any picklable callable ``transport(url) -> (status, body)``.
 ``HttpTransport`` does live GETs with a timeout; ``FolderTransport`` answers from files
 (one folder of text files per value of a request column), for replays and tests.
+``RecordedResponses`` answers all requests at once from a table of recorded responses.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import os
 import sys
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 
@@ -83,17 +84,36 @@ class FolderTransport:
         return (200, text) if text else (404, '{"error": true, "reason": "not found"}')
 
 
+@dataclass(frozen=True)
+class RecordedResponses:
+    """Answer requests from a table with ``http_status`` and ``body``, joined on a key.
+
+    ``request_key`` is computed from the request row and has to equal the table's column
+    ``key``. A request without a recorded response stays unanswered.
+    """
+
+    table: DataFrame
+    key: str
+    request_key: Column
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        recorded = self.table.select(F.col(self.key).alias("_key"), "http_status", "body")
+        found = requests.withColumn("_key", self.request_key).join(recorded, "_key", "left")
+        status = F.coalesce("http_status", F.lit(NO_CONNECTION)).alias("http_status")
+        return found.select(*requests.columns, status, "body", F.localtimestamp().alias("fetched_at"))
+
+
 def answered() -> Column:
     """Whether a landed response settles its request."""
     status = F.col("http_status")
     return (status != NO_CONNECTION) & (status != TRY_LATER) & (status < 500)
 
 
-def landed_responses(landed: DataFrame) -> DataFrame:
+def landed_responses(landed: DataFrame, key: Sequence[str] = ("url",)) -> DataFrame:
     """One response for each request: its answer, else one of its failures."""
     answers = landed.where(answered())
-    failures = landed.where(~answered()).dropDuplicates(["url"])
-    return answers.unionByName(failures.join(answers.select("url"), "url", "left_anti"))
+    failures = landed.where(~answered()).dropDuplicates(list(key))
+    return answers.unionByName(failures.join(answers.select(*key), list(key), "left_anti").select(landed.columns))
 
 
 def weather_request_url(contract: Contract = WEATHER_DAILY, extra: dict[str, Column] | None = None) -> Column:
@@ -109,7 +129,7 @@ def weather_request_url(contract: Contract = WEATHER_DAILY, extra: dict[str, Col
     params.update(extra or {})
     parts = []
     for i, (name, value) in enumerate(params.items()):
-        parts += [F.lit(("?" if i == 0 else "&") + name + "="), F.url_encode(value)]
+        parts += [F.lit(("?" if i == 0 else "&") + name + "="), F.url_encode(F.coalesce(value, F.lit("")))]
     return F.concat(F.lit(contract.source.url), *parts)
 
 
@@ -121,13 +141,15 @@ def fx_request_url(contract: Contract = EZB_FX) -> Column:
 
 def fetch_payloads(
     requests: DataFrame,
-    transport: Callable[[str], tuple[int, str]],
+    transport: Callable[[str], tuple[int, str]] | RecordedResponses,
     landing_path: str,
     partitions: int = 8,
     abort_on_error: bool = True,
+    key: Sequence[str] = ("url",),
 ) -> DataFrame:
     """GET every unanswered request's ``url``, land (request columns + status + body), return the landing.
 
+    ``key`` names the request columns that tell one request from another.
     Raises ``FetchError`` after landing when any request failed or got an error status
     and ``abort_on_error`` is set.
     """
@@ -152,9 +174,13 @@ def fetch_payloads(
     spark = requests.sparkSession
     landing = lambda: spark.read.schema(out_schema).parquet(landing_path)
     if path_exists(spark, landing_path):
-        requests = requests.join(landing().where(answered()).select("url"), "url", "left_anti").select(requests.columns)
-    requests.repartition(partitions).mapInPandas(call, out_schema).write.mode("append").parquet(landing_path)
-    landed = landed_responses(landing())
+        requests = requests.join(landing().where(answered()).select(*key), list(key), "left_anti").select(requests.columns)
+    if isinstance(transport, RecordedResponses):
+        responses = transport.answers(requests)
+    else:
+        responses = requests.repartition(partitions).mapInPandas(call, out_schema)
+    responses.write.mode("append").parquet(landing_path)
+    landed = landed_responses(landing(), key)
     if abort_on_error:
         errors = landed.where((F.col("http_status") >= 400) | (F.col("http_status") == NO_CONNECTION)).count()
         if errors:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.contracts import (
@@ -79,6 +79,24 @@ def numbers_quoted(body: Column) -> Column:
     return F.regexp_replace(body, r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
 
 
+def day_rows(payloads: DataFrame, contract: Contract) -> Column:
+    """The days of a parsed body as an array of structs of text.
+
+    Payloads that carry the window they were requested for (``start_date``, ``end_date``)
+    give only the days inside it.
+    """
+    daily = F.col("_daily")
+    days = F.transform(
+        daily.getItem("time"),
+        lambda t, i: F.struct(
+            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in weather_request_variables(contract)]
+        ),
+    )
+    if not {"start_date", "end_date"} <= set(payloads.columns):
+        return days
+    return F.filter(days, lambda d: text_to_date(d["date"]).between(F.col("start_date"), F.col("end_date")))
+
+
 def weather_flatten(
     payloads: DataFrame,
     contract: Contract = WEATHER_DAILY,
@@ -88,18 +106,10 @@ def weather_flatten(
 
     Each variable is taken at the day's position; absent variables are NULL.
     """
-    variables = weather_request_variables(contract)
-    daily = F.col("_daily")
-    days = F.transform(
-        daily.getItem("time"),
-        lambda t, i: F.struct(
-            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in variables]
-        ),
-    )
     # No row filter here: a filter would be pushed below the parse and repeat it.
     # A failed payload expands a NULL array, which yields no rows.
     parsed = with_parsed_daily(payloads)
-    return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), days)))
+    return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), day_rows(payloads, contract))))
 
 
 def flatten_with_outcome(
@@ -113,13 +123,6 @@ def flatten_with_outcome(
     failed payloads, so one write lands both the rows to load and the quarantine.
     """
     variables = weather_request_variables(contract)
-    daily = F.col("_daily")
-    days = F.transform(
-        daily.getItem("time"),
-        lambda t, i: F.struct(
-            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in variables]
-        ),
-    )
     failed = F.array(
         F.struct(*[F.lit(None).cast("string").alias(c) for c in ["date", *variables]])
     )
@@ -127,7 +130,7 @@ def flatten_with_outcome(
     return parsed.select(
         *carry,
         F.col("_reason").alias("reason"),
-        F.inline(F.when(F.col("_reason").isNull(), days).otherwise(failed)),
+        F.inline(F.when(F.col("_reason").isNull(), day_rows(payloads, contract)).otherwise(failed)),
     )
 
 
@@ -138,12 +141,6 @@ def landed_payload_dedup(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parsed_window(sites: DataFrame) -> DataFrame:
-    return sites.withColumn("start_date", text_to_date(F.col("date_start"))).withColumn(
-        "end_date", text_to_date(F.col("date_end"))
-    )
-
-
 def strict_iso_date(c: Column) -> Column:
     """A date written exactly as ISO yyyy-MM-dd; anything else is NULL."""
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
@@ -209,6 +206,38 @@ def weather_requests(
     return requests, skipped
 
 
+def backfill_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
+    """The requested days that the final table lacks, as one row for each unbroken run of days.
+
+    A day is held when any row has exactly the site's city and that date.
+    """
+    site = ["site_id", "city", "latitude", "longitude", "timezone"]
+    wanted = requests.select(*site, F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    missing = wanted.join(fact.select("city", "date"), ["city", "date"], "left_anti")
+    # Days of one run lie as far from their position among the site's missing days as each other.
+    position = F.row_number().over(Window.partitionBy("site_id").orderBy("date"))
+    runs = missing.withColumn("_run", F.date_sub("date", position)).groupBy(*site, "_run")
+    days = runs.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days"))
+    return days.drop("_run")
+
+
+def latest_windows(sites: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each site's latest usable payload (by window end, then time of request) and the days it covers."""
+    times = F.transform(F.col("_daily").getItem("time"), strict_iso_date)
+    covered = F.array_distinct(F.filter(times, lambda d: d.isNotNull()))
+    # The reason is checked inside the aggregate: as a row filter it would repeat the parse.
+    measured = with_parsed_daily(payloads).withColumn("_days", F.when(F.col("_reason").isNull(), covered))
+    version = F.struct(
+        "window_end", "requested_at", "payload_id", "window_start",
+        F.array_min("_days").alias("first_day"), F.array_max("_days").alias("last_day"), F.size("_days").alias("days"),
+    )
+    latest = measured.groupBy("site_id").agg(F.max(F.when(F.col("_days").isNotNull(), version)).alias("w"))
+    return sites.select("site_id").distinct().join(latest, "site_id", "left").select(
+        "site_id", "w.payload_id", "w.requested_at", "w.window_start", "w.window_end", "w.first_day", "w.last_day",
+        F.coalesce("w.days", F.lit(0)).cast("bigint").alias("days"),
+    )
+
+
 def duplicate_site_cities(sites: DataFrame) -> DataFrame:
     """Cities (exact text) requested under two or more sites."""
     return (

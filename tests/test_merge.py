@@ -11,6 +11,7 @@ from loadwright.contracts import WEATHER_DAILY
 from loadwright.operators.merge import assign_surrogate_keys, latest_per_key, source_resolve
 from loadwright.plans.common import RUN_TIME_VARIABLE, run_time
 from loadwright.plans.fact_load import final_rows, merge_into_final
+from loadwright.plans.weather import repair_fact_keys
 from loadwright.sinks.months import MonthTable
 from loadwright.sinks.warehouse import Warehouse, final_schema
 
@@ -158,3 +159,14 @@ def test_incremental_rerun_repeats_no_work(spark, sf0001):
     assert sorted(map(tuple, final_rows(wh, WEATHER_DAILY).collect())) == after_first
     assert first.counts.inserted + first.counts.updated > 0
     assert second.counts.inserted + second.counts.updated == 0
+
+
+def test_repair_leaves_the_last_loaded_row_of_each_key(spark):
+    wh = Warehouse.fresh(spark, "test_repair")
+    rows = [fact_row(1, "Oslo", 1, 1.0), fact_row(4, "Oslo", 1, None), fact_row(2, "oslo", 1, 2.0), fact_row(3, "Oslo", 1, 3.0, year=2023)]
+    newer = (*fact_row(0, "Oslo", 2, 4.0)[:-2], NOW, 1)
+    wh.continue_final(spark.createDataFrame([*rows, newer, fact_row(9, "Oslo", 2, 5.0)], final_schema(WEATHER_DAILY)), WEATHER_DAILY)
+    assert repair_fact_keys(wh, NOW) == 2
+    assert {(r["id"], r["temperature_2m_max"]) for r in final_rows(wh, WEATHER_DAILY).collect()} == {(0, 4.0), (4, None), (2, 2.0), (3, 3.0)}
+    assert {r["id"] for r in wh.read_table("quarantine", "repeated_keys").collect()} == {1, 9}
+    assert repair_fact_keys(wh, NOW) == 0 and wh.final(WEATHER_DAILY).largest_id() == 9
