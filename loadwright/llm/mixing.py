@@ -12,15 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loadwright.llm.storage import checkpointed
 
 BLOCKS = 1024
-PLACE_BITS, LEVELS = 60, 3  # the first 10 bits of a place are its block; each level looks 10 bits further
-TOP_UPS = 4  # single documents that fill what whole parts leave of a target
+PLACE_BITS = 60  # the first 10 bits of a place are its block; each level of a walk looks 10 bits further
 MOST_REPEATS = 3
 SHARD_WORDS = 10_000_000
 MOST_SOURCES = 2000  # the plan of the mix has about 12 KB for each source and is broadcast
@@ -48,16 +47,56 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.vstack([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
+def walked(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """The plan after one more step of every source's walk along its permutation.
+
+    A step looks at up to 1024 parts of the permutation, in order. A part is taken if all that
+    fits in it by itself also fits together. Else a single document is passed over, and a part of
+    several ends the step: the next one looks inside it. ``fits`` lists from which place on
+    documents of which size are taken. ``shift`` is null when a walk has come to its end.
+    """
+    inside = sizes.join(plan.select("i", "s", "left", "start", "at", "shift"), F.col("source").eqNullSafe(F.col("s")))
+    inside = inside.where("unit > 0 and unit <= left and place >= start and shiftright(place, shift + 10) = at")
+    parts = inside.groupBy("i", F.expr("shiftright(place, shift)").alias("part")).agg(F.sum("size").alias("words"), F.min("place").alias("first"), F.max("place").alias("last"))
+    parts = parts.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("part", "words", "first", "last"))).alias("parts"))
+
+    def step(w: Column, p: Column) -> Column:
+        fits = w["stop"].isNull() & (p["words"] <= w["left"])
+        blocked, one = w["stop"].isNull() & (p["words"] > w["left"]), p["first"] == p["last"]
+        left = F.when(fits, w["left"] - p["words"]).otherwise(w["left"])
+        news = blocked & one & (p["words"] <= F.element_at(w["fits"], -1)["size"])
+        return F.struct(
+            left.alias("left"), F.when(blocked & ~one, p["part"]).otherwise(w["stop"]).alias("stop"),
+            F.when(news, F.concat(w["fits"], F.array(F.struct(p["first"].alias("start"), w["left"].alias("size"))))).otherwise(w["fits"]).alias("fits"),
+            F.when(w["end"].isNull() & fits & (100 * left <= w["rest"]), p["last"]).otherwise(w["end"]).alias("end"), w["rest"].alias("rest"),
+        )
+
+    begin = F.struct("left", F.lit(None).cast("long").alias("stop"), F.concat("fits", F.array(F.struct("start", F.col("left").alias("size")))).alias("fits"), "end", "rest")
+    out = plan.join(parts, "i", "left").withColumn("w", F.when(F.col("parts").isNotNull(), F.aggregate("parts", begin, step)).otherwise(begin))
+    going, inner = F.col("shift").isNotNull(), F.col("w.stop").isNotNull()
+    top = PLACE_BITS - 10
+    return out.select(
+        "i", "s", "source_size", "target", "copies", "rest", *[F.when(going, F.col(f"w.{c}")).otherwise(F.col(c)).alias(c) for c in ("left", "fits", "end")],
+        F.when(inner, F.expr("shiftleft(w.stop, shift)")).otherwise(F.expr("shiftleft(at + 1, shift + 10)")).alias("start"),
+        F.when(inner, F.col("w.stop")).otherwise(F.lit(0).cast("long")).alias("at"),
+        F.when(inner, F.col("shift") - 10).when(F.col("shift") < top, F.lit(top)).alias("shift"),
+    )
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = (1, 2, 3), seed: int = 1) -> DataFrame:
     """``id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``shards`` and ``taken`` of every document.
 
     Sources, sorted by code point with null last, take the weights in turn. ``shards`` has the
     output shard of each copy the mix takes (none: the document is left out). ``taken`` is
-    the words of all copies. Null texts have no words. Reruns give the same result.
+    the words of all copies. What whole copies of a source leave of its target is filled in
+    random order, passing over documents that are too large for the rest, until none fits. Null
+    texts have no words. Reruns give the same result.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit("[^ \\t-\\r]+")), F.lit(0)).cast("long")
     place = F.call_function("shiftrightunsigned", F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(64 - PLACE_BITS))
-    sizes = checkpointed(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), place.alias("place")))
+    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), place.alias("place"))
+    # Rows with equal ids are taken together or not at all.
+    sizes = checkpointed(sizes.withColumn("unit", F.sum("size").over(Window.partitionBy("source", "place"))))
     per_source = [tuple(r) for r in sizes.groupBy("source").agg(F.sum("size")).take(MOST_SOURCES + 1)]
     if len(per_source) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources")
@@ -65,42 +104,25 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     targets = shared_targets([r[1] for r in per_source], [weights[i % len(weights)] for i in range(len(per_source))])
     spark, kind = docs.sparkSession, sizes.schema["source"].dataType.simpleString()
     copies = [int(t // s) if s else 0 for t, (_, s) in zip(targets, per_source)]
-
-    # A prefix of the permutation fills the rest of each target. Walk down the levels: each time sum the parts of the one part where the rest of the target ends.
-    rest = [t - c * s for t, c, (_, s) in zip(targets, copies, per_source)]
-    cut = [0] * len(per_source)
-    for level in range(LEVELS):
-        shift = PLACE_BITS - 10 * (level + 1)
-        at = spark.createDataFrame([(i, r[0], cut[i], rest[i]) for i, r in enumerate(per_source)], f"i int, s {kind}, cut long, rest double")
-        inside = sizes.join(F.broadcast(at), F.col("source").eqNullSafe(F.col("s")))
-        part = F.shiftright("place", shift)
-        inside = inside.where(F.shiftright(part, 10) == F.col("cut")).groupBy("i", "rest", part.alias("part")).agg(F.sum("size").alias("size"))
-        upto = F.sum("size").over(Window.partitionBy("i").orderBy("part"))
-        full = inside.withColumn("upto", upto).where("upto <= rest").groupBy("i").agg(F.max("part"), F.max("upto"))
-        done = {r[0]: (r[1] + 1, r[2]) for r in full.collect()}
-        for i in range(len(per_source)):
-            part_, words = done.get(i, (cut[i] * 1024, 0))
-            cut[i], rest[i] = part_, rest[i] - words
-
-    cut = [c << PLACE_BITS - 10 * LEVELS for c in cut]
-    more: list[list[int]] = [[] for _ in per_source]
-    for _ in range(TOP_UPS):
-        at = spark.createDataFrame([(i, r[0], cut[i], rest[i], more[i]) for i, r in enumerate(per_source)], f"i int, s {kind}, cut long, rest double, more array<long>")
-        fits = sizes.join(F.broadcast(at), F.col("source").eqNullSafe(F.col("s")))
-        fits = fits.where((F.col("place") >= F.col("cut")) & (F.col("size") > 0) & (F.col("size") <= F.col("rest")) & ~F.array_contains("more", F.col("place")))
-        for i, (words, where) in fits.groupBy("i").agg(F.max(F.struct("size", "place"))).collect():
-            more[i].append(where)
-            rest[i] -= words
-
-    quotas = np.array([min(MOST_REPEATS, c + 1) * BLOCKS if m else c * BLOCKS + (x + (1 << 50) - 1 >> 50) for c, x, m in zip(copies, cut, more)], np.int64)
+    rest = [int(t - c * s) for t, c, (_, s) in zip(targets, copies, per_source)]
+    rows = [(i, *r, t, c, x, x, [], None, 0, 0, PLACE_BITS - 10) for i, (r, t, c, x) in enumerate(zip(per_source, targets, copies, rest))]
+    state = f"i long, s {kind}, source_size long, target double, copies int, rest long, left long, fits array<struct<start:long,size:long>>, end long, start long, at long, shift int"
+    while any(r[-1] is not None for r in rows):
+        rows = walked(sizes, F.broadcast(spark.createDataFrame(rows, state))).collect()
+    rows = sorted(map(tuple, rows))
+
+    # Nearly all of the last copy lies before ``end``; the few documents behind it go with the blocks in turn.
+    ends = [0 if not r[5] else BLOCKS if r[8] is None else (r[8] >> PLACE_BITS - 10) + 1 for r in rows]
+    quotas = np.array([r[4] * BLOCKS + e for r, e in zip(rows, ends)], np.int64)
     shards = max(1, min(BLOCKS, int(sum(r[1] for r in per_source) // SHARD_WORDS)))
     split = split_quotas(quotas, shards, np.random.Generator(np.random.PCG64(seed))) if len(quotas) else np.zeros((1, 0), int)
-    plan = [(r[0], r[1], targets[i], copies[i], cut[i], more[i], np.repeat(np.arange(shards), split[:, i]).tolist()) for i, r in enumerate(per_source)]
-    plan = spark.createDataFrame(plan, f"s {kind}, source_size long, target double, copies int, cut long, more array<long>, shard_of array<int>")
+    plan = [(*r[1:5], r[7], np.repeat(np.arange(shards), split[:, i]).tolist()) for i, r in enumerate(rows)]
+    plan = spark.createDataFrame(plan, f"s {kind}, source_size long, target double, copies int, fits array<struct<start:long,size:long>>, shard_of array<int>")
     out = sizes.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s")))
-    n = F.col("copies") + ((F.col("place") < F.col("cut")) | F.array_contains("more", F.col("place"))).cast("int")
+    largest = F.aggregate("fits", F.lit(0).cast("long"), lambda most, f: F.when(f["start"] <= F.col("place"), f["size"]).otherwise(most))
+    n = F.col("copies") + ((F.col("unit") > 0) & (F.col("unit") <= largest)).cast("int")
     block = F.shiftright("place", PLACE_BITS - 10).cast("int")
-    drawn = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.get("shard_of", i * BLOCKS + block))).otherwise(F.array().cast("array<int>"))
+    drawn = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.get("shard_of", (i * BLOCKS + block) % F.size("shard_of")))).otherwise(F.array().cast("array<int>"))
     return out.select("id", "source", "size", "source_size", "target", drawn.alias("shards"), (F.col("size") * n).alias("taken"))
 
 

@@ -90,6 +90,19 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    rows = [(i, "w " * 100, "a", "m") for i in range(300)] + [(900, "w " * 30_000, "a", "m"), (901, "w " * 15_000, "b", "m"), (902, "w " * 15_000, "b", "m"), (902, "w", "b", "m")]
+    docs = spark.createDataFrame(rows, DOCS)
+    for seed in range(3):
+        out = mixing.mixed(docs, weights=(1, 2), seed=seed).collect()
+        for source in "ab":
+            own = [r for r in out if r["source"] == source]
+            left = own[0]["target"] - sum(r["taken"] for r in own)
+            copies = own[0]["target"] // own[0]["source_size"]
+            assert 0 <= left and all(r["size"] > left for r in own if r["taken"] == copies * r["size"] and r["id"] != 902)
+        assert len({len(r["shards"]) for r in out if r["id"] == 902}) == 1
+
+
 def test_hypergeometric_split_is_exact():
     import numpy as np
 
