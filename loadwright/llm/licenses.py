@@ -50,13 +50,13 @@ LICENSES = [
     ("lgpl", r"lgpl-\d(?:\.\d)?(?:-only|-or-later|\+)?", r"(?:gnu )?(?:lesser|library) general public|lgpl(?:v?\d)?", "l"),
     ("llama", r"llama-?\d(?:\.\d)?", r"llama \d(?:\.\d)? community", "llama"),
     ("lppl", r"lppl-\d\.\d\w?", r"latex project public", "latex"),
-    ("mit", r"mit(?:-0)?", r"mit|expat|x11", "i"),
+    ("mit", r"mit(?:-0)?", r"mit|expat|x11", ""),
     ("mpl", r"mpl-\d\.\d", r"mozilla public|mpl", "m"),
     ("ms-pl", r"ms-pl", r"microsoft public", "microsoft"),
     ("ms-rl", r"ms-rl", r"microsoft reciprocal", "microsoft"),
     ("mulan", r"mulanpsl-\d\.\d", r"mulan permissive", "mulan"),
     ("ncsa", r"ncsa", r"university of illinois/ncsa(?: open source)?", "ncsa"),
-    ("odbl", r"odbl-1\.0", r"open database|odbl", "od"),
+    ("odbl", r"odbl-1\.0", r"open database|odbl", "d"),
     ("odc-by", r"odc-by-1\.0", r"open data commons attribution", "open data"),
     ("ofl", r"ofl-1\.\d", r"(?:sil )?open font", "font"),
     ("openssl", r"openssl", r"openssl", "openssl"),
@@ -93,17 +93,25 @@ GATES = (b"licen", b"spdx", b" under ", b"hereby", b"redistribution", b"permissi
 NO_WORD = bytes(i for i in range(128) if not chr(i).isalnum())
 
 
-def all_rules() -> list[tuple[str, re.Pattern, int, float, tuple[str, str]]]:
-    """All signatures as (label, expression, priority, sureness, keywords)."""
-    out = [(label, re.compile(form.format(s=spdx, n=name)), priority, sure, (word, near)) for form, priority, sure, near in SIGNATURES for label, spdx, name, word in LICENSES]
+def all_rules() -> list[tuple[str, re.Pattern, int, float, tuple[str, ...]]]:
+    """All signatures as (label, expression, priority, sureness, keywords).
+
+    A text must hold the last keyword and one of the others: the name's, or where the signature
+    takes an SPDX identifier, the first part of one.
+    """
+    out = []
+    for form, priority, sure, near in SIGNATURES:
+        for label, spdx, name, word in LICENSES:
+            words = [word] * ("{n}" in form) + re.findall(r"(?:^|\|)([a-z0-9]+)", spdx) * ("{s}" in form)
+            out.append((label, re.compile(form.format(s=spdx, n=name)), priority, sure, (*words, near)))
     return out + [(label, re.compile(x), priority, sure, (word, word)) for label, x, priority, sure, word in STATEMENTS]
 
 
 def detections(text: str, rules: list[tuple]) -> list[tuple[str, int, int, float]]:
     """Label, start, end and sureness of what stands after suppression. ``text`` is in lower case."""
     found = []
-    for label, pattern, priority, sure, (word, near) in rules:
-        if near in text and word in text:
+    for label, pattern, priority, sure, (*words, near) in rules:
+        if near in text and any(w in text for w in words):
             found += [(-priority, m.start() - m.end(), m.start(), m.end(), label, sure) for m in pattern.finditer(text)]
     kept: list[tuple[str, int, int, float]] = []
     starts, ends = [], []  # of what stands, in order; they never contain each other

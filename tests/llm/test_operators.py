@@ -156,6 +156,21 @@ def test_license_labels(spark):
     assert got[5]["labels"] == "gpl,lgpl" and got[5]["base_labels"] == "gpl"
 
 
+def test_every_license_is_found_by_tag_and_name():
+    tags = """0BSD AFL-3.0 AGPL-3.0-only Apache-2.0 APSL-2.0 Artistic-2.0 BSD-3-Clause BSL-1.0 BUSL-1.1 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0
+        CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-2.0 EUPL-1.2 GFDL-1.3-only GPL-2.0+ ISC LGPL-2.1-or-later
+        Llama3.1 LPPL-1.3c MIT MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL Python-2.0 QPL-1.0
+        SSPL-1.0 Unlicense W3C WTFPL Zlib ZPL-2.1""".lower().split()
+    rules = licenses.all_rules()
+    found = lambda text: {d[0] for d in licenses.detections(text, rules)}
+    assert len(tags) == len(licenses.LICENSES)
+    for (label, *_), tag in zip(licenses.LICENSES, tags):
+        assert found(f"spdx-license-identifier: {tag}") == {label}
+        assert label in found(f"license: {tag}")
+    assert found("psf-2.0") == set() and found("spdx-license-identifier: psf-2.0") == {"python"}
+    assert found("released under x11") == {"mit"} and found("the open database license") == {"odbl"}
+
+
 def test_toxicity_on_held_out_rows_and_identity_terms(spark):
     rng, rows, labels = random.Random(6), [], []
     for i in range(600):
