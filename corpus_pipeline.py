@@ -30,7 +30,9 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     cut = suffix_trees.without_repeated_passages(docs, carry=others, spaced=False).where("n_units = 0 or n_removed < n_units")
     text = F.decode("kept", "UTF-8")
-    columns = {"doc_id": F.col("id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    columns = {"doc_id": F.col("id"), "text": text}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(F.col("n_removed") == 0, F.col("carried")["n_chars"]).otherwise(F.char_length(text)).cast("long")
     return cut.select(*[columns.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 

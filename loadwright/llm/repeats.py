@@ -142,8 +142,8 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
 
     Returns ``id``, ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept``
     (binary) and ``carried`` (a struct of the ``carry`` columns). Kept words are joined by
-    one space, or by the whitespace character that followed them if ``spaced`` is false.
-    Null texts are empty. Rows with equal ids count as one document and don't shorten each
+    one space and null texts are empty. If ``spaced`` is false, only the removed words go, each
+    with the whitespace after it, and null texts stay null. Rows with equal ids count as one document and don't shorten each
     other; a null id counts as the largest.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -302,7 +302,15 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
         before[u.texts[:-1][u.texts[:-1] < len(removed)]] = False
         total = lambda x: np.diff(np.append(0, np.cumsum(x))[u.texts])
         data = u.data
-        if words:
+        if words and not spaced:
+            filled = np.flatnonzero(np.diff(u.texts))
+            after = np.append(u.starts[1:], len(data))[: len(u.starts)]
+            after[u.texts[filled + 1] - 1] = u.offsets[filled + 1]
+            cut = np.zeros(len(data) + 1, np.int8)
+            cut[u.starts[removed]] += 1
+            cut[after[removed]] -= 1
+            keep = np.cumsum(cut[:-1]) == 0
+        elif words:
             data, keep = data.copy(), np.zeros(len(data) + 1, np.int8)
             kept = np.flatnonzero(~removed)
             keep[u.starts[kept]] += 1
@@ -311,11 +319,12 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
             owner = np.searchsorted(u.texts, kept, side="right")
             gaps = u.ends[kept[:-1][owner[1:] == owner[:-1]]]
             keep[gaps] = True
-            if spaced:
-                data[gaps] = 32
+            data[gaps] = 32
         else:
             keep = ~removed
         kept = pieces(data[keep], np.append(0, np.cumsum(keep))[u.offsets])
+        if not spaced:
+            kept = pa.compute.if_else(table["text"].combine_chunks().is_null(), pa.scalar(None, pa.binary()), kept)
         return pa.table({
             "id": table["id"], "n_units": np.diff(u.texts), "n_removed": total(removed), "n_spans": total(removed & ~before), "kept": kept,
             "carried": table["carried"],

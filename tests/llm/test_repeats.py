@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from loadwright.llm import repeats
 from loadwright.llm.suffix_buckets import without_repeated_bytes
 from loadwright.llm.suffix_trees import without_repeated_passages
@@ -52,6 +53,16 @@ def test_words_and_bytes(spark, monkeypatch, frequent):
     assert got == expected(rows, lambda t: list(t.encode()), 50)
 
 
+def test_whitespace_between_kept_words_stays(spark):
+    passage = "".join(f"p{i}\r\n" for i in range(60))
+    code = "\n  def f():\r\n\r\n\treturn  1\n\n"
+    rows = [(1, passage, 7), (2, code, 7), (3, None, None), (4, " \n ", 7), (5, f"  a\n\n    b\t\t{passage}  c\r\n\r\nd\n", 7), (6, "e  " + passage, 7), (7, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    cut = {5: "  a\n\n    b\t\tc\r\n\r\nd\n", 6: "e  "}
+    assert got == {i: (cut[i], len(cut[i])) if i in cut else (t, n) for i, t, n in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeated_passages(docs).count() == without_repeated_bytes(docs).count() == 0
