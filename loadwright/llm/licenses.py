@@ -3,7 +3,7 @@
 Each license gives a set of signatures, from its SPDX tag down to a bare name beside the word
 "license". A rule runs only on texts that hold its keyword. Where detections overlap, the
 one of higher priority, then the longer one, stands, and those inside its interval are
-dropped. Three plain phrases are always reported, wherever their words stand together.
+dropped. Statements may be wrapped over the lines of a comment. Three plain phrases are always reported, wherever their words stand together.
 """
 
 from __future__ import annotations
@@ -89,7 +89,10 @@ STATEMENTS = [
     ("proprietary", r"all rights reserved", 0, 0.4, "all rights"),
     ("proprietary", r"(?:proprietary|confidential) and (?:proprietary|confidential)", 1, 0.6, "proprietary"),
 ]
-GATES = (b"licen", b"spdx", b" under ", b"hereby", b"redistribution", b"permission to use", b"public domain", b"all rights", b"proprietary")
+GATES = (b"licen", b"spdx", b"under", b"hereby", b"redistribution", b"permission", b"domain", b"rights", b"proprietary")
+# Whitespace, and the comment markers around a line break. Signatures see one space instead.
+MARKS = rb"(?:[*#/;%!|>]|--|<!|\.\.|(?:dnl|rem)(?![^\s]))"
+GAP = re.compile(rb"(?:[ \t]+" + MARKS + rb"+)?[ \t\r]*\n(?:\s|" + MARKS + rb")*|\s+")
 NO_WORD = bytes(i for i in range(128) if not chr(i).isalnum())
 
 
@@ -108,7 +111,7 @@ def all_rules() -> list[tuple[str, re.Pattern, int, float, tuple[str, ...]]]:
 
 
 def detections(text: str, rules: list[tuple]) -> list[tuple[str, int, int, float]]:
-    """Label, start, end and sureness of what stands after suppression. ``text`` is in lower case."""
+    """Label, start, end and sureness of what stands after suppression. ``text`` is in lower case, with single spaces."""
     found = []
     for label, pattern, priority, sure, (*words, near) in rules:
         if near in text and any(w in text for w in words):
@@ -156,7 +159,7 @@ def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                         if at < len(own) and own[at] == m.start() and last[np.searchsorted(last, m.end())] == m.end():
                             places.append(at)
                             base.add(label)
-                more = detections(text.decode("utf-8", "replace"), rules)
+                more = detections(GAP.sub(b" ", text).decode("utf-8", "replace"), rules)
                 labels = base | {d[0] for d in more}
                 score = max([0.8 * bool(base), *(d[3] for d in more)])
                 rows.append((len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score))

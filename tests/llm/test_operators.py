@@ -156,6 +156,17 @@ def test_license_labels(spark):
     assert got[5]["labels"] == "gpl,lgpl" and got[5]["base_labels"] == "gpl"
 
 
+def test_wrapped_license_statements(spark):
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that"]
+    isc = ["Permission to use, copy, modify, and/or distribute this software for any", "purpose with or without fee"]
+    public = ["This is released into the public", "domain."]
+    forms = ["{}\n{}", "{}\r\n{}", "# {}\n# {}", "/*\n * {}\n * {}\n */", "// {}\n//   {}", "/* {} */\n/* {} */", "** {}  **\n** {} **", "-- {}\n-- {}", "dnl {}\ndnl {}"]
+    cases = [(label, form.format(*lines)) for label, lines in (("bsd", bsd), ("isc", isc), ("public-domain", public)) for form in forms]
+    docs = spark.createDataFrame([(i, text, "s", "m") for i, (_, text) in enumerate(cases)], DOCS)
+    got = {r["id"]: r["labels"] for r in licenses.license_findings(docs).collect()}
+    assert got == {i: label for i, (label, _) in enumerate(cases)}
+
+
 def test_every_license_is_found_by_tag_and_name():
     tags = """0BSD AFL-3.0 AGPL-3.0-only Apache-2.0 APSL-2.0 Artistic-2.0 BSD-3-Clause BSL-1.0 BUSL-1.1 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0
         CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-2.0 EUPL-1.2 GFDL-1.3-only GPL-2.0+ ISC LGPL-2.1-or-later
