@@ -1,6 +1,6 @@
 """WARC archives written and indexed by Spark.
 
-Pages become WARC records in gzip-compressed text files, written and read by Spark's own file
+Pages become WARC response and revisit records in gzip-compressed text files, written and read by Spark's own file
 sources, so archives can lie in any store that Spark reaches. Indexing parses each archive
 by its Content-Length headers. Every archive yields *runs* of captures, sorted by URL key and
 time, one for each range of keys; a merge task reads the runs of its range and merges them
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
 FILE_BYTES = 32 << 20  # of payload in one archive, about
+HTTP_HEAD = 1 << 16  # bytes in which the HTTP headers of a record end
 SMALLEST_REVISIT = 100  # bytes; smaller payloads are stored again
 SAMPLED_KEYS = 10_000  # URL keys from which the ranges of the merge are chosen
 FIRST_CAPTURE = "2020-01-01 00:00:00"
-CAPTURE = "page_id long, url string, url_key string, captured string, payload_bytes long, payload_digest string"
+CAPTURE = "page_id long, url string, url_key string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def url_key(url: Column) -> Column:
@@ -32,20 +34,38 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, "\\.")), ","), F.lit(")"), F.substr(bare, F.length(host) + 1))
 
 
+def with_revisits(captures: DataFrame) -> DataFrame:
+    """Add ``record_type`` and ``refers_to``: equal payloads revisit the one with the smallest page id."""
+    large = captures.where(F.col("payload_bytes") >= SMALLEST_REVISIT)
+    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    again = (F.col("payload_bytes") >= SMALLEST_REVISIT) & (F.col("first") < F.col("page_id"))
+    out = captures.join(first, "payload_digest", "left")
+    return out.select(*captures.columns, F.when(again, "revisit").otherwise("response").alias("record_type"), F.when(again, F.col("first")).alias("refers_to"))
+
+
 def records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html", captured: Column | None = None) -> DataFrame:
-    """One WARC response record for each page, as ``value``. Null bodies are empty.
+    """One WARC record for each page, as ``value``: a response, or a revisit without the payload if an earlier page has it.
 
     Without ``captured`` (a timestamp), pages count as captured one a second in order of id.
+    Null bodies are empty.
     """
     seconds = F.unix_timestamp(F.lit(FIRST_CAPTURE)) + F.coalesce(F.col(id_col), F.lit(0))
     when = F.date_format(captured if captured is not None else F.timestamp_seconds(seconds), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     body = F.coalesce(F.col(body_col).cast("string"), F.lit(""))
-    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    safe = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\\r\\n]", "")
+    pages = pages.select(F.col(id_col).alias("page_id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\\r\\n]", "").alias("url"), when.alias("captured"), body.alias("body"), F.octet_length(body).alias("payload_bytes"), F.sha2(body, 256).alias("payload_digest"))
+    # Only ids and digests are compared; the bodies are joined to the revisits found.
+    again = with_revisits(pages.select("page_id", "payload_bytes", "payload_digest")).where("record_type = 'revisit'")
+    pages = pages.join(again.select("page_id", "payload_digest", "refers_to").distinct(), ["page_id", "payload_digest"], "left")
+    line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
+    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
+    revisit = F.col("refers_to").isNotNull()
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.col("payload_bytes").cast("string")), F.lit("\r\n"))
+    block = F.concat(http, F.when(revisit, "").otherwise(F.col("body")))
     return pages.select(F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: resource\r\n"), line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(">"))),
-        line("WARC-Target-URI", safe), line("WARC-Date", when), line("Content-Type", F.lit("text/html; charset=utf-8")),
-        line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body,
+        F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", urn("page_id")),
+        line("WARC-Target-URI", F.col("url")), line("WARC-Date", F.col("captured")), line("WARC-Payload-Digest", F.lit("sha256:"), F.col("payload_digest")),
+        F.when(revisit, F.concat(line("WARC-Refers-To", urn("refers_to")), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
+        line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block,
     ).alias("value"))
 
 
@@ -58,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, body_col: str = "html", **column
 
 
 def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and payload of every record of an uncompressed archive."""
+    """Headers and content block of every record of an uncompressed archive."""
     at, view = 0, memoryview(archive)
     while (end := archive.find(b"\r\n\r\n", at)) >= 0:
         lines = archive[at:end].decode("utf-8").split("\r\n")
@@ -108,12 +128,17 @@ class LoserTree:
 
 
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
-    """All captures of the archives in ``path``: sorted by ``part``, then within it by URL key, time and id.
+    """All captures of the archives in ``path``, as their records state them.
 
-    Columns: ``part``, ``page_id``, ``url``, ``url_key``, ``captured``, and bytes and bare
-    SHA-256 of the payload.
+    Columns: ``page_id``, ``url``, ``url_key``, ``captured``, bytes and bare SHA-256 of the
+    payload, ``record_type`` and, for revisits, the page that ``refers_to`` names.
     """
     files = spark.read.format("binaryFile").load(path)
+    kinds = {"page_id": pa.int64(), "url": pa.string(), "captured": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
+
+    def page(urn: str) -> int | None:
+        found = re.search(r"page:(-?\d+)", urn)
+        return int(found[1]) if found else None
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zlib
@@ -121,13 +146,16 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for h, body in parsed(zlib.decompress(content.as_buffer(), 47)):
-                    page = re.search(r"page:(-?\d+)", h["WARC-Record-ID"])
-                    rows.append((int(page[1]) if page else None, h["WARC-Target-URI"], h["WARC-Date"], len(body), hashlib.sha256(body).hexdigest()))
-                names = ["page_id", "url", "captured", "payload_bytes", "payload_digest"]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()))], names=names)
-
-    found = files.select("content").mapInArrow(captures, "page_id long, url string, captured string, payload_bytes long, payload_digest string")
+                for h, block in parsed(zlib.decompress(content.as_buffer(), 47)):
+                    head = bytes(block[:HTTP_HEAD]).split(b"\r\n\r\n", 1)[0]
+                    body = block[len(head) + 4 :]
+                    size, digest = len(body), hashlib.sha256(body).hexdigest()
+                    if h["WARC-Type"] == "revisit":
+                        size, digest = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1]), h["WARC-Payload-Digest"].removeprefix("sha256:")
+                    rows.append((page(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Date"], size, digest, h["WARC-Type"], page(h.get("WARC-Refers-To", ""))))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(kinds), kinds.values())], names=list(kinds))
+
+    found = files.select("content").mapInArrow(captures, "page_id long, url string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long")
     return found.withColumn("url_key", url_key(F.col("url"))).select(*[c.split()[0] for c in CAPTURE.split(", ")])
 
 
@@ -169,15 +197,6 @@ def merged_history(captures: DataFrame) -> DataFrame:
     def merge(group: tuple, table: pa.Table) -> pa.Table:
         merged = list(LoserTree([rows_of(b) for b in table["run"]], key))
         columns = {n: [r[n] for r in merged] for n in names}
-        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), **{n: pa.array(columns[n], pa.int64() if n in ("page_id", "payload_bytes") else pa.string()) for n in names}})
+        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), **{n: pa.array(columns[n], pa.int64() if n in ("page_id", "payload_bytes", "refers_to") else pa.string()) for n in names}})
 
     return captures.mapInArrow(runs, "part int, run binary").groupBy("part").applyInArrow(merge, f"part int, {CAPTURE}")
-
-
-def with_revisits(captures: DataFrame) -> DataFrame:
-    """Add ``record_type`` and ``refers_to``: equal payloads revisit the one with the smallest page id."""
-    large = captures.where(F.col("payload_bytes") >= SMALLEST_REVISIT)
-    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    again = (F.col("payload_bytes") >= SMALLEST_REVISIT) & (F.col("first") < F.col("page_id"))
-    out = captures.join(first, "payload_digest", "left")
-    return out.select(*captures.columns, F.when(again, "revisit").otherwise("response").alias("record_type"), F.when(again, F.col("first")).alias("refers_to"))

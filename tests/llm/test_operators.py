@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -120,8 +122,11 @@ def test_archives_round_trip(spark):
     history = warc.merged_history(warc.capture_index(spark, path))
     got = [(r["url_key"], r["page_id"]) for r in history.collect()]
     assert got == sorted(got) and len(got) == 5
-    kinds = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.with_revisits(history).collect()}
+    kinds = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in history.collect()}
     size = len(body.encode())
+    written = {h["WARC-Record-ID"]: (h["WARC-Type"], h.get("WARC-Refers-To"), body in bytes(block).decode()) for f in spark.read.format("binaryFile").load(path).collect() for h, block in warc.parsed(gzip.decompress(f["content"]))}
+    assert written["<urn:page:1>"] == ("response", None, True) and written["<urn:page:3>"] == ("revisit", "<urn:page:1>", False)
+    assert {r["payload_digest"] for r in history.where("page_id in (1, 3)").collect()} == {hashlib.sha256(body.encode()).hexdigest()}
     assert kinds == {1: (size, "response", None), 3: (size, "revisit", 1), 2: (0, "response", None), 4: (5, "response", None), 5: (5, "response", None)}
 
 
