@@ -22,6 +22,7 @@ FILE_BYTES = 32 << 20  # of payload in one archive, about
 HTTP_HEAD = 1 << 16  # bytes in which the HTTP headers of a record end
 SMALLEST_REVISIT = 100  # bytes; smaller payloads are stored again
 SAMPLED_KEYS = 10_000  # URL keys from which the ranges of the merge are chosen
+CAPTURES_A_PART = 50_000
 FIRST_CAPTURE = "2020-01-01 00:00:00"
 CAPTURE = "page_id long, url string, url_key string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -160,7 +161,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merged_history(captures: DataFrame) -> DataFrame:
-    """The captures in global order: by ``part``, and within a part by URL key, time and id.
+    """The captures in global order of URL key, time and id: by ``part``, then by ``position`` in it.
 
     Each input partition sorts its captures into one run for each key range. The tasks of
     the ranges merge these runs. A URL with very many captures is cut by time as well.
@@ -169,7 +170,7 @@ def merged_history(captures: DataFrame) -> DataFrame:
     rows = captures.count()
     some = captures.where(F.pmod(F.xxhash64(*order), F.lit(max(1, rows // SAMPLED_KEYS))) == 0).select("url_key", "captured").collect()
     keys = sorted((r[0], r[1]) for r in some)
-    parts = max(1, min(len(keys), rows // 50_000))
+    parts = max(1, min(len(keys), rows // CAPTURES_A_PART))
     cuts = [keys[len(keys) * i // parts] for i in range(1, parts)]
     names = captures.columns
     key = lambda r: (r["url_key"], r["captured"], -1 if r["page_id"] is None else r["page_id"])
@@ -197,6 +198,6 @@ def merged_history(captures: DataFrame) -> DataFrame:
     def merge(group: tuple, table: pa.Table) -> pa.Table:
         merged = list(LoserTree([rows_of(b) for b in table["run"]], key))
         columns = {n: [r[n] for r in merged] for n in names}
-        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), **{n: pa.array(columns[n], pa.int64() if n in ("page_id", "payload_bytes", "refers_to") else pa.string()) for n in names}})
+        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), "position": pa.array(range(len(merged)), pa.int64()), **{n: pa.array(columns[n], pa.int64() if n in ("page_id", "payload_bytes", "refers_to") else pa.string()) for n in names}})
 
-    return captures.mapInArrow(runs, "part int, run binary").groupBy("part").applyInArrow(merge, f"part int, {CAPTURE}")
+    return captures.mapInArrow(runs, "part int, run binary").groupBy("part").applyInArrow(merge, f"part int, position long, {CAPTURE}")

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
-from loadwright.llm import chat_format, decontamination, licenses, mixing, near_duplicates, quality_rules, toxicity, warc
+from loadwright.llm import chat_format, decontamination, licenses, mixing, near_duplicates, quality_rules, queries, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, m string"
 
@@ -130,6 +130,16 @@ def test_archives_round_trip(spark):
     assert kinds == {1: (size, "response", None), 3: (size, "revisit", 1), 2: (0, "response", None), 4: (5, "response", None), 5: (5, "response", None)}
 
 
+def test_archived_pages_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CAPTURES_A_PART", 10)
+    pages = spark.createDataFrame([(i, f"http://h{i * 7 % 40}.example/", "<p>" + "x" * 200 * (i % 3)) for i in range(60)], "page_id long, url string, html string")
+    pages.repartition(4).write.parquet(str(tmp_path / "pages.parquet"))
+    got = queries.archived_pages(spark, str(tmp_path)).repartition(5).collect()
+    placed = sorted(got, key=lambda r: (r["part"], r["position"]))
+    assert len({r["part"] for r in got}) > 1 and len({(r["part"], r["position"]) for r in got}) == 60
+    assert placed == sorted(got, key=lambda r: (r["url_key"], r["captured"], r["page_id"]))
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(4)
     for n in range(9):
