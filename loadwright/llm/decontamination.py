@@ -38,9 +38,9 @@ def starts(n: Column, length: int | Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Distinct windows of all items: fingerprint, length, phrase and the items that hold it."""
+    """Distinct windows of all items: fingerprint, length, phrase and the items that hold it. Null ids aren't listed."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), text_words(F.col(text_col)).alias("w"))
-    items = items.where(F.col("item").isNotNull() & (F.size("w") > 0)).withColumn("h", fingerprints(F.col("w")))
+    items = items.where(F.size("w") > 0).withColumn("h", fingerprints(F.col("w")))
     items = items.withColumn("length", F.least(F.size("w"), F.lit(WINDOW)))
     windows = items.select("item", "length", "w", "h", F.explode(starts(F.size("w"), F.col("length"))).alias("at"))
     part = lambda c: F.slice(c, F.col("at") + 1, F.col("length"))
@@ -60,7 +60,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """One row for each document: ``id``, ``n_words``, ``n_hit``, ``items`` (sorted), ``spans`` and ``contaminated``.
 
     ``n_hit`` counts words inside any occurring window, ``spans`` their places. A document is
-    contaminated if a twentieth of its words are hit. Null and empty texts have no words;
+    contaminated if a twentieth of its words are hit. Benchmark items without an id count too, but
+    aren't in ``items``. Null and empty texts have no words;
     rows equal in id and text get equal results.
     """
     windows = checkpointed(item_windows(benchmark))

@@ -78,6 +78,13 @@ def test_benchmark_windows(spark, monkeypatch):
     assert texts == {1: "see: end", 2: "a here", 3: "clean text", 4: None}
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    bench = spark.createDataFrame([(None, "secret question"), (None, "shared words"), (7, "shared words")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a secret question", "s", "m"), (2, "shared words", "s", "m"), (3, "clean", "s", "m")], DOCS)
+    got = sorted((r["id"], r["n_hit"], r["items"], r["contaminated"]) for r in decontamination.benchmark_hits(docs, bench).collect())
+    assert got == [(1, 2, [], True), (2, 2, ["7"], True), (3, 0, [], False)]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(words(rng, rng.randint(1, 60))), ["a", "b", "c", None][min(3, i % 7)], "m") for i in range(700)] + [(900, None, "a", "m")]
