@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,7 +23,7 @@ BLOCKS = 1024
 PLACE_BITS = 60  # the first 10 bits of a place are its block; each level of a walk looks 10 bits further
 MOST_REPEATS = 3
 SHARD_WORDS = 10_000_000
-MOST_SOURCES = 2000  # the plan of the mix has about 12 KB for each source and is broadcast
+MOST_SOURCES = 2000  # the plan of the mix has about 12 KB for each source; up to here it is broadcast, beyond it is a table
 
 
 def shared_targets(sizes: Sequence[int], weights: Sequence[float], most: int = MOST_REPEATS) -> list[float]:
@@ -83,6 +84,49 @@ def walked(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def plan_table(sizes: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
+    """The plan of any number of sources, one row each. Every ``MOST_SOURCES`` of them divide their blocks among all shards."""
+    totals = sizes.groupBy(F.col("source").alias("s")).agg(F.sum("size").alias("source_size"))
+    totals = checkpointed(totals.orderBy(F.col("s").asc_nulls_last()).withColumn("row", F.monotonically_increasing_id()))
+    counts = sorted(totals.groupBy(F.shiftright("row", 33)).count().collect())
+    before = [(p, sum(c for _, c in counts[:k])) for k, (p, _) in enumerate(counts)]
+    before = F.broadcast(sizes.sparkSession.createDataFrame(before, "p long, before long"))
+    i = F.col("before") + F.col("row") % (1 << 33)
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (i % len(weights)).cast("int"))
+    sources = checkpointed(totals.join(before, F.shiftright("row", 33) == F.col("p")).select(i.alias("i"), "s", "source_size", weight.alias("weight")))
+
+    words = sources.agg(F.sum("source_size")).first()[0]
+    most, share, full = MOST_REPEATS * F.col("source_size"), F.lit(0.0), -1
+    while True:  # as in shared_targets: what full sources can't take raises the share of the others
+        capped = share > most
+        n, taken, open_ = sources.where("source_size > 0").agg(F.count_if(capped), F.sum(F.when(capped, most)), F.sum(F.when(~capped, F.col("weight")))).first()
+        if n == full or not open_:
+            break
+        full, share = n, F.lit(float(words - (taken or 0))) * F.col("weight") / F.lit(open_)
+    target = F.least(most.cast("double"), share)
+    copies = F.when(F.col("source_size") > 0, F.floor(target / F.greatest("source_size", F.lit(1)))).otherwise(0).cast("int")
+    plan = sources.select("i", "s", "source_size", target.alias("target"), copies.alias("copies"))
+    none = F.array().cast("array<struct<start:long,size:long>>")
+    plan = plan.withColumn("rest", F.floor(F.col("target") - F.col("copies") * F.col("source_size"))).withColumns({
+        "left": F.col("rest"), "fits": none, "end": F.lit(None).cast("long"), "start": F.lit(0).cast("long"), "at": F.lit(0).cast("long"), "shift": F.lit(PLACE_BITS - 10),
+    })
+    plan = checkpointed(plan)
+    while not plan.where("shift is not null").isEmpty():
+        plan = checkpointed(walked(sizes, plan))
+
+    shards = max(1, min(BLOCKS, int(words // SHARD_WORDS)))
+    last = F.when(F.col("rest") == 0, 0).when(F.col("end").isNull(), BLOCKS).otherwise(F.shiftright("end", PLACE_BITS - 10) + 1)
+    plan = plan.select("i", "s", "source_size", "target", "copies", "fits", (F.col("copies") * BLOCKS + last).cast("long").alias("quota"))
+
+    def dealt(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("i")
+        split = split_quotas(table["quota"].to_numpy(), shards, np.random.Generator(np.random.PCG64([seed, key[0].as_py()])))
+        return pa.table({"i": table["i"], "shard_of": pa.array([np.repeat(np.arange(shards, dtype=np.int32), n) for n in split.T], pa.list_(pa.int32()))})
+
+    shard_of = plan.select("i", "quota", F.floor(F.col("i") / MOST_SOURCES).alias("g")).groupBy("g").applyInArrow(dealt, "i long, shard_of array<int>")
+    return plan.join(shard_of, "i").drop("i", "quota")
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = (1, 2, 3), seed: int = 1) -> DataFrame:
     """``id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``shards`` and ``taken`` of every document.
 
@@ -99,7 +143,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     sizes = checkpointed(sizes.withColumn("unit", F.sum("size").over(Window.partitionBy("source", "place"))))
     per_source = [tuple(r) for r in sizes.groupBy("source").agg(F.sum("size")).take(MOST_SOURCES + 1)]
     if len(per_source) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
+        return drawn_copies(sizes, plan_table(sizes, weights, seed))
     per_source.sort(key=lambda r: (r[0] is None, r[0] or ""))
     targets = shared_targets([r[1] for r in per_source], [weights[i % len(weights)] for i in range(len(per_source))])
     spark, kind = docs.sparkSession, sizes.schema["source"].dataType.simpleString()
@@ -118,7 +162,12 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     split = split_quotas(quotas, shards, np.random.Generator(np.random.PCG64(seed))) if len(quotas) else np.zeros((1, 0), int)
     plan = [(*r[1:5], r[7], np.repeat(np.arange(shards), split[:, i]).tolist()) for i, r in enumerate(rows)]
     plan = spark.createDataFrame(plan, f"s {kind}, source_size long, target double, copies int, fits array<struct<start:long,size:long>>, shard_of array<int>")
-    out = sizes.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s")))
+    return drawn_copies(sizes, F.broadcast(plan))
+
+
+def drawn_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """What the plan of its source takes of every document."""
+    out = sizes.join(plan, F.col("source").eqNullSafe(F.col("s")))
     largest = F.aggregate("fits", F.lit(0).cast("long"), lambda most, f: F.when(f["start"] <= F.col("place"), f["size"]).otherwise(most))
     n = F.col("copies") + ((F.col("unit") > 0) & (F.col("unit") <= largest)).cast("int")
     block = F.shiftright("place", PLACE_BITS - 10).cast("int")

@@ -112,6 +112,18 @@ def test_mix_passes_over_documents_that_do_not_fit(spark):
         assert len({len(r["shards"]) for r in out if r["id"] == 902}) == 1
 
 
+def test_mix_of_very_many_sources(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, "w " * rng.randint(1, 60), ["a", "b", "c", "d", None][min(4, i % 9)], "m") for i in range(300)], DOCS)
+    few = {r["id"]: (r["target"], r["taken"]) for r in mixing.mixed(docs).collect()}
+    monkeypatch.setattr(mixing, "MOST_SOURCES", 3)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 2000)
+    many = mixing.mixed(docs).collect()
+    assert {r["id"]: (r["target"], r["taken"]) for r in many} == few
+    assert all(len(r["shards"]) * r["size"] == r["taken"] and None not in r["shards"] for r in many)
+    assert len({s for r in many for s in r["shards"]}) > 1
+
+
 def test_hypergeometric_split_is_exact():
     import numpy as np
 
