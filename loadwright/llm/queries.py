@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir, read_table
-from loadwright.llm import decontamination, licenses, mixing, near_duplicates, quality_rules, suffix_buckets, suffix_trees, toxicity, warc
+from loadwright.llm import decontamination, licenses, mixing, near_duplicates, quality_rules, shards, suffix_buckets, suffix_trees, token_alignment, toxicity, warc
 from loadwright.llm.storage import checkpointed
 
 
@@ -66,3 +66,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     out = toxicity.scored(docs, toxicity.fitted(docs, labels)).withColumnRenamed("id", "doc_id")
     return out.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, for 40 shards with nearly equal bytes."""
+    out = shards.sharded(read_table(spark, folder, "documents"), 40).withColumnRenamed("id", "doc_id")
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return token_alignment.token_links(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
