@@ -8,7 +8,7 @@ Groups are found by divide and conquer. Neither vocabulary has a token that goes
 space behind other text, so texts are first cut there, and each distinct chunk of a block of
 documents is tokenized once. Within a chunk, the common ends nearest to its middle are located
 by bisection; what lies between them has no cut and is a group, and both sides are searched
-in the same way.
+in the same way. Numpy does this for all chunks at once.
 
 How often a pair is linked in the whole corpus is counted from one row for each pair and
 block. The counts return to the blocks, whose documents wait as packed chunk numbers, so no
@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -33,8 +32,9 @@ from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
 
-CHUNKS = 300_000  # distinct chunks of a block; they bound a task's memory
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+CHUNKS = 200_000  # distinct chunks of a block; they bound a task's memory
+SLICE = 20_000  # chunks that are tokenized at once
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACE_INSIDE = re.compile(r"\S ")
 SPACE_SIGN = "▁"
 
@@ -79,25 +79,36 @@ class TokenizerPair:
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode("utf-8")
 
     def chunks(self, text: str) -> list[str]:
-        """The text after one space, cut where both tokenizers always end a token."""
-        return BEFORE_WORD.split(" " + text) if self.cuts_at_words else [" " + text]
+        """The text cut where both tokenizers always end a token. Each chunk stands behind one space."""
+        return BETWEEN_WORDS.split(text) if self.cuts_at_words else [text]
 
     def tokens(self, chunks: Sequence[str]) -> Tokens:
         """Tokens of every chunk; none if one of the tokenizers doesn't give its bytes back."""
-        flat, sizes = ([], []), ([], [])
-        for at in range(0, len(chunks), 5000):
-            some = chunks[at : at + 5000]
-            # The second tokenizer puts the leading space there by itself.
-            sides = [e.ids for e in self.a.encode_batch_fast(some, add_special_tokens=False)], self.b.encode([c[1:] for c in some], num_threads=1)
-            back = [[b"".join(map(texts.__getitem__, ids)) for ids in side] for texts, side in zip((self.a_bytes, self.b_bytes), sides)]
-            for i, (chunk, a, b) in enumerate(zip(some, *back)):
-                if not a == b == chunk.encode("utf-8"):
+        spaced = [" " + c for c in chunks]
+        # The second tokenizer puts the leading space there by itself.
+        sides = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)], self.b.encode(chunks, num_threads=1)
+        back = lambda texts, ids: b"".join(map(texts.__getitem__, ids))
+        whole, all_texts = "".join(spaced).encode("utf-8"), (self.a_bytes, self.b_bytes)
+        if any(back(texts, chain.from_iterable(side)) != whole for texts, side in zip(all_texts, sides)):
+            for i, chunk in enumerate(spaced):
+                if any(back(texts, side[i]) != chunk.encode("utf-8") for texts, side in zip(all_texts, sides)):
                     sides[0][i] = sides[1][i] = []
-            for side, ids, n in zip(sides, flat, sizes):
-                ids.extend(chain.from_iterable(side))
-                n.extend(map(len, side))
-        (a, b), (a_sizes, b_sizes) = ([np.array(x, np.int64) for x in side] for side in (flat, sizes))
-        return Tokens(a, np.cumsum(self.a_lengths[a]), a_sizes, b, np.cumsum(self.b_lengths[b]), b_sizes)
+        sizes = [np.fromiter(map(len, side), np.int64, len(chunks)) for side in sides]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(sides, sizes))
+        return Tokens(a, np.cumsum(self.a_lengths[a]), sizes[0], b, np.cumsum(self.b_lengths[b]), sizes[1])
+
+    def aligned(self, chunks: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The groups of every chunk as text, its counts, and the links of all chunks in their order."""
+        t = self.tokens(chunks)
+        a_last, b_last = last_of_groups(t)
+        # Between two neighbouring ends of either kind lie the bytes that one pair shares.
+        is_end = np.zeros(t.a_ends[-1] + 1 if len(t.a) else 0, bool)
+        is_end[t.a_ends] = is_end[t.b_ends] = True
+        ends = np.flatnonzero(is_end)
+        links = (t.a[np.searchsorted(t.a_ends, ends)] << 32) | t.b[np.searchsorted(t.b_ends, ends)]
+        groups = summed(a_last.astype(np.int64), t.a_sizes)
+        counts = np.stack([t.a_sizes, t.b_sizes, groups, t.a_sizes + t.b_sizes - groups], axis=1)
+        return self.group_texts(t, a_last, b_last), counts, links
 
     def group_texts(self, t: Tokens, a_last: np.ndarray, b_last: np.ndarray) -> list[str]:
         """The groups of every chunk as text, such as ``5,7|3;9|4,8``."""
@@ -123,43 +134,39 @@ class Tokens:
     b_sizes: np.ndarray
 
 
-def group_ends(a: Sequence[int], b: Sequence[int], a0: int, a1: int, b0: int, b1: int) -> Iterator[tuple[int, int]]:
-    """Last tokens of the groups between common ends, in any order.
+def nearest_common(t: Tokens, start: np.ndarray, step: int, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each start on, the first token of ``a`` that ends where one of ``b`` does, and the latter.
 
-    ``a`` and ``b`` hold the sorted ends of the tokens. Tokens a0 to a1 and b0 to b1 cover the
-    same bytes.
+    Ends are located by bisection. The search gives up at ``stop``.
     """
-    sought = [(a0, a1, b0, b1)]
-    while sought:
-        a0, a1, b0, b1 = sought.pop()
-        middle = (a0 + a1) // 2
-        # The common ends nearest to the middle: the last one before it and the first one from it on.
-        low = middle - 1
-        while low >= a0 and b[low_b := bisect_left(b, a[low], b0, b1)] != a[low]:
-            low -= 1
-        high = middle
-        while b[high_b := bisect_left(b, a[high], b0, b1)] != a[high]:
-            high += 1
-        yield high, high_b
-        if low >= a0:
-            sought.append((a0, low + 1, b0, low_b + 1))
-        if high + 1 < a1:
-            sought.append((high + 1, a1, high_b + 1, b1))
+    at, other, open_ = start.copy(), np.full(len(start), -1), np.flatnonzero(start != stop)
+    while len(open_):
+        ends = t.a_ends[at[open_]]
+        found = np.searchsorted(t.b_ends, ends)
+        common = t.b_ends[found] == ends
+        other[open_[common]] = found[common]
+        open_ = open_[~common]
+        at[open_] += step
+        open_ = open_[at[open_] != stop[open_]]
+    return at, other
 
 
 def last_of_groups(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each token is the last of its group, for both tokenizers."""
+    """Whether each token is the last of its group, for both tokenizers.
+
+    All open intervals are divided at once. What lies between the common ends next to an
+    interval's middle is one group; the parts before and after it stay open.
+    """
     a_last, b_last = np.zeros(len(t.a), bool), np.zeros(len(t.b), bool)
-    a1, b1 = np.cumsum(t.a_sizes), np.cumsum(t.b_sizes)
-    some = t.a_sizes > 0
-    a_last[a1[some] - 1], b_last[b1[some] - 1] = True, True
-    several = (t.a_sizes > 1) & (t.b_sizes > 1)  # a single token leaves nothing to cut
-    a_ends, b_ends, found = t.a_ends.tolist(), t.b_ends.tolist(), []
-    for bounds in np.stack([a1 - t.a_sizes, a1, b1 - t.b_sizes, b1], axis=1)[several].tolist():
-        found.extend(group_ends(a_ends, b_ends, *bounds))
-    if found:
-        at = np.array(found)
-        a_last[at[:, 0]], b_last[at[:, 1]] = True, True
+    after = np.cumsum(t.a_sizes)
+    first, after = (after - t.a_sizes)[t.a_sizes > 0], after[t.a_sizes > 0]
+    while len(first):
+        middle = (first + after) // 2
+        low, _ = nearest_common(t, middle - 1, -1, first - 1)
+        high, high_b = nearest_common(t, middle, 1, after)
+        a_last[high], b_last[high_b] = True, True
+        left, right = low >= first, high + 1 < after
+        first, after = np.append(first[left], high[right] + 1), np.append(low[left] + 1, after[right])
     return a_last, b_last
 
 
@@ -183,23 +190,23 @@ class Block:
 
     def row(self, name: str) -> dict:
         """The block as one row of ``BLOCK``; documents with a chunk that didn't come back have no tokens."""
-        t = self.pair.tokens(list(self.numbers))
-        a_last, b_last = last_of_groups(t)
-        texts = self.pair.group_texts(t, a_last, b_last)
-        # Between two neighbouring ends of either kind lie the bytes that one pair shares.
-        ends = np.union1d(t.a_ends, t.b_ends)
-        links = (t.a[np.searchsorted(t.a_ends, ends)] << 32) | t.b[np.searchsorted(t.b_ends, ends)]
-        groups = summed(a_last.astype(np.int64), t.a_sizes)
-        per_chunk = t.a_sizes + t.b_sizes - groups  # links
+        chunks, texts, counts, links = list(self.numbers), [], [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(chunks), SLICE):
+            some = self.pair.aligned(chunks[at : at + SLICE])
+            texts += some[0]
+            counts.append(some[1])
+            links.append(some[2])
+        counts, links = np.concatenate(counts), np.concatenate(links)
+        per_chunk = counts[:, 3]
         sizes, codes = np.array([len(d) for d in self.docs], np.int64), np.concatenate([np.zeros(0, np.int32), *self.docs])
-        bad = summed((t.a_sizes == 0)[codes].astype(np.int64), sizes) > 0
+        bad = summed((counts[:, 0] == 0)[codes].astype(np.int64), sizes) > 0
         codes, sizes = codes[np.repeat(~bad, sizes)], np.where(bad, 0, sizes)
-        counts = summed(np.stack([t.a_sizes, t.b_sizes, groups, per_chunk], axis=1)[codes], sizes)
+        sums = summed(counts[codes], sizes)
         digest = lambda d: hashlib.sha256(";".join(map(texts.__getitem__, d.tolist())).encode()).hexdigest()
         pairs, place = np.unique(links, return_inverse=True)
         times = np.repeat(np.bincount(codes, minlength=len(texts)), per_chunk)
         return {
-            "block": name, "ids": self.ids, "n_chunks": sizes, **dict(zip(COUNTS, counts.T)),
+            "block": name, "ids": self.ids, "n_chunks": sizes, **dict(zip(COUNTS, sums.T)),
             "groups": [digest(d) if n else "" for d, n in zip(self.docs, sizes)],
             "codes": packed(codes), "chunks": packed(per_chunk), "links": packed(place),
             "pairs": pairs, "times": np.bincount(place, times, len(pairs)).astype(np.int64),

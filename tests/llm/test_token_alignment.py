@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loadwright.io import read_table
@@ -76,8 +77,9 @@ def test_groups_lie_between_common_ends():
     for _ in range(300):
         end = rng.randint(1, 40)
         a, b = (sorted({end, *(rng.randint(1, end) for _ in range(rng.randint(0, 12)))}) for _ in range(2))
-        got = sorted(token_alignment.group_ends(a, b, 0, len(a), 0, len(b)))
-        assert got == [(a.index(e), b.index(e)) for e in sorted(set(a) & set(b))]
+        tokens = token_alignment.Tokens(np.array(a), np.array(a), np.array([len(a)]), np.array(b), np.array(b), np.array([len(b)]))
+        for ends, last in zip((a, b), token_alignment.last_of_groups(tokens)):
+            assert [e for e, x in zip(ends, last) if x] == sorted(set(a) & set(b))
 
 
 def test_no_documents(spark):
