@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
 
-CHUNKS = 200_000  # distinct chunks of a block; they bound a task's memory
-SLICE = 20_000  # chunks that are tokenized at once
+CHUNKS = 150_000  # distinct chunks of a block; they bound a task's memory
+SLICE = 5_000  # chunks that are tokenized at once
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACE_INSIDE = re.compile(r"\S ")
 SPACE_SIGN = "▁"
