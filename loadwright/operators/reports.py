@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.calendar import DEFAULT_FIRST_DAY, period_labels
@@ -162,3 +162,32 @@ def late_arrivals(typed: DataFrame) -> DataFrame:
         .groupBy("city", F.date_format("date", "yyyy-MM").alias("atr_month"), bucket.alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("rows"), F.max(lag).alias("max_lag"))
     )
+
+
+def fx_daily_rates(rates: DataFrame) -> DataFrame:
+    """The rate that applies on each day: that of the day, else the last one before it.
+
+    A currency starts with its first rate; all end on the latest day that has any rate.
+    """
+    known = rates.where(F.col("exchange_rate").isNotNull())
+    last = known.agg(F.max("date")).first()[0]
+    following = F.lead("date").over(Window.partitionBy("currency").orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last).cast("date"))
+    held = known.select("currency", "base_currency", "exchange_rate", F.col("date").alias("rate_date"), until.alias("until"))
+    return held.select(F.explode(F.sequence("rate_date", "until")).alias("date"), "currency", "base_currency", "exchange_rate", "rate_date")
+
+
+def fetch_failures(request_log: DataFrame) -> DataFrame:
+    """Failed and unanswered calls by day and status, beside all calls of the day.
+
+    Log rows with the same ``request_id`` are one call.
+    """
+    calls = request_log.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+    counted = calls.groupBy("day", "http_status").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("site_id").alias("sites"),
+        F.min("requested_at").alias("first_at"),
+        F.max("requested_at").alias("last_at"),
+    )
+    whole_day = counted.withColumn("day_calls", F.sum("calls").over(Window.partitionBy("day")))
+    return whole_day.where(~F.col("http_status").eqNullSafe(F.lit(200)))

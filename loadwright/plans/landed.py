@@ -3,7 +3,7 @@
 ``base_dir`` holds one Parquet folder per table (``sites``, ``weather_payloads``,
 ``weather_staging``, ``weather_fact``, ``fx_payloads``, ``source_systems``,
 ``calendar_days``, ``load_log``, ``contract_columns``, ``catalog_columns``, and the recorded
-API responses ``weather_archive`` and ``fx_archive``). Jobs that
+API responses ``weather_archive`` and ``fx_archive``, and the ``request_log`` of earlier calls). Jobs that
 write (staging, final tables, CSV exports, logs) do so in a fresh warehouse folder under
 the session's work root and return what they wrote, read back.
 """
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from loadwright.contracts import EZB_FX, WEATHER_DAILY
 from loadwright.functions import calendar as cal
 from loadwright.io import read_table
-from loadwright.operators import align, calendar, merge, quality, reports
+from loadwright.operators import align, calendar, climate, history, merge, names, places, quality, reports
 from loadwright.plans import fx as fx_jobs
-from loadwright.plans import live, nightly
+from loadwright.plans import changes, live, nightly
 from loadwright.plans import weather as wx
 from loadwright.plans.common import key_buckets, run_date, run_time
 from loadwright.plans.fact_load import final_rows
@@ -30,7 +30,7 @@ from loadwright.sinks.audit import load_audit_summary
 from loadwright.sinks.csv import read_csv, write_csv
 from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
 from loadwright.sources import fx as fx_src
-from loadwright.sources.fetch import RecordedResponses
+from loadwright.sources.fetch import RecordedResponses, answered
 from loadwright.sources import weather as wx_src
 from loadwright.functions.casts import wall_time
 
@@ -218,7 +218,9 @@ def staging_to_fact(spark: SparkSession, base_dir: str, now: dt.datetime | None
 
 def fact_merge(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The upsert step alone: resolved staged rows merged into the stored final table."""
-    return staging_to_fact(spark, base_dir, now)
+    wh = _continued_warehouse(spark, base_dir, "fact_merge")
+    wx.merge_staged(wh, _t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "source_systems"), now)
+    return final_rows(wh, WEATHER_DAILY)
 
 
 def run_audit_rows(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -272,6 +274,23 @@ def max_source_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.max_source_id(_t(spark, base_dir, "source_systems"))
 
 
+def monthly_weather_refresh(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the staged batch and summarise anew the months and cities that it touched."""
+    wh = _continued_warehouse(spark, base_dir, "monthly_weather_refresh")
+    return changes.load_and_refresh_summaries(wh, _t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "source_systems"), now)
+
+
+def weather_change_export(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the staged batch and export the rows of the final table that it changed."""
+    wh = _continued_warehouse(spark, base_dir, "weather_change_export")
+    path = wh.path("export", "weather_changes_csv")
+    return changes.load_and_export_changes(wh, _t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "source_systems"), path, now)
+
+
+def staged_city_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return names.staged_city_match(_t(spark, base_dir, "weather_staging"), _t(spark, base_dir, "sites"))
+
+
 # ---- landed weather payloads ----------------------------------------------------------
 def weather_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day rows as text, numbers exactly as the response wrote them."""
@@ -327,6 +346,13 @@ def weather_to_csv(spark: SparkSession, base_dir: str, dts: dt.datetime | None =
     return out
 
 
+def weather_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each city's daily weather, with the time for which it held."""
+    wh = Warehouse.fresh(spark, "weather_history")
+    history.add_to_history(wh, _t(spark, base_dir, "weather_payloads"))
+    return history.stored_history(wh)
+
+
 # ---- sites and requests ---------------------------------------------------------------
 def weather_requests(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Requests for the active sites; skipped sites are reported with their reason."""
@@ -347,6 +373,14 @@ def duplicate_site_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return wx_src.duplicate_site_cities(_t(spark, base_dir, "sites"))
 
 
+def nearest_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.nearest_sites(_t(spark, base_dir, "sites"))
+
+
+def fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fetch_failures(_t(spark, base_dir, "request_log"))
+
+
 def weather_backfill_requests(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Requests for those wanted days only that the final table doesn't hold yet."""
     requests, _ = wx_src.weather_requests(_t(spark, base_dir, "sites"), run_date(as_of))
@@ -373,10 +407,19 @@ def weather_fetch(spark: SparkSession, base_dir: str, now: dt.datetime | None =
     return live.land_weather(wh, _t(spark, base_dir, "sites"), _recorded_weather(spark, base_dir), run_time(now))
 
 
-def fetch_payloads(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Send one rate request for each period and land status and body once for each."""
-    wh = Warehouse.fresh(spark, "fetch_payloads")
-    return live.land_fx(wh, fx_requests(spark, base_dir), _recorded_rates(spark, base_dir), run_time(now))
+def fetch_payloads(
+    spark: SparkSession, base_dir: str, now: dt.datetime | None = None, stop_on_error: bool = False, warehouse: str | None = None
+) -> DataFrame:
+    """Send each weather request once and land status and body as they come, null if there was no response.
+
+    With the ``warehouse`` and ``now`` of an earlier run, only requests without a response are
+    sent. With ``stop_on_error``, an error status makes the run fail once all is landed.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "fetch_payloads")
+    sites, recorded = _t(spark, base_dir, "sites"), _recorded_weather(spark, base_dir)
+    landed = live.land_weather(wh, sites, recorded, run_time(now), stop_on_error=stop_on_error)
+    response = [F.when(answered(), F.col(c)).alias(c) for c in ("http_status", "body")]
+    return landed.select("site_id", "city", "start_date", "end_date", "requested_at", *response)
 
 
 def weather_fetch_to_table(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -482,6 +525,10 @@ def fx_cross_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.fx_cross_rates(_fx_rates(spark, base_dir))
 
 
+def fx_daily_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fx_daily_rates(_fx_rates(spark, base_dir))
+
+
 def fx_latest_rates(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return reports.fx_latest_rates(_fx_rates(spark, base_dir), run_date(as_of))
 
@@ -527,6 +574,16 @@ def weather_day_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weather_day_gaps(_t(spark, base_dir, "weather_fact"))
 
 
+def usual_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return climate.usual_weather(_t(spark, base_dir, "weather_fact"))
+
+
+def rain_last_30_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running rain of each city, from the row of each city and date that was loaded last."""
+    fact = merge.latest_per_key(_t(spark, base_dir, "weather_fact"), WEATHER_DAILY.model.key_names, ["load_dts", "id"], ["rain_sum"])
+    return climate.running_rain(fact)
+
+
 def fact_key_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.fact_key_repeats(_t(spark, base_dir, "weather_fact"))
 

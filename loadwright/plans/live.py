@@ -24,16 +24,18 @@ Transport = Callable[[str], tuple[int, str]] | RecordedResponses
 
 
 def landed_payloads(
-    wh: Warehouse, requests: DataFrame, url: Column, transport: Transport, contract: Contract, now: dt.datetime, connections: int
+    wh: Warehouse, requests: DataFrame, url: Column, transport: Transport, contract: Contract, now: dt.datetime, connections: int,
+    stop_on_error: bool = False,
 ) -> DataFrame:
     """Fetch the requests of one run; the result has the columns of a landed payload table."""
     named = requests.withColumn("url", url).withColumn("requested_at", wall_time(now))
     folder = wh.path("landing", f"{contract.final.table}/{now:%Y%m%dT%H%M%S}")
-    return fetch_payloads(named, transport, folder, connections, abort_on_error=False, key=["payload_id", "url"])
+    return fetch_payloads(named, transport, folder, connections, abort_on_error=stop_on_error, key=["payload_id", "url"])
 
 
 def land_weather(
-    wh: Warehouse, sites: DataFrame, transport: Transport, now: dt.datetime, contract: Contract = WEATHER_DAILY, connections: int = 8
+    wh: Warehouse, sites: DataFrame, transport: Transport, now: dt.datetime, contract: Contract = WEATHER_DAILY, connections: int = 8,
+    stop_on_error: bool = False,
 ) -> DataFrame:
     """Request the wanted days of all active sites and land the responses.
 
@@ -43,7 +45,7 @@ def land_weather(
     requests, skipped = weather_requests(sites, now.date(), contract)
     wh.write_table(skipped.withColumn("execution_date", wall_time(now)), "audit", "skipped_sites", "append")
     requests = requests.withColumn("payload_id", F.col("site_id"))
-    return landed_payloads(wh, requests, weather_request_url(contract), transport, contract, now, connections)
+    return landed_payloads(wh, requests, weather_request_url(contract), transport, contract, now, connections, stop_on_error)
 
 
 def land_fx(

@@ -189,7 +189,29 @@ def _audit_for(contract: Contract, now: dt.datetime) -> AuditTrail:
     return AuditTrail(contract.name, contract.source.system, now, contract.final.table)
 
 
+def written_resolution(wh: Warehouse, typed: DataFrame, contract: Contract) -> tuple[DataFrame, list[int]]:
+    """The resolved keys of a staged batch, written once, and the months that will be merged."""
+    path, seen = wh.scratch("resolved_staging"), Observation("resolution")
+    periods = F.collect_set(F.when(~F.col("tie"), month_of(contract.date_key))).alias("periods")
+    staged_resolution(typed, contract).observe(seen, periods).write.parquet(path)
+    return wh.spark.read.parquet(path), list(seen.get.get("periods", []))
+
+
 # ---- jobs --------------------------------------------------------------------------
+def merge_staged(
+    wh: Warehouse, raw_staging: DataFrame, source_systems: DataFrame, now: dt.datetime | None = None, contract: Contract = WEATHER_DAILY
+) -> MergeCounts:
+    """Upsert a staged text batch into the final table, without quarantine and audit.
+
+    Rows that can't be loaded are left out: those without a key or with an over-long one, and
+    keys tied at their latest ``received_at``.
+    """
+    now = run_time(now)
+    resolved, periods = written_resolution(wh, typed_staging(raw_staging, contract), contract)
+    source_id = resolve_source_id(wh, source_systems, contract.source.system, now)
+    return merge_into_final(wh, resolved.where(~F.col("tie")).select(*contract.model.names), contract, now, source_id, periods)
+
+
 def load_staging_to_fact(
     wh: Warehouse,
     raw_staging: DataFrame,
@@ -210,19 +232,7 @@ def load_staging_to_fact(
     # batch size is a plain count (answered from Parquet footers for a landed table).
     batch_rows = raw_staging.count()
 
-    resolved_path = wh.scratch("resolved_staging")
-    res_obs = Observation("resolution")
-    (
-        staged_resolution(typed, contract)
-        .observe(
-            res_obs,
-            F.count_if(F.col("tie")).alias("tied"),
-            F.collect_set(F.when(~F.col("tie"), month_of(contract.date_key))).alias("periods"),
-        )
-        .write.mode("overwrite")
-        .parquet(resolved_path)
-    )
-    resolved = wh.spark.read.parquet(resolved_path)
+    resolved, periods = written_resolution(wh, typed, contract)
     audit.step("staging_load", batch_rows)
 
     keys = contract.model.key_names
@@ -249,7 +259,7 @@ def load_staging_to_fact(
 
     winners = resolved.where(~F.col("tie")).select(*values)
     source_id = resolve_source_id(wh, source_systems, contract.source.system, now)
-    counts = merge_into_final(wh, winners, contract, now, source_id, list(res_obs.get.get("periods", [])))
+    counts = merge_into_final(wh, winners, contract, now, source_id, periods)
     audit.step("merge_updated", counts.updated)
     audit.step("merge_inserted", counts.inserted)
     audit.step("quarantined", q_obs.get.get("rows", 0))
@@ -391,6 +401,7 @@ __all__ = [
     "staging_latest",
     "staged_resolution",
     "payload_winners",
+    "merge_staged",
     "load_staging_to_fact",
     "load_payloads_to_fact",
     "load_new_payloads",

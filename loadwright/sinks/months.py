@@ -56,11 +56,18 @@ class MonthTable:
             return None
         return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
 
-    def folders(self) -> dict[int, str | None]:
-        """The current folder of every published month; None for a month left without rows."""
+    def version(self) -> int:
+        """The number of the last publish; 0 before the first one."""
+        log = self.manifest()
+        return (log.agg(F.max("version")).first()[0] or 0) if log is not None else 0
+
+    def folders(self, version: int | None = None) -> dict[int, str | None]:
+        """The current folder of every published month, or that of an earlier version; None for a month left without rows."""
         log = self.manifest()
         if log is None:
             return {}
+        if version is not None:
+            log = log.where(F.col("version") <= version)
         latest = log.where("month is not null").groupBy("month").agg(F.max(F.struct("version", "folder")).alias("last"))
         return {r["month"]: r["last"]["folder"] for r in latest.collect()}
 
@@ -78,9 +85,9 @@ class MonthTable:
             rows = rows.where(month.isNull() | ~month.isin(without))
         return rows
 
-    def read(self, months: list[int] | None = None) -> DataFrame:
-        """The current rows, of all months or of some."""
-        current = self.folders()
+    def read(self, months: list[int] | None = None, version: int | None = None) -> DataFrame:
+        """The current rows or those of an earlier version, of all months or of some."""
+        current = self.folders(version)
         paths = [f for m, f in sorted(current.items()) if f and (months is None or m in months)]
         if months is None:
             rows = self.stored_rows(without=sorted(current))
@@ -121,7 +128,6 @@ class MonthTable:
         self._append([(None, None, max_id)])
 
     def _append(self, entries: list[tuple]) -> None:
-        log = self.manifest()
-        version = ((log.agg(F.max("version")).first()[0] or 0) if log is not None else 0) + 1
+        version = self.version() + 1
         # One file, which appears whole or not at all.
         self.spark.createDataFrame([(version, *e) for e in entries], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)

@@ -4,8 +4,8 @@
 number of concurrent connections) and calls a *transport* for each row inside
 ``mapInPandas``. The responses are written to a landing folder in the same action, so later
 reads never repeat a GET. Connection failures land as rows with status 0. A rerun on the same
-landing folder calls only what has no answer yet: what was never landed, failed to connect,
-or met a busy or broken server.
+landing folder calls only what has no response yet: what was never landed or failed to
+connect. An error status is a response.
 
 A transport is any picklable callable ``transport(url) -> (status, body)``.
 ``HttpTransport`` does live GETs with a timeout; ``FolderTransport`` answers from files
@@ -35,7 +35,6 @@ from loadwright.contracts import EZB_FX, WEATHER_DAILY, Contract
 from loadwright.io import path_exists
 
 NO_CONNECTION = 0
-TRY_LATER = 429
 
 RESPONSE_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
@@ -104,9 +103,8 @@ class RecordedResponses:
 
 
 def answered() -> Column:
-    """Whether a landed response settles its request."""
-    status = F.col("http_status")
-    return (status != NO_CONNECTION) & (status != TRY_LATER) & (status < 500)
+    """Whether a landed row holds a response, of whatever status."""
+    return F.col("http_status") != NO_CONNECTION
 
 
 def landed_responses(landed: DataFrame, key: Sequence[str] = ("url",)) -> DataFrame:

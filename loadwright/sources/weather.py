@@ -79,17 +79,18 @@ def numbers_quoted(body: Column) -> Column:
     return F.regexp_replace(body, r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
 
 
-def day_rows(payloads: DataFrame, contract: Contract) -> Column:
+def day_rows(payloads: DataFrame, contract: Contract, place: bool = False) -> Column:
     """The days of a parsed body as an array of structs of text.
 
     Payloads that carry the window they were requested for (``start_date``, ``end_date``)
-    give only the days inside it.
+    give only the days inside it. With ``place``, each day also has its place in the body.
     """
     daily = F.col("_daily")
     days = F.transform(
         daily.getItem("time"),
         lambda t, i: F.struct(
-            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in weather_request_variables(contract)]
+            t.alias("date"), *[F.get(daily.getItem(v), i).alias(v) for v in weather_request_variables(contract)],
+            *([i.alias("place")] if place else []),
         ),
     )
     if not {"start_date", "end_date"} <= set(payloads.columns):
@@ -101,6 +102,7 @@ def weather_flatten(
     payloads: DataFrame,
     contract: Contract = WEATHER_DAILY,
     carry: tuple[str, ...] = ("payload_id", "site_id", "city", "requested_at"),
+    place: bool = False,
 ) -> DataFrame:
     """One text row per payload and day; failed payloads give no rows.
 
@@ -109,7 +111,7 @@ def weather_flatten(
     # No row filter here: a filter would be pushed below the parse and repeat it.
     # A failed payload expands a NULL array, which yields no rows.
     parsed = with_parsed_daily(payloads)
-    return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), day_rows(payloads, contract))))
+    return parsed.select(*carry, F.inline(F.when(F.col("_reason").isNull(), day_rows(payloads, contract, place))))
 
 
 def flatten_with_outcome(

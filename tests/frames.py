@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "sites weather_payloads weather_staging weather_fact fx_payloads source_systems "
-    "calendar_days load_log contract_columns catalog_columns weather_archive fx_archive"
+    "calendar_days load_log contract_columns catalog_columns weather_archive fx_archive request_log"
 ).split()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadwright.plans import landed
-from loadwright.streaming import loads
+from loadwright.streaming import loads, silence
 from loadwright.sql import oracle_statements
 from tests.frames import compare
 
@@ -13,7 +13,7 @@ STATEMENTS = oracle_statements()
 
 
 def query(name):
-    return getattr(landed, name, None) or getattr(loads, name)
+    return next(getattr(m, name) for m in (landed, loads, silence) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
