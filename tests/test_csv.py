@@ -46,6 +46,16 @@ def test_round_trip_overwrite_and_append(spark):
     assert [r for r in back.collect() if r["city"] == ""][0]["city"] == ""
 
 
+def test_each_part_of_an_export_is_a_csv_with_one_header(spark):
+    path = fresh_dir(spark, "test_csv") + "/export"
+    rows = batch(spark, ["Graz", "Linz", "Wels"] * 3)
+    write_csv(rows.repartition(4), path)
+    parts = spark.read.text(path, wholetext=True).collect()
+    header = ",".join(rows.columns)
+    assert len(parts) == 4 and all(p["value"].startswith(header + "\n") and p["value"].count(header) == 1 for p in parts)
+    assert sorted(map(tuple, read_csv(spark, path, export_schema(WEATHER_DAILY)).collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_export_manifest_counts_what_was_written(spark, sf0001):
     from loadwright.io import read_table
     from loadwright.operators.align import contract_align

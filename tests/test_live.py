@@ -6,10 +6,13 @@ import dataclasses
 import datetime as dt
 import os
 
+import pytest
+
 from loadwright.contracts import WEATHER_DAILY
 from loadwright.io import fresh_dir
 from loadwright.plans import live
 from loadwright.sinks.warehouse import Warehouse
+from loadwright.sources.fetch import FetchError
 from loadwright.sources.fx import fx_requests
 from tests.test_fetch import sites
 
@@ -71,3 +74,22 @@ def test_fx_from_requests_to_final_table(spark):
     final = live.load_fx(wh, fx_requests(periods), sources, transport, NOW).collect()
     assert [(r["id"], r["date"], r["currency"], r["exchange_rate"], r["load_dts"]) for r in final] == [(1, dt.date(2025, 1, 2), "USD", 1.03, NOW)]
     assert calls() == ["https://data-api.ecb.europa.eu/service/data/EXR/D..EUR.SP00.A?startPeriod=2025-01-01&endPeriod=2025-01-31&format=jsondata"]
+
+
+def test_a_rerun_sends_only_requests_without_a_response(spark):
+    # Made-up responses: Vienna's server is busy, Berlin gives no answer at first, the third site is broken.
+    def busy(url):
+        if "latitude=52.52" in url:
+            raise TimeoutError("no answer")
+        return (429, "slow down") if "latitude=48.2" in url else (503, "broken")
+
+    wh, statuses = Warehouse.fresh(spark, "test_live"), lambda df: {r["site_id"]: r["http_status"] for r in df.collect()}
+    transport, calls = recorder(spark, busy)
+    assert statuses(live.land_weather(wh, sites(spark), transport, NOW)) == {1: 429, 2: 0, 3: 503}
+    assert len(calls()) == 3
+    transport, calls = recorder(spark, lambda url: (200, "{}"))
+    assert statuses(live.land_weather(wh, sites(spark), transport, NOW)) == {1: 429, 2: 200, 3: 503}
+    assert len(calls()) == 1 and "latitude=52.52" in calls()[0]
+    with pytest.raises(FetchError):
+        live.land_weather(wh, sites(spark), transport, NOW, stop_on_error=True)
+    assert len(calls()) == 1
