@@ -80,6 +80,15 @@ def formatted(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]
     raise ValueError("turns can't be rendered")
 
 
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    """Pass ids to pandas as text: beside a null it would read numbers as floats and round them."""
+    return rows.withColumn("conv_id", F.col("conv_id").cast("string"))
+
+
+def with_number_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
 def formatted_conversations(rows: DataFrame, segment_turns: int = 1000, segment_chars: int = 1 << 20) -> DataFrame:
     """Render the rows ``conv_id, turn, role, text``.
 
@@ -89,7 +98,7 @@ def formatted_conversations(rows: DataFrame, segment_turns: int = 1000, segment_
     defined order; repeated rows stay repeated.
     """
     kept = rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
-    ordered = kept.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    ordered = with_text_ids(kept.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
@@ -100,13 +109,12 @@ def formatted_conversations(rows: DataFrame, segment_turns: int = 1000, segment_
             out.append((conv, segment, len(turns), text, [list(m) for m in mask]))
 
         def frame() -> pd.DataFrame:
-            made = pd.DataFrame(out, columns=["conv_id", "segment", "turns", "formatted", "mask"]).astype({"conv_id": "Int64"})
+            made = pd.DataFrame(out, columns=["conv_id", "segment", "turns", "formatted", "mask"])
             out.clear()
             return made
 
         for batch in batches:
-            for c, role, text in zip(batch["conv_id"].astype("Int64"), batch["role"], batch["text"]):
-                c = None if c is pd.NA else int(c)
+            for c, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
                 if turns and (c != conv or len(turns) >= segment_turns or chars >= segment_chars):
                     close()
                     segment = segment + 1 if c == conv else 0
@@ -119,7 +127,7 @@ def formatted_conversations(rows: DataFrame, segment_turns: int = 1000, segment_
             close()
         yield frame()
 
-    return ordered.mapInPandas(render, "conv_id long, segment int, turns long, formatted string, mask array<array<int>>")
+    return with_number_ids(ordered.mapInPandas(render, "conv_id string, segment int, turns long, formatted string, mask array<array<int>>"))
 
 
 def digests(segments: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def digests(segments: DataFrame) -> DataFrame:
     turn), ``loss_chars`` and ``loss_sha256`` (the texts under the mask, unescaped), and
     ``formatted_chars``. Segments are read in order, one at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    ordered = with_text_ids(segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import hashlib
@@ -143,11 +151,11 @@ def digests(segments: DataFrame) -> DataFrame:
 
         for batch in batches:
             out = []
-            for conv, segment, text, mask in zip(batch["conv_id"].astype("Int64"), batch["segment"], batch["formatted"], batch["mask"]):
+            for conv, segment, text, mask in zip(batch["conv_id"], batch["segment"], batch["formatted"], batch["mask"]):
                 if segment == 0:
                     if state:
                         out.append(result())
-                    state[:] = [None if conv is pd.NA else int(conv), 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    state[:] = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 level = text.partition("\n")[0].removeprefix("format: ")
                 for role, said in parsed(text):
                     state[1] += 1
@@ -157,8 +165,8 @@ def digests(segments: DataFrame) -> DataFrame:
                     state[3] += len(said)
                     state[4].update(said.encode())
                 state[5] += len(text)
-            yield pd.DataFrame(out, columns=names).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(out, columns=names)
         if state:
-            yield pd.DataFrame([result()], columns=names).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([result()], columns=names)
 
-    return ordered.mapInPandas(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return with_number_ids(ordered.mapInPandas(read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

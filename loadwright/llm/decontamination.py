@@ -117,5 +117,5 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     same = docs[id_col].eqNullSafe(hits["_id"]) & (F.xxhash64(docs[text_col]) == hits["_code"])
     if not spans:
         return docs.join(hits, same, "left_anti")
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(without_spans(F.col(text_col), F.col("_spans"))).alias(text_col)
-    return docs.join(hits, same, "left").select(*[text if c == text_col else F.col(c) for c in docs.columns])
+    text = F.when(hits["_spans"].isNull(), docs[text_col]).otherwise(without_spans(docs[text_col], hits["_spans"])).alias(text_col)
+    return docs.join(hits, same, "left").select(*[text if c == text_col else docs[c] for c in docs.columns])

@@ -182,6 +182,8 @@ def shuffled_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     draws = mixed(docs, id_col, text_col, source_col, weights, seed).select(F.col("id").alias("_id"), F.col("source").alias("_source"), "shards").dropDuplicates(["_id", "_source"])
     same = docs[id_col].eqNullSafe(draws["_id"]) & docs[source_col].eqNullSafe(draws["_source"])
-    copies = docs.join(draws, same).select(*[docs[c] for c in docs.columns if c != "mix_shard"], F.posexplode("shards").alias("_copy", "mix_shard"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_copy"))
-    return copies.repartition("mix_shard", F.pmod(order, F.lit(16))).sortWithinPartitions("mix_shard", order).drop("_copy")
+    # The document stays in one struct, so that its column names can't clash with those of the draw.
+    copies = docs.join(draws, same).select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.posexplode(draws["shards"]).alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("doc")[id_col], F.col("copy"))
+    dealt = copies.repartition("shard", F.pmod(order, F.lit(16))).sortWithinPartitions("shard", order)
+    return dealt.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "mix_shard"], F.col("shard").alias("mix_shard"))
