@@ -22,15 +22,17 @@ from loadwright.sinks.warehouse import Warehouse, loadable_key_filter
 from loadwright.sources.weather import payload_quarantine
 from loadwright.streaming.upsert import StreamUpsert, run_stream
 
+BATCH_BYTES = 64 << 30  # of files in one micro-batch
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one landed table, ``max_files`` per micro-batch."""
+
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of one landed table, about ``batch_bytes`` per micro-batch."""
     schema = read_table(spark, folder, name).schema
     # A file stream needs a folder or a pattern: this pattern matches a table that is one
     # file as well as one that is a folder of part files.
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
     )
 
@@ -49,12 +51,12 @@ def stream_payloads_to_fact(
         typed = wx.typed_payload_rows(batch, contract)
         return typed.where(loadable_key_filter(contract))
 
-    def quarantine(batch: DataFrame) -> None:
-        payload_quarantine(batch).where(F.col("reason").isNotNull()).write.mode("append").parquet(
-            wh.path("quarantine", "weather_payloads")
-        )
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        path = wh.path("quarantine", f"weather_payloads/batch={batch_id}")
+        payload_quarantine(batch).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
 
     run_stream(source, candidates, upsert, wh.path("checkpoints", "weather_payloads"), quarantine)
+    upsert.publish()
     return final_rows(wh, contract)
 
 
@@ -75,17 +77,18 @@ def stream_staging_to_fact(
     def candidates(batch: DataFrame) -> DataFrame:
         return wx.typed_staging(batch, contract).where(loadable_key_filter(contract))
 
-    def quarantine(batch: DataFrame) -> None:
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
         typed = wx.typed_staging(batch, contract)
         key_null = F.greatest(*[F.col(k).isNull() for k in contract.model.key_names])
         reason = F.when(key_null, F.lit("null_key")).when(
             F.length("city") > MAX_STRING_LENGTH, F.lit("long_string")
         )
-        typed.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("append").parquet(
-            wh.path("quarantine", contract.staging.table)
+        typed.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+            wh.path("quarantine", f"{contract.staging.table}/batch={batch_id}")
         )
 
     run_stream(source, candidates, upsert, wh.path("checkpoints", "weather_staging"), quarantine)
+    upsert.publish()
     # Ties are known only once all batches are in: written whole each time, so never twice.
     tied = upsert.tied_keys()
     if tied is not None:
@@ -106,6 +109,7 @@ def stream_fx_to_table(
         return fx_jobs.fx_rows(batch).where(F.col("date").isNotNull())
 
     run_stream(source, candidates, upsert, wh.path("checkpoints", "fx_payloads"))
+    upsert.publish()
     return final_rows(wh, contract)
 
 

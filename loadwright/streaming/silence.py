@@ -69,4 +69,4 @@ def watch_silence(wh: Warehouse, source: DataFrame, days: int = 7) -> DataFrame:
 def silent_cities(spark: SparkSession, base_dir: str, days: int = 7, warehouse: str | None = None) -> DataFrame:
     """Cities without a staged row for more than ``days`` days; with the ``warehouse`` of an earlier run, go on there."""
     wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "silent_cities")
-    return watch_silence(wh, table_stream(spark, base_dir, "weather_staging", max_files=16), days)
+    return watch_silence(wh, table_stream(spark, base_dir, "weather_staging"), days)

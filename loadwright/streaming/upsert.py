@@ -1,15 +1,16 @@
 """Order-independent upserts from a stream into a final table.
 
-Every micro-batch is folded into a *state* table holding, per business key, the best
-version seen so far (greatest ordering columns) -- and, when ties must block a load, the
-least one too. Both folds are max/min, so the state does not depend on how rows were cut
-into batches or in which order batches arrived. The final table's touched periods are
-then recomputed from the immutable *base* (the stored table that the final one continues,
-read where it lies) and the state, which makes every batch idempotent: a batch replayed after a failure writes
-the same rows again.
+Every micro-batch is reduced to the best version of each business key it holds (greatest
+ordering columns) -- and, when ties must block a load, the least one too. These *partials* wait
+in a folder named after the batch, which a batch replayed after a failure writes again. Once
+the stream has caught up, ``publish`` folds all waiting partials into a *state* table and
+recomputes the final table's touched months from the immutable *base* (the stored table that
+the final one continues, read where it lies) and the state. So each month is written once for
+each run, however many batches touched it. All folds are max/min: the result depends neither
+on how rows were cut into batches nor on their order, and a publish may be repeated.
 
 New keys get a surrogate id the first time they win and keep it; state and final are kept
-by month, so each batch writes only the months it touches.
+by month, so a run writes only the months it touches.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.contracts import Contract
+from loadwright.io import path_exists
 from loadwright.operators.merge import reversed_order, assign_surrogate_keys
 from loadwright.plans.common import key_buckets
 from loadwright.sinks.months import MonthTable, month_of
@@ -32,7 +34,7 @@ from loadwright.functions.casts import wall_time
 
 @dataclass
 class StreamUpsert:
-    """Fold candidate rows into state and republish the touched periods of the final table."""
+    """Reduce batches of candidate rows, then publish the months they touch in the final table."""
 
     wh: Warehouse
     contract: Contract
@@ -67,19 +69,33 @@ class StreamUpsert:
             aggs.append(F.min(F.struct(*flipped, payload)).alias("lo"))
         return candidates.groupBy(*self.keys).agg(*aggs).withColumn("id", F.lit(None).cast("bigint"))
 
-    # ---- one micro-batch -------------------------------------------------------------
-    def apply(self, candidates: DataFrame) -> None:
-        """Fold one batch of typed, loadable candidate rows (values plus order columns)."""
-        partial = self._partials(candidates)
-        scratch = self.wh.scratch(f"stream_partial_{self.contract.name}")
-        obs = Observation("stream_partial")
-        partial.observe(obs, F.collect_set(month_of(self.contract.date_key)).alias("periods")).write.mode(
-            "overwrite"
-        ).parquet(scratch)
-        partial = self.spark.read.parquet(scratch)
-        periods = sorted(p for p in obs.get.get("periods", []) if p is not None)
-        if not periods:
+    @property
+    def waiting(self) -> str:
+        return self.wh.path("state", f"{self.contract.final.table}_partials")
+
+    @property
+    def published(self) -> str:
+        return self.wh.path("state", f"{self.contract.final.table}_published")
+
+    def keep(self, candidates: DataFrame, batch_id: int) -> None:
+        """Reduce one micro-batch of typed, loadable candidate rows (values plus order columns)."""
+        self._partials(candidates).write.mode("overwrite").parquet(f"{self.waiting}/batch={batch_id}")
+
+    def publish(self) -> None:
+        """Fold the batches kept since the last publish into the state and the final table."""
+        if not path_exists(self.spark, self.waiting):
             return
+        partial, done = self.spark.read.parquet(self.waiting), -1
+        if path_exists(self.spark, self.published):
+            done = self.spark.read.parquet(self.published).agg(F.max("batch")).first()[0]
+        partial = partial.where(F.col("batch") > done)
+        last = partial.agg(F.max("batch")).first()[0]
+        periods = partial.select(month_of(self.contract.date_key).alias("m")).distinct().collect()
+        if periods:
+            self._fold(partial.drop("batch"), sorted(r["m"] for r in periods))
+            self.spark.createDataFrame([(last,)], "batch bigint").write.mode("append").parquet(self.published)
+
+    def _fold(self, partial: DataFrame, periods: list[int]) -> None:
         state, final = self.state(partial.schema), self.wh.final(self.contract)
         aggs = [F.max("hi").alias("hi"), F.max("id").alias("id")]
         if self.drop_ties:
@@ -135,17 +151,18 @@ def run_stream(
     checkpoint: str,
     on_batch=None,
 ) -> None:
-    """Drive ``source`` to completion (available-now trigger), folding each micro-batch.
+    """Drive ``source`` to completion (available-now trigger), reducing each micro-batch.
 
     ``to_candidates(batch)`` turns a raw batch into typed, loadable candidate rows;
-    ``on_batch(batch)`` may write side outputs such as quarantined rows. Progress is
-    checkpointed, so a restarted stream resumes after the last finished batch.
+    ``on_batch(batch, batch_id)`` may write side outputs such as quarantined rows. Progress is
+    checkpointed, so a restarted stream resumes after the last finished batch. What the
+    batches brought appears with ``upsert.publish()``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
-            on_batch(batch)
-        upsert.apply(to_candidates(batch))
+            on_batch(batch, batch_id)
+        upsert.keep(to_candidates(batch), batch_id)
 
     query = (
         source.writeStream.foreachBatch(handle)

@@ -84,3 +84,16 @@ def test_folder_of_part_files_restart_and_new_file(spark, sf0001):
     last = loads.weather_stream_load(spark, folder, warehouse=root)
     assert same_rows(last, landed.weather_to_table(spark, sf0001))
     assert last.select("id").distinct().count() == last.count()
+
+
+def test_many_small_files_write_each_month_once(spark, sf001):
+    payloads = read_table(spark, sf001, "weather_payloads")
+    folder = fresh_dir(spark, "test_stream") + "/payloads"
+    payloads.repartition(50).write.parquet(folder)
+    source = spark.readStream.schema(payloads.schema).option("maxFilesPerTrigger", 10).parquet(folder)
+    wh = Warehouse.fresh(spark, "test_stream_files")
+    streamed = stream_payloads_to_fact(wh, source, read_table(spark, sf001, "weather_fact"), read_table(spark, sf001, "source_systems"))
+    assert same_rows(streamed, landed.weather_to_table(spark, sf001))
+    writes = wh.final(WEATHER_DAILY).manifest().where("month is not null").groupBy("month").count()
+    assert {r["count"] for r in writes.collect()} == {1}
+    assert spark.read.parquet(wh.path("state", f"{WEATHER_DAILY.final.table}_partials")).select("batch").distinct().count() == 5
