@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
 
-CHUNKS = 150_000  # distinct chunks of a block; they bound a task's memory
+CHUNKS = 100_000  # distinct chunks of a block; they bound a task's memory
 SLICE = 5_000  # chunks that are tokenized at once
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACE_INSIDE = re.compile(r"\S ")
@@ -231,10 +231,14 @@ def unpacked(value: bytes) -> np.ndarray:
 def aligned_blocks(docs: DataFrame, first: str, second: str, id_col: str, text_col: str) -> DataFrame:
     """Blocks of documents with their token counts, chunk numbers and linked pairs."""
     files = [open(path, "rb").read() for path in (first, second)]
-    shipped, schema = docs.sparkSession.sparkContext.broadcast(files), pa_schema()
+    # A worker keeps broadcast values from task to task, so it also keeps the loaded tokenizers there.
+    shipped, schema = docs.sparkSession.sparkContext.broadcast({"files": files}), pa_schema()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, task, n = TokenizerPair(*shipped.value), TaskContext.get().partitionId(), 0
+        kept = shipped.value
+        if "pair" not in kept:
+            kept["pair"] = TokenizerPair(*kept["files"])
+        pair, task, n = kept["pair"], TaskContext.get().partitionId(), 0
         block = Block(pair)
         for batch in batches:
             for id_, text in zip(batch["id"], batch["text"]):
