@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
 
-CHUNKS = 100_000  # distinct chunks of a block; they bound a task's memory
+CHUNKS = 150_000  # distinct chunks of a block; they bound a task's memory
 SLICE = 5_000  # chunks that are tokenized at once
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACE_INSIDE = re.compile(r"\S ")
@@ -235,6 +235,7 @@ def aligned_blocks(docs: DataFrame, first: str, second: str, id_col: str, text_c
     shipped, schema = docs.sparkSession.sparkContext.broadcast({"files": files}), pa_schema()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share out the cores
         kept = shipped.value
         if "pair" not in kept:
             kept["pair"] = TokenizerPair(*kept["files"])
