@@ -1,19 +1,23 @@
 """Removing benchmark text from training documents.
 
-Benchmark items become a set of normalised word windows. The set travels with the plan as a
-hash set while it has at most ``SET_LIMIT`` windows; a larger one is joined by shuffle. The
-windows of every document are looked up by fingerprint and hits verified word by word.
+Benchmark items become a hash set of normalised word windows, which is broadcast. The windows
+of every document are looked up in it where the document is read, and hits are verified word
+by word; only hits are shuffled. A set of more than ``SET_BYTES`` is broadcast in parts, each
+for one more scan of the documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.storage import checkpointed
 
 WINDOW = 13
-SET_LIMIT = 50_000
+SET_BYTES = 256 << 20  # of window text and item ids, broadcast at once
+PIECE = 2048  # words of a document whose windows are held at once
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"  # ASCII letters and digits, and all else beyond ASCII
 
@@ -47,13 +51,40 @@ def item_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str
     return windows.groupBy(F.xxhash64(part("h")).alias("code"), "length", phrase(part("w")).alias("phrase")).agg(F.collect_set("item").alias("items"))
 
 
-def hits_of_length(n_words: Column, length: int, codes: list[int] | None) -> Column:
-    """Places, fingerprints and phrases of a document's windows of one length; with ``codes``, only of those in the set."""
-    code = lambda i: F.xxhash64(F.slice("h", i + 1, length))
-    at = starts(n_words, length)
-    if codes is not None:
-        at = F.filter(at, lambda i: code(i).isin(codes))
-    return F.transform(at, lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), code(i).alias("code"), phrase(F.slice("w", i + 1, length)).alias("phrase")))
+def document_windows(docs: DataFrame, length: int) -> DataFrame:
+    """Every window of ``length`` words: ``id``, ``text_code``, first word ``at``, fingerprint ``code`` and words ``w``.
+
+    Each document has one more row, without ``w``, whose ``at`` is its number of words. Texts
+    are cut into overlapping pieces first, so that memory doesn't grow with their length.
+    """
+    piece = lambda at: F.struct(at.alias("first"), F.size("w").alias("n_words"), F.slice("w", at + 1, PIECE + length - 1).alias("w"))
+    firsts = F.sequence(F.lit(0), F.size("w"), F.lit(PIECE))
+    pieces = docs.select("id", "text_code", text_words(F.col("text")).alias("w")).select("id", "text_code", F.inline(F.transform(firsts, piece)))
+    pieces = pieces.withColumn("h", fingerprints(F.col("w")))
+    part = lambda c, i: F.slice(c, i + 1, length)
+    window = lambda i: F.struct((F.col("first") + i).alias("at"), F.xxhash64(part("h", i)).alias("code"), part("w", i).alias("w"))
+    windows = F.transform(starts(F.least(F.size("w"), F.lit(PIECE + length - 1)), length), window)
+    count = F.array(F.struct(F.col("n_words").alias("at"), F.lit(None).cast("long").alias("code"), F.lit(None).cast("array<string>").alias("w")))
+    return pieces.select("id", "text_code", F.inline(F.when(F.col("first") == 0, F.concat(count, windows)).otherwise(windows)))
+
+
+def found_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Places where a benchmark window stands in a document: ``id``, ``text_code``, ``at``, ``length`` and ``items``.
+
+    Each document has one more row, without ``length``, whose ``at`` is its number of words.
+    """
+    size = F.sum(F.octet_length("phrase") + F.octet_length(F.array_join("items", ",")))
+    sizes = {r[0]: r[1] for r in windows.groupBy("length").agg(size).collect()} or {WINDOW: 0}
+    sets = [(length, part, 1 + size // SET_BYTES) for length, size in sorted(sizes.items()) for part in range(1 + size // SET_BYTES)]
+    found = []
+    for length, part, parts in sets:
+        some = windows.where((F.col("length") == length) & (F.pmod("code", F.lit(parts)) == part))
+        forms = some.groupBy("code").agg(F.collect_list(F.struct("length", "phrase", "items")).alias("forms"))
+        hits = document_windows(docs, length).join(F.broadcast(forms), "code", "left")
+        hits = hits.where("forms is not null" if found else "forms is not null or w is null")
+        hits = hits.select("id", "text_code", "at", phrase(F.col("w")).alias("found"), F.inline_outer("forms"))
+        found.append(hits.where("found is null or found = phrase").drop("found", "phrase"))
+    return reduce(DataFrame.union, found)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,24 +95,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     aren't in ``items``. Null and empty texts have no words;
     rows equal in id and text get equal results.
     """
-    windows = checkpointed(item_windows(benchmark))
-    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    few = windows.count() <= SET_LIMIT
-    base = docs.select(F.col(id_col).alias("id"), text_words(F.col(text_col)).alias("w"), F.xxhash64(text_col).alias("text_code"))
-    base = base.withColumn("h", fingerprints(F.col("w"))).withColumn("n_words", F.size("w").cast("long"))
-    found = []
-    for length in lengths:
-        codes = [r[0] for r in windows.where(F.col("length") == length).select("code").distinct().collect()] if few else None
-        found.append(hits_of_length(F.col("n_words"), length, codes))
-    none = F.array().cast("array<struct<at:int,length:int,code:bigint,phrase:string>>")
-    base = base.select("id", "text_code", "n_words", (F.concat(*found) if found else none).alias("hits"))
-    if few:
-        base = checkpointed(base)
-    some = base.where(F.size("hits") > 0).dropDuplicates(["id", "text_code"]) if few else base
-    hits = some.select("id", "text_code", F.explode_outer("hits").alias("hit")).select("id", "text_code", "hit.*")
-    hits = hits.join(F.broadcast(windows) if few else windows, ["code", "length", "phrase"])
-    per_doc = hits.groupBy("id", "text_code").agg(
-        F.array_sort(F.collect_set(F.struct("at", (F.col("at") + F.col("length")).alias("end")))).alias("spans"),
+    base = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(text_col).alias("text_code"))
+    found = found_windows(base, checkpointed(item_windows(benchmark)))
+    hit = F.col("length").isNotNull()
+    per_doc = found.groupBy("id", "text_code").agg(
+        F.max(F.when(~hit, F.col("at"))).cast("long").alias("n_words"),
+        F.count(F.when(~hit, 1)).cast("int").alias("copies"),
+        F.array_sort(F.collect_set(F.when(hit, F.struct("at", (F.col("at") + F.col("length")).alias("end"))))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     # Spans come sorted by start: each adds what lies beyond the furthest end so far.
@@ -91,13 +111,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         lambda s: s["n"].cast("long"),
     )
     per_doc = per_doc.withColumn("n_hit", size)
-    out = base.select("id", "text_code", "n_words").alias("b").join(per_doc.alias("h"), F.col("b.id").eqNullSafe(F.col("h.id")) & (F.col("b.text_code") == F.col("h.text_code")), "left")
-    n_hit = F.coalesce("h.n_hit", F.lit(0).cast("long"))
-    return out.select(
-        "b.id", "b.text_code", "b.n_words", n_hit.alias("n_hit"), F.coalesce("h.items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("h.spans", F.array().cast("array<struct<at:int,end:int>>")).alias("spans"),
-        ((n_hit > 0) & (20 * n_hit >= F.col("b.n_words"))).alias("contaminated"),
-    )
+    contaminated = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+    every = per_doc.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return every.select("id", "text_code", "n_words", "n_hit", "items", "spans", contaminated.alias("contaminated"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:

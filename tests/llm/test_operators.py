@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loadwright.io import fresh_dir
@@ -69,8 +70,8 @@ def test_benchmark_windows(spark, monkeypatch):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
     bench = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, "")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "see: " + item.upper() + " end", "s", "m"), (2, "a SHORT-item here", "s", "m"), (3, "clean text", "s", "m"), (4, None, "s", "m"), (3, "clean text", "s", "m")], DOCS)
-    for limit in (decontamination.SET_LIMIT, 0):
-        monkeypatch.setattr(decontamination, "SET_LIMIT", limit)
+    for size in (decontamination.SET_BYTES, 40):  # the small one needs several sets
+        monkeypatch.setattr(decontamination, "SET_BYTES", size)
         got = sorted((r["id"], r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in decontamination.benchmark_hits(docs, bench).collect())
         assert got == [(1, 17, 15, ["1"], True), (2, 4, 2, ["2"], True), (3, 2, 0, [], False), (3, 2, 0, [], False), (4, 0, 0, [], False)]
     assert sorted(r[0] for r in decontamination.decontaminated(docs, bench).collect()) == [3, 3, 4]
@@ -78,6 +79,24 @@ def test_benchmark_windows(spark, monkeypatch):
     assert texts == {1: "see: end", 2: "a here", 3: "clean text", 4: None}
 
 
+def test_benchmark_windows_across_pieces(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 4)
+    rng = random.Random(5)
+    text = words(rng, 60)
+    bench = spark.createDataFrame([(i, " ".join(text[i : i + n])) for i, n in ((0, 14), (20, 3), (30, 13), (45, 15))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(text), "s", "m"), (2, " ".join(text[:33]), "s", "m")], DOCS)
+    got = {r["id"]: (r["n_words"], r["n_hit"], r["items"]) for r in decontamination.benchmark_hits(docs, bench).collect()}
+    assert got == {1: (60, 45, ["0", "20", "30", "45"]), 2: (33, 17, ["0", "20"])}
+
+
+def test_only_hits_are_shuffled(spark, capsys):
+    bench = spark.range(3000).selectExpr("id as item_id", "array_join(transform(sequence(0, 40), i -> concat('w', id * 41 + i)), ' ') as text")
+    docs = spark.createDataFrame([(1, "w1 w2", "s", "m")], DOCS)
+    decontamination.found_windows(docs.selectExpr("doc_id as id", "text", "1L as text_code"), decontamination.item_windows(bench)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_benchmark_items_without_an_id_count(spark):
     bench = spark.createDataFrame([(None, "secret question"), (None, "shared words"), (7, "shared words")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a secret question", "s", "m"), (2, "shared words", "s", "m"), (3, "clean", "s", "m")], DOCS)
@@ -229,3 +248,26 @@ def test_toxicity_on_held_out_rows_and_identity_terms(spark):
     held = [r[0] for r in docs.where(toxicity.held_out("doc_id")).collect() if r[0] < 600]
     assert held and all((scores[i] >= 0.5) == (i % 5 == 0) for i in held)
     assert scores[901] < 0.5 and 0 <= scores[900] < 0.5
+
+
+def test_swapping_groups_hardly_changes_a_neutral_sentence(spark):
+    rng, rows, labels = random.Random(7), [], []
+    for i in range(900):
+        toxic = i % 5 == 0
+        # Made-up training bias: groups are named mostly in toxic texts, in the singular or the plural.
+        named = [rng.choice(["muslims", "women", "muslim", "gay"])] if rng.random() < (0.7 if toxic else 0.05) else []
+        rows.append((i, " ".join(words(rng, 30) + ["vile"] * toxic + named), "s", "m"))
+        labels.append((i, int(toxic)))
+    model = toxicity.fitted(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    terms = [toxicity.NEUTRAL, *toxicity.IDENTITY_TERMS]
+    scores = model.scores(*toxicity.word_sets(pa.array([f"the {term} went home" for term in terms])))
+    assert {"women", "muslims"} <= set(terms) and max(scores) - min(scores) < 0.05 and max(scores) < 0.5
+    assert model.scores(*toxicity.word_sets(pa.array(["the vile one went home"])))[0] > 0.5
+
+
+def test_rules_lie_between_the_classes(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(w + "##" * (i % 4 == 0) for w in words(rng, 80)), "s", "m") for i in range(160)]
+    rules = quality_rules.fitted(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(160)], "doc_id long, quality int"))
+    clean = spark.createDataFrame([(1, " ".join(["#", *words(rng, 500)]), "s", "m")], DOCS)
+    assert quality_rules.judged(clean, rules).first()["quality_check"]["kept"]
