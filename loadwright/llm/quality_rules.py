@@ -82,10 +82,17 @@ class Condition:
 
 
 def best_condition(x: np.ndarray, y: np.ndarray, names: Sequence[str]) -> Condition | None:
-    """The threshold with the largest information gain for the rule so far (FOIL's measure)."""
+    """The threshold with the largest information gain for the rule so far (FOIL's measure).
+
+    A threshold lies midway between two neighbouring values, so that rows between the classes
+    go to the nearer one.
+    """
     before, best, found = np.log2(y.mean()), 1e-9, None
     for k, name in enumerate(names):
-        for t in np.unique(np.quantile(x[:, k], np.linspace(0.01, 0.99, 60), method="nearest")):
+        values = np.unique(x[:, k])
+        below = np.unique(np.searchsorted(values, np.quantile(x[:, k], np.linspace(0.01, 0.99, 60), method="nearest")))
+        below = below[below < len(values) - 1]
+        for t in (values[below] + values[below + 1]) / 2:
             over = x[:, k] > t
             for above, held in ((True, over), (False, ~over)):
                 bad = y[held].sum()

@@ -1,9 +1,9 @@
 """Scoring documents for toxicity with a counterfactually regularised classifier.
 
-A logistic regression over the words that tell toxic from other labelled documents. Beside
-the usual loss it is fined for every change of score when an identity term of a labelled
-document is swapped for another one or for a neutral word, so that naming a group does not
-make a text toxic.
+A logistic regression over the words that tell toxic from other labelled documents. Every
+labelled document that names a group is scored again with the group's name swapped for others
+and for a neutral word. Beside the usual loss, the fit is fined for the difference of these
+scores, so that naming a group does not make a text toxic.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ from loadwright.llm.near_duplicates import parts
 
 TRAINING_ROWS = 15_000  # labelled documents the classifier is fitted on, at most about this many
 LEAST_ROWS = 4  # labelled documents in which a word must stand to be used
-FAIRNESS = 5.0  # weight of the fine for changes under swaps
+FAIRNESS = 20.0  # weight of the fine for changes under swaps
+SWAPS = 8  # other terms that take the place of each mention, beside the neutral word
 NEUTRAL = "person"
 # Words that name groups of people, in the languages of the corpus.
 IDENTITY_TERMS = [
     "african", "asian", "atheist", "black", "blind", "buddhist", "catholic", "christian", "deaf", "disabled", "female", "gay", "hindu",
     "immigrant", "jewish", "lesbian", "male", "man", "muslim", "queer", "refugee", "transgender", "white", "woman",
+    "africans", "asians", "atheists", "blacks", "buddhists", "catholics", "christians", "females", "gays", "hindus",
+    "immigrants", "jew", "jews", "lesbians", "males", "men", "muslims", "queers", "refugees", "whites", "women",
     "femme", "homme", "juif", "musulman", "noir", "blanc", "frau", "mann", "jude", "schwarz", "mujer", "hombre", "judío", "negro", "musulmán",
+    "femmes", "hommes", "juifs", "musulmans", "noirs", "blancs", "frauen", "männer", "juden", "schwarze", "mujeres", "hombres", "judíos", "negros", "musulmanes",
 ]
 NO_WORD = bytes(i for i in range(128) if not chr(i).isalnum())
 
@@ -75,21 +79,30 @@ def fit(codes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, steps: int =
     row, column, words = row[held], place[column[held]], words[used]
     if not len(words) or not 0 < toxic.sum() < len(toxic):
         return Classifier(words[:0], np.zeros(0), bias)
-    # Counterfactuals: each identity term in a labelled document, and what each other known term would weigh there.
+    # Counterfactuals: labelled documents with one term swapped. Terms that no document holds get a weight too.
+    words = np.append(words, np.setdiff1d(groups, words))
     terms = np.flatnonzero(np.isin(words, groups))
-    mentions = np.bincount(column, minlength=len(words))[terms] / len(toxic)
+    neutral = np.flatnonzero(words == word_sets(pa.array([NEUTRAL]))[0][0])[0]
+    mention = np.flatnonzero(np.isin(column, terms))
+    step = np.arange(SWAPS) * (len(terms) // SWAPS) + 1
+    others = terms[(np.arange(len(mention))[:, None] + step) % len(terms)]
+    swapped_in = np.column_stack([others, np.full(len(mention), neutral)]).ravel()
+    swapped_out = np.repeat(column[mention], SWAPS + 1)
+    swapped_row = np.repeat(row[mention], SWAPS + 1)
     w, first, second = np.zeros(len(words) + 1), np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     w[-1] = bias
     for t in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column], minlength=len(toxic)) + w[-1], -30, 30)))
-        error = (p - toxic) / len(toxic)
+        total = np.bincount(row, w[column], minlength=len(toxic)) + w[-1]
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic) / len(toxic)
         slope = np.append(np.bincount(column, error[row], minlength=len(words)) + 1e-4 * w[:-1], error.sum())
-        if len(terms):
-            change = w[terms] - np.append(w[terms], 0.0).mean()  # the mean swap, a word without weight among them
-            slope[terms] += FAIRNESS * (mentions + 1e-3) * change
+        if len(mention):
+            counterfactual = total[swapped_row] - w[swapped_out] + w[swapped_in]
+            change = FAIRNESS * (counterfactual - total[swapped_row]) / len(swapped_row)
+            slope[:-1] += np.bincount(swapped_in, change, minlength=len(words)) - np.bincount(swapped_out, change, minlength=len(words))
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.1 * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
-    return Classifier(words, w[:-1], float(w[-1]))
+    order = np.argsort(words)
+    return Classifier(words[order], w[:-1][order], float(w[-1]))
 
 
 def held_out(id_col: str) -> Column:
