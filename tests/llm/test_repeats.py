@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from loadwright.llm import repeats
+from loadwright.llm import repeats, suffix_buckets
 from loadwright.llm.suffix_buckets import without_repeated_bytes
 from loadwright.llm.suffix_trees import without_repeated_passages
 
@@ -66,3 +67,22 @@ def test_whitespace_between_kept_words_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeated_passages(docs).count() == without_repeated_bytes(docs).count() == 0
+
+
+def test_buckets_grow_with_the_input(spark, monkeypatch):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, rng.randbytes(1500).hex()) for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(suffix_buckets, "SPLITTERS", 16)
+    counts = []
+    for size in (1 << 20, 10_000, 1000):
+        monkeypatch.setattr(suffix_buckets, "BLOCK_BYTES", size)
+        counts.append(len(np.unique(suffix_buckets.sampled_splitters(docs, "doc_id", "text", 50))))
+    assert counts[0] < 40 and counts[1] > 2 * counts[0] and counts[2] > 5 * counts[1]
+
+
+def test_common_leading_bytes_fill_several_buckets():
+    lead = np.append(np.full(9000, 500, np.uint64), np.arange(1000, dtype=np.uint64))
+    codes = np.arange(10_000, dtype=np.uint64) // np.uint64(2)
+    found = suffix_buckets.buckets(lead, codes, np.sort(lead)[::50], 100)
+    assert np.bincount(found).max() < 400 and found.min() >= 0 and found.max() < 100
+    assert (found[:9000:2] == found[1:9000:2]).all()  # equal anchors stay together
