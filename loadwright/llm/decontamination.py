@@ -19,12 +19,13 @@ WINDOW = 13
 SET_BYTES = 256 << 20  # of window text and item ids, broadcast at once
 PIECE = 2048  # words of a document whose windows are held at once
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"  # ASCII letters and digits, and all else beyond ASCII
+BETWEEN = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"  # ASCII but letters and digits
+WORD = f"[^{BETWEEN}]+"
 
 
 def text_words(text: Column) -> Column:
     """The words of a text as written; none for null."""
-    return F.coalesce(F.regexp_extract_all(text.cast("string"), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(text.cast("string"), f"[{BETWEEN}]+"), ""), F.array().cast("array<string>"))
 
 
 def phrase(words: Column) -> Column:
@@ -118,7 +119,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without the words in the given places, each with what follows it up to the next word."""
-    parts = F.regexp_extract_all(text, F.lit(f"({WORD}|^)([\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*)"), F.lit(0))
+    parts = F.regexp_extract_all(text, F.lit(f"({WORD}|^)([{BETWEEN}]*)"), F.lit(0))
     first = F.when(text.rlike(f"^{WORD}"), 0).otherwise(1)
     return F.array_join(F.filter(parts, lambda p, i: ~F.exists(spans, lambda s: (i - first >= s["at"]) & (i - first < s["end"]))), "")
 
