@@ -1,8 +1,8 @@
 """Removing benchmark text from training documents.
 
 Benchmark items become a hash set of normalised word windows, which is broadcast. The windows
-of every document are looked up in it where the document is read, and hits are verified word
-by word; only hits are shuffled. A set of more than ``SET_BYTES`` is broadcast in parts, each
+of every document pass a bitmap of the set, are looked up in it where the document is read, and
+hits are verified word by word; only hits are shuffled. A set of more than ``SET_BYTES`` is broadcast in parts, each
 for one more scan of the documents.
 """
 
@@ -17,6 +17,7 @@ from loadwright.llm.storage import checkpointed
 
 WINDOW = 13
 SET_BYTES = 256 << 20  # of window text and item ids, broadcast at once
+SIEVE_SLOTS = 1 << 18  # of 64 bits, at most
 PIECE = 2048  # words of a document whose windows are held at once
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"  # ASCII but letters and digits
@@ -42,31 +43,60 @@ def starts(n: Column, length: int | Column) -> Column:
     return F.when(n >= length, F.sequence(F.lit(0), (n - length).cast("int"))).otherwise(F.array().cast("array<int>"))
 
 
+def sieve_place(h: Column, at: Column, length: Column) -> tuple[Column, Column]:
+    """Where a window is marked in the sieve: a slot (before it is cut to the sieve's size) and one of its 64 bits."""
+    slot = F.xxhash64(F.get(h, at), F.get(h, at + length - 1), length)
+    return slot, F.get(h, at + F.shiftright(length, 1)).bitwiseAND(F.lit(63)).cast("int")
+
+
 def item_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Distinct windows of all items: fingerprint, length, phrase and the items that hold it. Null ids aren't listed."""
+    """Distinct windows of all items: fingerprint, length, phrase, place in the sieve and the items that hold it. Null ids aren't listed."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), text_words(F.col(text_col)).alias("w"))
     items = items.where(F.size("w") > 0).withColumn("h", fingerprints(F.col("w")))
     items = items.withColumn("length", F.least(F.size("w"), F.lit(WINDOW)))
     windows = items.select("item", "length", "w", "h", F.explode(starts(F.size("w"), F.col("length"))).alias("at"))
     part = lambda c: F.slice(c, F.col("at") + 1, F.col("length"))
-    return windows.groupBy(F.xxhash64(part("h")).alias("code"), "length", phrase(part("w")).alias("phrase")).agg(F.collect_set("item").alias("items"))
+    slot, bit = sieve_place(F.col("h"), F.col("at"), F.col("length"))
+    return windows.groupBy(F.xxhash64(part("h")).alias("code"), "length", phrase(part("w")).alias("phrase"), slot.alias("slot"), bit.alias("bit")).agg(F.collect_set("item").alias("items"))
+
 
+def sieve(windows: DataFrame, n: int) -> tuple[Column, int]:
+    """A bitmap of ``n`` windows as a constant array, and its number of slots.
+
+    Windows of documents that aren't marked in it need no look-up. Beyond ``SIEVE_SLOTS`` it
+    lets more of them through; which ones are found doesn't change.
+    """
+    slots = min(SIEVE_SLOTS, 1 << (n // 4).bit_length())
+    marks = windows.groupBy(F.col("slot").bitwiseAND(F.lit(slots - 1)).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))))
+    bits = [0] * slots
+    for at, mask in marks.collect():
+        bits[at] = mask
+    return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<long>"), slots
 
-def document_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Every window of ``length`` words: ``id``, ``text_code``, first word ``at``, fingerprint ``code`` and words ``w``.
+
+def document_windows(docs: DataFrame, lengths: list[int], marked: Column, slots: int) -> DataFrame:
+    """The windows that the sieve lets through: ``id``, ``text_code``, first word ``at``, fingerprint ``code`` and words ``w``.
 
     Each document has one more row, without ``w``, whose ``at`` is its number of words. Texts
     are cut into overlapping pieces first, so that memory doesn't grow with their length.
     """
-    piece = lambda at: F.struct(at.alias("first"), F.size("w").alias("n_words"), F.slice("w", at + 1, PIECE + length - 1).alias("w"))
+    piece = lambda at: F.struct(at.alias("first"), F.size("w").alias("n_words"), F.slice("w", at + 1, PIECE + WINDOW - 1).alias("w"))
     firsts = F.sequence(F.lit(0), F.size("w"), F.lit(PIECE))
     pieces = docs.select("id", "text_code", text_words(F.col("text")).alias("w")).select("id", "text_code", F.inline(F.transform(firsts, piece)))
     pieces = pieces.withColumn("h", fingerprints(F.col("w")))
-    part = lambda c, i: F.slice(c, i + 1, length)
-    window = lambda i: F.struct((F.col("first") + i).alias("at"), F.xxhash64(part("h", i)).alias("code"), part("w", i).alias("w"))
-    windows = F.transform(starts(F.least(F.size("w"), F.lit(PIECE + length - 1)), length), window)
+
+    def windows(length: int) -> Column:
+        def passes(i: Column) -> Column:
+            slot, bit = sieve_place(F.col("h"), i, F.lit(length))
+            return F.getbit(F.get(marked, slot.bitwiseAND(F.lit(slots - 1)).cast("int")), bit) == 1
+
+        part = lambda c, i: F.slice(c, i + 1, length)
+        window = lambda i: F.struct((F.col("first") + i).alias("at"), F.xxhash64(part("h", i)).alias("code"), part("w", i).alias("w"))
+        return F.transform(F.filter(starts(F.least(F.size("w"), F.lit(PIECE + length - 1)), length), passes), window)
+
     count = F.array(F.struct(F.col("n_words").alias("at"), F.lit(None).cast("long").alias("code"), F.lit(None).cast("array<string>").alias("w")))
-    return pieces.select("id", "text_code", F.inline(F.when(F.col("first") == 0, F.concat(count, windows)).otherwise(windows)))
+    found = F.concat(*map(windows, lengths))
+    return pieces.select("id", "text_code", F.inline(F.when(F.col("first") == 0, F.concat(count, found)).otherwise(found)))
 
 
 def found_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -75,13 +105,14 @@ def found_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     Each document has one more row, without ``length``, whose ``at`` is its number of words.
     """
     size = F.sum(F.octet_length("phrase") + F.octet_length(F.array_join("items", ",")))
-    sizes = {r[0]: r[1] for r in windows.groupBy("length").agg(size).collect()} or {WINDOW: 0}
-    sets = [(length, part, 1 + size // SET_BYTES) for length, size in sorted(sizes.items()) for part in range(1 + size // SET_BYTES)]
+    sizes = windows.groupBy("length").agg(F.count("*"), size).collect() or [(WINDOW, 0, 0)]
+    lengths, counts, weights = zip(*sorted(sizes))
+    parts = 1 + sum(weights) // SET_BYTES
     found = []
-    for length, part, parts in sets:
-        some = windows.where((F.col("length") == length) & (F.pmod("code", F.lit(parts)) == part))
+    for part in range(parts):
+        some = windows.where(F.pmod("code", F.lit(parts)) == part)
         forms = some.groupBy("code").agg(F.collect_list(F.struct("length", "phrase", "items")).alias("forms"))
-        hits = document_windows(docs, length).join(F.broadcast(forms), "code", "left")
+        hits = document_windows(docs, list(lengths), *sieve(some, sum(counts) // parts)).join(F.broadcast(forms), "code", "left")
         hits = hits.where("forms is not null" if found else "forms is not null or w is null")
         hits = hits.select("id", "text_code", "at", phrase(F.col("w")).alias("found"), F.inline_outer("forms"))
         found.append(hits.where("found is null or found = phrase").drop("found", "phrase"))
