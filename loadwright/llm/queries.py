@@ -53,7 +53,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), path)
     history = warc.merged_history(checkpointed(warc.capture_index(spark, path)))
-    return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "part", "position")
+    return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "part", "position", "archive", "record_offset", "record_length")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """WARC archives written and indexed by Spark.
 
-Pages become WARC response and revisit records in gzip-compressed text files, written and read by Spark's own file
-sources, so archives can lie in any store that Spark reaches. Indexing parses each archive
-by its Content-Length headers. Every archive yields *runs* of captures, sorted by URL key and
+Pages become WARC response and revisit records in text files, written and read by Spark's own file
+sources, so archives can lie in any store that Spark reaches. They aren't compressed: the index
+names archive, offset and length of each record, which are enough to fetch it alone. Indexing
+parses each archive by its Content-Length headers. Every archive yields *runs* of captures, sorted by URL key and
 time, one for each range of keys; a merge task reads the runs of its range and merges them
 with a loser tree, so that the whole index is in order.
 """
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 FILE_BYTES = 32 << 20  # of payload in one archive, about
-HTTP_HEAD = 1 << 16  # bytes in which the HTTP headers of a record end
 SMALLEST_REVISIT = 100  # bytes; smaller payloads are stored again
 SAMPLED_KEYS = 10_000  # URL keys from which the ranges of the merge are chosen
 CAPTURES_A_PART = 50_000
 FIRST_CAPTURE = "2020-01-01 00:00:00"
-CAPTURE = "page_id long, url string, url_key string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+CAPTURE = "page_id long, url string, url_key string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, record_offset long, record_length long"
+ARROW_TYPES = {"long": pa.int64(), "string": pa.string()}
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -74,21 +76,21 @@ def write_archives(pages: DataFrame, path: str, body_col: str = "html", **column
     """Write the pages as archives of about ``FILE_BYTES`` payload each."""
     rows, size = pages.agg(F.count("*"), F.sum(F.octet_length(body_col))).first()
     per_file = max(1, int(rows * FILE_BYTES / max(size or 0, FILE_BYTES)))
-    writer = records(pages, body_col=body_col, **columns).write.option("lineSep", RECORD_END).option("compression", "gzip")
+    writer = records(pages, body_col=body_col, **columns).write.option("lineSep", RECORD_END).option("compression", "none")
     writer.option("maxRecordsPerFile", per_file).text(path)
 
 
-def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and content block of every record of an uncompressed archive."""
+def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview, int, int]]:
+    """Headers, content block, offset and length of every record of an uncompressed archive."""
     at, view = 0, memoryview(archive)
     while (end := archive.find(b"\r\n\r\n", at)) >= 0:
         lines = archive[at:end].decode("utf-8").split("\r\n")
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
         headers = dict(x.split(": ", 1) for x in lines[1:])
-        start = end + 4
+        first, start = at, end + 4
         at = start + int(headers["Content-Length"])
-        yield headers, view[start:at]
+        yield headers, view[start:at], first, at - first
         at += len(RECORD_END)
 
 
@@ -132,10 +134,14 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """All captures of the archives in ``path``, as their records state them.
 
     Columns: ``page_id``, ``url``, ``url_key``, ``captured``, bytes and bare SHA-256 of the
-    payload, ``record_type`` and, for revisits, the page that ``refers_to`` names.
+    payload, ``record_type`` and, for revisits, the page that ``refers_to`` names; then the
+    ``archive`` that holds the record, and its ``record_offset`` and ``record_length`` there in
+    bytes. Archives compressed as a whole can be indexed too; their places count in the
+    uncompressed archive.
     """
     files = spark.read.format("binaryFile").load(path)
-    kinds = {"page_id": pa.int64(), "url": pa.string(), "captured": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
+    columns = [c for c in CAPTURE.split(", ") if c != "url_key string"]
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, columns)])
 
     def page(urn: str) -> int | None:
         found = re.search(r"page:(-?\d+)", urn)
@@ -145,18 +151,17 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         import zlib
 
         for batch in batches:
-            for content in batch["content"]:
-                rows = []
-                for h, block in parsed(zlib.decompress(content.as_buffer(), 47)):
-                    head = bytes(block[:HTTP_HEAD]).split(b"\r\n\r\n", 1)[0]
-                    body = block[len(head) + 4 :]
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                rows, archive = [], content.as_py()
+                for h, block, *place in parsed(zlib.decompress(archive, 47) if archive.startswith(GZIP) else archive):
+                    head, _, body = bytes(block).partition(b"\r\n\r\n")
                     size, digest = len(body), hashlib.sha256(body).hexdigest()
                     if h["WARC-Type"] == "revisit":
                         size, digest = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1]), h["WARC-Payload-Digest"].removeprefix("sha256:")
-                    rows.append((page(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Date"], size, digest, h["WARC-Type"], page(h.get("WARC-Refers-To", ""))))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(kinds), kinds.values())], names=list(kinds))
+                    rows.append((page(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Date"], size, digest, h["WARC-Type"], page(h.get("WARC-Refers-To", "")), path, *place))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(schema), schema.types)], schema=schema)
 
-    found = files.select("content").mapInArrow(captures, "page_id long, url string, captured string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    found = files.select("path", "content").mapInArrow(captures, ", ".join(columns))
     return found.withColumn("url_key", url_key(F.col("url"))).select(*[c.split()[0] for c in CAPTURE.split(", ")])
 
 
@@ -172,7 +177,7 @@ def merged_history(captures: DataFrame) -> DataFrame:
     keys = sorted((r[0], r[1]) for r in some)
     parts = max(1, min(len(keys), rows // CAPTURES_A_PART))
     cuts = [keys[len(keys) * i // parts] for i in range(1, parts)]
-    names = captures.columns
+    kinds = {name: ARROW_TYPES[kind] for name, kind in map(str.split, CAPTURE.split(", "))}
     key = lambda r: (r["url_key"], r["captured"], -1 if r["page_id"] is None else r["page_id"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +202,7 @@ def merged_history(captures: DataFrame) -> DataFrame:
 
     def merge(group: tuple, table: pa.Table) -> pa.Table:
         merged = list(LoserTree([rows_of(b) for b in table["run"]], key))
-        columns = {n: [r[n] for r in merged] for n in names}
-        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), "position": pa.array(range(len(merged)), pa.int64()), **{n: pa.array(columns[n], pa.int64() if n in ("page_id", "payload_bytes", "refers_to") else pa.string()) for n in names}})
+        columns = {name: pa.array([r[name] for r in merged], kind) for name, kind in kinds.items()}
+        return pa.table({"part": pa.array([group[0].as_py()] * len(merged), pa.int32()), "position": pa.array(range(len(merged)), pa.int64()), **columns})
 
     return captures.mapInArrow(runs, "part int, run binary").groupBy("part").applyInArrow(merge, f"part int, position long, {CAPTURE}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import random
 
@@ -162,12 +161,24 @@ def test_archives_round_trip(spark):
     assert got == sorted(got) and len(got) == 5
     kinds = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in history.collect()}
     size = len(body.encode())
-    written = {h["WARC-Record-ID"]: (h["WARC-Type"], h.get("WARC-Refers-To"), body in bytes(block).decode()) for f in spark.read.format("binaryFile").load(path).collect() for h, block in warc.parsed(gzip.decompress(f["content"]))}
+    written = {h["WARC-Record-ID"]: (h["WARC-Type"], h.get("WARC-Refers-To"), body in bytes(block).decode()) for f in spark.read.format("binaryFile").load(path).collect() for h, block, *_ in warc.parsed(f["content"])}
     assert written["<urn:page:1>"] == ("response", None, True) and written["<urn:page:3>"] == ("revisit", "<urn:page:1>", False)
     assert {r["payload_digest"] for r in history.where("page_id in (1, 3)").collect()} == {hashlib.sha256(body.encode()).hexdigest()}
     assert kinds == {1: (size, "response", None), 3: (size, "revisit", 1), 2: (0, "response", None), 4: (5, "response", None), 5: (5, "response", None)}
 
 
+def test_one_record_is_read_by_its_place(spark):
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/", f"<p>é {i}</p>" * i) for i in range(30)], "page_id long, url string, html string")
+    path = fresh_dir(spark, "test_warc_places")
+    warc.write_archives(pages.repartition(3), path)
+    for r in warc.merged_history(warc.capture_index(spark, path)).collect():
+        with open(r["archive"].removeprefix("file:"), "rb") as archive:
+            archive.seek(r["record_offset"])
+            record = archive.read(r["record_length"])
+        assert record.startswith(b"WARC/1.0\r\n") and f"<urn:page:{r['page_id']}>".encode() in record
+        assert record.split(b"\r\n\r\n", 2)[2].decode() == f"<p>é {r['page_id']}</p>" * r["page_id"]
+
+
 def test_archived_pages_keep_their_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CAPTURES_A_PART", 10)
     pages = spark.createDataFrame([(i, f"http://h{i * 7 % 40}.example/", "<p>" + "x" * 200 * (i % 3)) for i in range(60)], "page_id long, url string, html string")
