@@ -12,6 +12,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SPACES = b" \t\n\r\x0b\x0c"
 LOW32 = np.uint64(0xFFFFFFFF)
+PIECE = 1 << 14  # units handled at once, so that what is computed from them stays in the processor's cache
 
 
 def byte_codes() -> np.ndarray:
@@ -79,9 +80,15 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def gram_codes(units: np.ndarray, k: int) -> np.ndarray:
-    """A fingerprint of every run of ``k`` units (one for each start), by doubling."""
-    if len(units) < k:
-        return np.zeros(0, np.uint64)
+    """A fingerprint of every run of ``k`` units (one for each start)."""
+    out = np.empty(max(0, len(units) - k + 1), np.uint64)
+    for i in range(0, len(out), PIECE):
+        out[i : i + PIECE] = doubled_codes(units[i : i + PIECE + k - 1], k)
+    return out
+
+
+def doubled_codes(units: np.ndarray, k: int) -> np.ndarray:
+    """Fingerprints of runs of ``k`` units, from those of runs half as long."""
     run, length, out, done = units, 1, None, 0
     while True:
         if k & length:
@@ -98,6 +105,14 @@ def gram_codes(units: np.ndarray, k: int) -> np.ndarray:
         length *= 2
 
 
+def window_codes(grams: np.ndarray, k: int, window: int, at: np.ndarray) -> np.ndarray:
+    """A fingerprint of the windows that start at ``at``, from the runs of ``k`` units that cover them."""
+    out = grams[at + (window - k)]
+    for d in range(0, window - k, k):
+        out = out * np.uint64(BASE) + grams[at + d]
+    return mix(out)
+
+
 def sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
     run, length = keys, 1
     while 2 * length <= width:
@@ -106,17 +121,18 @@ def sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(run[: len(keys) - width + 1], run[width - length :]) if width > length else run
 
 
-def anchors(units: np.ndarray, offsets: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(codes: np.ndarray, offsets: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The windows of every text, grouped by an anchor that their content alone chooses.
 
+    ``codes`` has the fingerprint of every run of ``k`` units (see ``gram_codes``).
+
     A window's anchor is its run of ``k`` units with the smallest fingerprint, so equal
     windows have equal anchors at equal places, in whatever text they stand. Returns for
     each anchor its fingerprint, its unit index, and the first and last window start.
     """
     none = np.zeros(0, np.int64)
-    if len(units) < window:
+    if len(codes) <= window - k:
         return np.zeros(0, np.uint64), none, none, none
-    codes = gram_codes(units, k)
     keys = (codes & ~LOW32) | np.arange(len(codes), dtype=np.uint64)
     at = (sliding_min(keys, window - k + 1) & LOW32).astype(np.int64)
     new = np.ones(len(at), bool)

@@ -161,11 +161,12 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
 
     def runs_of(table: pa.Table) -> tuple:
         u = units_of(*A.binary_column(table["text"]), words)
-        codes, at, first, last = A.anchors(u.codes, u.texts, k, window)
-        return u, codes, at, first, last, np.searchsorted(u.texts, first, side="right") - 1
+        grams = A.gram_codes(u.codes, k)
+        codes, at, first, last = A.anchors(grams, u.texts, k, window)
+        return u, grams, codes, at, first, last, np.searchsorted(u.texts, first, side="right") - 1
 
     def anchor_counts(key: tuple, table: pa.Table) -> pa.Table:
-        u, codes, _, _, _, text = runs_of(table)
+        _, _, codes, _, _, _, text = runs_of(table)
         doc = owners(table)[text]
         order = np.lexsort((doc, codes))
         codes, doc = codes[order], doc[order]
@@ -178,7 +179,7 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
     def anchor_verdicts(key: tuple, table: pa.Table) -> pa.Table:
         """0: in one document, 1: in more, 2: in very many. One byte for each anchor sent."""
         grams, counts = joined(table["grams"], np.uint32), joined(table["windows"], np.uint16)
-        order = np.argsort(grams, kind="stable")
+        order = np.argsort(grams)
         _, bounds = slices(grams[order])
         total = np.add.reduceat(counts[order].astype(np.int64), bounds[:-1])
         verdict = np.empty(len(grams), np.uint8)
@@ -188,22 +189,22 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
 
     def verdicts(codes: np.ndarray, answers: pa.Table) -> np.ndarray:
         rows = answers.filter(pa.compute.equal(answers["kind"], 0)).sort_by("part")
-        return joined(rows["windows"], np.uint8)[np.searchsorted(np.unique(codes), codes)]
+        return joined(rows["windows"], np.uint8)[np.searchsorted(slices(np.sort(codes))[0], codes)]
 
-    def context_keys(u: Units, first: np.ndarray, last: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def context_keys(grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Equal for equal contexts: the first and last window cover all between them."""
-        return A.mix(whole[first] * np.uint64(A.BASE) + whole[last] + (last - first).astype(np.uint64))
+        one, other = (A.window_codes(grams, k, window, at) for at in (first, last))
+        return A.mix(one * np.uint64(A.BASE) + other + (last - first).astype(np.uint64))
 
     def contexts(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        u, codes, at, first, last, text = runs_of(table)
+        u, grams, codes, at, first, last, text = runs_of(table)
         if not len(codes):
             return message(1, np.zeros(0), 0)
         verdict, doc, block = verdicts(codes, answers), owners(table)[text], key[0].as_py()
-        whole = A.gram_codes(u.codes, window)
         out = []
         one = np.flatnonzero(verdict == 1)
         if len(one):
-            keys = context_keys(u, first[one], last[one], whole)
+            keys = context_keys(grams, first[one], last[one])
             order = np.lexsort((doc[one], keys))
             keys, bounds = slices(keys[order])
             one = one[order[bounds[:-1]]]  # each content once, in its earliest document
@@ -221,8 +222,9 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
         many = np.flatnonzero(verdict == 2)
         if len(many):
             at, doc = A.ranges(first[many], (last - first + 1)[many]), np.repeat(doc[many], (last - first + 1)[many])
-            order = np.lexsort((doc, whole[at]))
-            keys, bounds = slices(whole[at][order])
+            keys = A.window_codes(grams, k, window, at)
+            order = np.lexsort((doc, keys))
+            keys, bounds = slices(keys[order])
             at, doc = at[order[bounds[:-1]]], doc[order[bounds[:-1]]]
             second = A.gram_codes(A.mix(u.codes + np.uint64(1)), window)[at]
             part, rows = slices(by_fingerprint(keys, keys, groups))
@@ -271,11 +273,10 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
         return hit
 
     def shortened(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        u, codes, _, first, last, text = runs_of(table)
-        change = np.zeros(len(u.codes) + 1, np.int64)
+        u, grams, codes, _, first, last, text = runs_of(table)
+        repeated = [np.zeros(0, np.int64)]
         if len(codes):
             verdict, doc = verdicts(codes, answers), owners(table)[text]
-            whole = A.gram_codes(u.codes, window)
             for kind in (1, 2):
                 told = answers.filter(pa.compute.equal(answers["kind"], kind))
                 known, hits = joined(told["keys"], np.uint64), joined(told["grams"], np.uint64)
@@ -286,18 +287,18 @@ def repeats_removed(docs: DataFrame, id_col: str, text_col: str, search: Search,
                     continue
                 if kind == 1:
                     start, length, owner = first[run], (last - first + 1)[run], doc[run]
-                    keys = context_keys(u, first[run], last[run], whole)
+                    keys = context_keys(grams, first[run], last[run])
                 else:
                     length = (last - first + 1)[run]
                     start, owner = A.ranges(first[run], length), np.repeat(doc[run], length)
-                    keys, length = whole[start], np.ones(len(start), np.int64)
+                    keys, length = A.window_codes(grams, k, window, start), np.ones(len(start), np.int64)
                 place = np.searchsorted(known[:-1], keys)
                 mask = np.where(known[place] == keys, hits[place], np.uint64(0))
                 mask[owner > A.group_min(A.ranks(keys), owner)] = np.uint64(2**64 - 1)
-                for j in range(int(length.max())):
-                    at = start[(length > j) & ((mask >> np.uint64(j)) & np.uint64(1) > 0)] + j
-                    change += np.bincount(at, minlength=len(change)) - np.bincount(at + window, minlength=len(change))
-        removed = np.cumsum(change[:-1]) > 0
+                start, length, mask = start[mask > 0], length[mask > 0], mask[mask > 0]
+                repeated += [start[(length > j) & ((mask >> np.uint64(j)) & np.uint64(1) > 0)] + j for j in range(length.max(initial=0))]
+        at, size = np.concatenate(repeated), len(u.codes) + 1
+        removed = np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + window, minlength=size))[:-1] > 0
         before = np.append(False, removed[:-1]) if len(removed) else removed
         before[u.texts[:-1][u.texts[:-1] < len(removed)]] = False
         total = lambda x: np.diff(np.append(0, np.cumsum(x))[u.texts])

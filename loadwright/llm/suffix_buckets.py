@@ -35,7 +35,7 @@ def sampled_splitters(docs: DataFrame, id_col: str, text_col: str, window: int)
     def leads(batches):
         for batch in batches:
             data, offsets = A.binary_column(batch["text"])
-            _, at, _, _ = A.anchors(A.byte_codes()[data], offsets, ANCHOR, window)
+            _, at, _, _ = A.anchors(A.gram_codes(A.byte_codes()[data], ANCHOR), offsets, ANCHOR, window)
             lead = np.sort(leading_bytes(data, at))
             yield pa.record_batch({"lead": pa.array(lead[:: max(1, len(lead) // max(512, 16 * batch.num_rows))].view(np.int64))})
 

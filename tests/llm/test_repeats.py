@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from loadwright.llm import arrays as A
 from loadwright.llm import repeats, suffix_buckets
 from loadwright.llm.suffix_buckets import without_repeated_bytes
 from loadwright.llm.suffix_trees import without_repeated_passages
@@ -86,3 +88,15 @@ def test_common_leading_bytes_fill_several_buckets():
     found = suffix_buckets.buckets(lead, codes, np.sort(lead)[::50], 100)
     assert np.bincount(found).max() < 400 and found.min() >= 0 and found.max() < 100
     assert (found[:9000:2] == found[1:9000:2]).all()  # equal anchors stay together
+
+
+def test_fingerprints_of_long_inputs_need_little_more_than_their_own_memory():
+    units = np.tile(A.byte_codes(), 4000)
+    tracemalloc.start()
+    codes = A.gram_codes(units, 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(codes) == len(units) - 23 and peak < 1.5 * codes.nbytes
+    assert len(set(codes[:256])) == 256 and (codes == np.resize(codes[:256], len(codes))).all()
+    windows = A.window_codes(codes, 24, 50, np.arange(len(units) - 49))
+    assert len(set(windows[:256])) == 256 and (windows == np.resize(windows[:256], len(windows))).all()
