@@ -61,6 +61,27 @@ def test_usual_weather_of_many_values(spark):
         assert all(abs(near.index(r[name]) / len(near) - q) < 0.01 for name, q in climate.QUANTILES.items())
 
 
+def test_usual_weather_is_exact_up_to_crowded_cities(spark, monkeypatch):
+    monkeypatch.setattr(climate, "CROWDED", 6000)
+    rng, blank = random.Random(2), [None] * (len(climate.measures()) - 1)
+    sizes = {"Many": 5000, "Crowded": 7000} | {f"Small {i}": 3 for i in range(climate.CITIES + 20)}
+    rows = [(city, dt.date(2020, 2, 20) + dt.timedelta(rng.randint(-60, 20)), rng.gauss(0, 1), *blank) for city, n in sizes.items() for _ in range(n)]
+    got = climate.usual_weather(spark.createDataFrame(rows, FACT)).collect()
+    near = defaultdict(list)
+    for city, date, value, *_ in rows:
+        for day in plain_days_around(date):
+            near[city, day].append(value)
+    assert len(got) == len(near)
+    for r in got:
+        all_ = sorted(near[r["city"], r["month_day"]])
+        assert r["days"] == len(all_)
+        for name, percent in (("low", 10), ("middle", 50), ("high", 90)):
+            if r["city"] == "Crowded":
+                assert abs(all_.index(r[name]) / len(all_) - percent / 100) < 0.01 + 1 / len(all_)
+            else:
+                assert r[name] == all_[-(-percent * len(all_) // 100) - 1]
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
