@@ -4,6 +4,9 @@ Places are points in space on a sphere, so neither the date line nor the poles a
 a grid of cubes, all that lies within one side length of a point is in its own cube or in the 26
 around it. Each round looks there, with cubes ten times as large as in the last one, for the
 places that have no neighbour yet. Crowded regions are settled while cubes are small.
+
+All joins are merge joins: either side grows with the places, and broadcasts would send that side
+through the driver in every round.
 """
 
 from __future__ import annotations
@@ -45,12 +48,12 @@ def nearest_places(places: DataFrame) -> DataFrame:
     for side in SIDES:
         listed = places.select(cube(side).alias("cube"), F.col("id").alias("near"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
         around = F.array(*[cube(side, *d) for d in product((-1, 0, 1), repeat=3)])
-        met = open_.withColumn("cube", F.explode(F.array_distinct(around))).join(listed, "cube").where("near <> id")
+        met = open_.withColumn("cube", F.explode(F.array_distinct(around))).join(listed.hint("merge"), "cube").where("near <> id")
         best = met.groupBy("id").agg(F.min(F.struct(distance_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_m"), F.col("near").alias("id"))).alias("near"))
         # Further ones may round to the same metre, so the last metre of a cube doesn't count.
         best = written(best.where((F.col("near.distance_m") < side - 1) | F.lit(side == SIDES[-1])))
         found = best if found is None else found.unionByName(best)
-        open_ = written(open_.join(best.select("id"), "id", "left_anti"))
+        open_ = written(open_.join(best.select("id").hint("merge"), "id", "left_anti"))
         if open_.isEmpty():
             break
     return found
@@ -65,9 +68,9 @@ def nearest_sites(sites: DataFrame) -> DataFrame:
     usable = own.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     places = written(usable.groupBy(*place).agg(F.min("site_id").alias("id")))
     # The sites of one place are each other's neighbours: the first of them, or the second for the first.
-    here = usable.join(places, place)
+    here = usable.join(places.hint("merge"), place)
     second = here.where("site_id <> id").groupBy("id").agg(F.min("site_id").alias("second"))
     zero = F.lit(0).cast("long").alias("distance_m")
     same = F.when(F.col("site_id") != F.col("id"), F.struct(zero, F.col("id"))).when(F.col("second").isNotNull(), F.struct(zero, F.col("second").alias("id")))
-    nearest = here.join(second, "id", "left").join(nearest_places(places), "id", "left").select("site_id", F.least(same, "near").alias("near"))
-    return sites.select("site_id").join(nearest, "site_id", "left").select("site_id", F.col("near.id").alias("nearest_site_id"), "near.distance_m")
+    nearest = here.join(second.hint("merge"), "id", "left").join(nearest_places(places).hint("merge"), "id", "left").select("site_id", F.least(same, "near").alias("near"))
+    return sites.select("site_id").join(nearest.hint("merge"), "site_id", "left").select("site_id", F.col("near.id").alias("nearest_site_id"), "near.distance_m")

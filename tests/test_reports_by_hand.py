@@ -138,6 +138,15 @@ def test_nearest_sites_on_the_whole_globe(spark, crowd):
     assert {r["site_id"]: (r["distance_m"], r["nearest_site_id"]) for r in got} == want | {i: (None, None) for i in range(9001, 9005)}
 
 
+def test_nearest_sites_broadcasts_nothing(spark, monkeypatch, capsys):
+    write = places.written
+    monkeypatch.setattr(places, "written", lambda df: df.explain() or write(df))
+    sites = spark.createDataFrame([(i, i / 7, i / 3) for i in range(20)], "site_id long, latitude double, longitude double")
+    places.nearest_sites(write(sites)).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_a_single_site_has_no_neighbour(spark):
     one = spark.createDataFrame([(5, 1.0, 2.0)], "site_id long, latitude double, longitude double")
     assert [tuple(r) for r in places.nearest_sites(one).collect()] == [(5, None, None)]
